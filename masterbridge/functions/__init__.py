@@ -1,6 +1,6 @@
 """Column expressions: text cleaning, strict casts and code translation."""
 
-from masterbridge.functions.casts import conversion_fails, strict_cast, try_convert
+from masterbridge.functions.casts import conversion_fails, epoch_micros, micros_between, strict_cast, try_convert
 from masterbridge.functions.codes import (
     SECURITY_TYPE_DEFAULT,
     SECURITY_TYPE_GROUPS,
@@ -26,6 +26,8 @@ __all__ = [
     "boolean_flag",
     "clean_text",
     "conversion_fails",
+    "epoch_micros",
+    "micros_between",
     "encode_status",
     "extend_path",
     "is_blank",

@@ -38,3 +38,14 @@ def strict_cast(c: Column | str, type_name: str, label: str | None = None) -> Co
         col.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot convert to {what}: "), col.cast("string"))),
     ).otherwise(converted).cast(type_name)
+
+
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from `start` to `end`, two timestamp-without-zone column
+    names or SQL literals; independent of the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
+
+
+def epoch_micros(ntz_column: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone."""
+    return micros_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", ntz_column)

@@ -11,8 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from masterbridge.functions.casts import micros_between
 from masterbridge.functions.text import _col, is_blank, like_any
 
 
@@ -121,11 +121,13 @@ def missing_keys(source: DataFrame, target: DataFrame, source_key: str, target_k
     return source.join(ids, source[source_key].cast("string") == ids["_k"], "left_anti")
 
 
-def freshness(newest: Column, as_of: datetime, warn_hours: float = 24, error_hours: float = 48) -> tuple[Column, Column]:
-    """Age in hours of the newest load and its status (pass, warn, error);
-    an age equal to a threshold falls on the lower side."""
-    age = F.timestampdiff("MICROSECOND", newest, F.lit(as_of).cast(T.TimestampNTZType())) / 3.6e9
-    status = (F.when(newest.isNull(), F.lit("error"))
+def freshness(newest: str, as_of: datetime, warn_hours: float = 24, error_hours: float = 48) -> tuple[Column, Column]:
+    """Age in hours of the newest load (a timestamp-without-zone column) at
+    `as_of`, and its status (pass, warn, error); an age equal to a threshold
+    falls on the lower side."""
+    stamp = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    age = micros_between(newest, f"TIMESTAMP_NTZ'{stamp}'") / 3.6e9
+    status = (F.when(F.col(newest).isNull(), F.lit("error"))
               .when(age > error_hours, F.lit("error"))
               .when(age > warn_hours, F.lit("warn"))
               .otherwise(F.lit("pass")))
