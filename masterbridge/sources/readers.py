@@ -32,6 +32,11 @@ def read_source(spark: SparkSession, name: str, location: str | None = None) ->
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
+# Text that never occurs in an extract: an empty unquoted field then reads as
+# NULL while a quoted empty field stays ''.
+NULL_SENTINEL = "\u0000"
+
+
 def read_csv_feed(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read raw feed extracts: header line, CRLF or LF line ends, quoted fields.
 
@@ -47,6 +52,8 @@ def read_csv_feed(spark: SparkSession, path: str, columns: list[str] | None = No
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", NULL_SENTINEL)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
         .csv(path)
