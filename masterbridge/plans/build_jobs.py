@@ -21,6 +21,7 @@ from masterbridge.plans.staging import clean_asset_classes
 from masterbridge.sources import (
     load_class_crosswalk as _load_class_crosswalk,
     load_strategy_crosswalk as _load_strategy_crosswalk,
+    exposed_view,
     publish_view,
     read_source,
     workspace,
@@ -30,13 +31,14 @@ from masterbridge.plans import staging
 
 def stage_securities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged feed, exposed as the view `stg_securities`."""
-    return publish_view(staging.stage_securities(read_source(spark, "securities", source_dir)), "stg_securities")
+    return publish_view(staging.stage_securities(read_source(spark, "securities", source_dir)), "stg_securities",
+                        source_dir)
 
 
 def stage_asset_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flattened class tree, exposed as the view `stg_asset_classes`."""
     return publish_view(staging.stage_asset_classes(read_source(spark, "asset_classes", source_dir)),
-                        "stg_asset_classes")
+                        "stg_asset_classes", source_dir)
 
 
 def load_class_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,10 +84,13 @@ def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: d
     from masterbridge.operators.suite import run_suite
     from masterbridge.plans.validation import mart_checks
 
-    if not (spark.catalog.tableExists("stg_securities") and spark.catalog.tableExists("stg_asset_classes")):
-        stage_securities(spark, source_dir)
-        stage_asset_classes(spark, source_dir)
-    tables = remap(spark.table("stg_securities"), spark.table("stg_asset_classes"),
+    staged_sec = exposed_view(spark, "stg_securities", source_dir)
+    if staged_sec is None:
+        staged_sec = stage_securities(spark, source_dir)
+    staged_cls = exposed_view(spark, "stg_asset_classes", source_dir)
+    if staged_cls is None:
+        staged_cls = stage_asset_classes(spark, source_dir)
+    tables = remap(staged_sec, staged_cls,
                    _load_class_crosswalk(spark, source_dir), _load_strategy_crosswalk(spark, source_dir),
                    target or workspace(spark, "refresh"), run_ts)
     run_suite(spark, "mart", mart_checks(tables["mart"])).collect()

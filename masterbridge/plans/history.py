@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.sequences import consecutive_changes
 from masterbridge.operators.suite import summarize
 from masterbridge.sources import latest_results, read_source, workspace, write_results
@@ -94,7 +95,9 @@ def run_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and category: checks, passed, failed (every non-pass) and rate."""
     h = load_history(spark, source_dir)
-    cat = F.coalesce(category(F.col("runner"), F.col("check_name"), F.col("check_category")), F.lit("Other"))
+    # Every row takes its check's category (one per runner and check name).
+    h = lookup_join(h, categorize(h), ["runner", "check_name"])
+    cat = F.coalesce(F.col("category"), F.lit("Other"))
     agg = h.groupBy("run_id", cat.alias("category")).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "pass").alias("passed"))
     return agg.select("run_id", "category", "total", "passed", (F.col("total") - F.col("passed")).alias("failed"),

@@ -105,9 +105,10 @@ def build_all(spark: SparkSession, source_dir: str, target: str, run_ts: datetim
     previous table. A staging cast that fails aborts the build."""
     class_cw = load_class_crosswalk(spark, source_dir)
     strategy_cw = load_strategy_crosswalk(spark, source_dir)
-    staged_sec = publish_view(stage_securities(read_source(spark, "securities", source_dir)), "stg_securities")
+    staged_sec = publish_view(stage_securities(read_source(spark, "securities", source_dir)), "stg_securities",
+                              source_dir)
     staged_cls = publish_view(stage_asset_classes(read_source(spark, "asset_classes", source_dir)),
-                              "stg_asset_classes")
+                              "stg_asset_classes", source_dir)
     tables = remap(staged_sec, staged_cls, class_cw, strategy_cw, target, run_ts, fallback_label)
     return {"staged_securities": staged_sec, "staged_classes": staged_cls,
             "class_crosswalk": class_cw, "strategy_crosswalk": strategy_cw} | tables

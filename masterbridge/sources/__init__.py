@@ -12,6 +12,7 @@ from masterbridge.sources.readers import (
 )
 from masterbridge.sources.sinks import (
     checkpoint_root,
+    exposed_view,
     latest_results,
     newest_run,
     publish_table,
@@ -23,6 +24,7 @@ from masterbridge.sources.sinks import (
 __all__ = [
     "apply_declared_types",
     "checkpoint_root",
+    "exposed_view",
     "latest_results",
     "load_class_crosswalk",
     "load_crosswalk",

@@ -31,12 +31,27 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/masterbridge/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a lazy result as a temporary view (no data is stored)."""
+# Which input each exposed view was built from, per application.
+_VIEW_ORIGINS: dict[tuple[str, str], str] = {}
+
+
+def publish_view(df: DataFrame, name: str, origin: str | None = None) -> DataFrame:
+    """Expose a lazy result as a temporary view (no data is stored),
+    remembering which input it was built from."""
     df.createOrReplaceTempView(name)
+    if origin is not None:
+        _VIEW_ORIGINS[(df.sparkSession.sparkContext.applicationId, name)] = origin
     return df
 
 
+def exposed_view(spark: SparkSession, name: str, origin: str) -> DataFrame | None:
+    """The view `name` if it is exposed and was built from `origin`."""
+    key = (spark.sparkContext.applicationId, name)
+    if _VIEW_ORIGINS.get(key) == origin and spark.catalog.tableExists(name):
+        return spark.table(name)
+    return None
+
+
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Fully replace the table at `path` and return it read back from storage,
     which also cuts the lineage for the jobs that read it next."""
