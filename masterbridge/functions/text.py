@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode space separators (space, no-break space, em
-# space, ...). Tabs and line breaks are not in the class and are kept.
-# \A and \z anchor at the very ends, so a trailing line break is not skipped.
+# The Unicode space separators (general category Zs): space, no-break space,
+# ogham space mark, en quad through hair space, narrow no-break space, medium
+# mathematical space and ideographic space. Tabs and line breaks are not in
+# the category and are kept.
+SPACE_SEPARATORS = [0x0020, 0x00A0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006,
+                    0x2007, 0x2008, 0x2009, 0x200A, 0x202F, 0x205F, 0x3000]
+_SPACE_CHARS = "".join(chr(c) for c in SPACE_SEPARATORS)
+# The same set as a pattern, for engines without a character-set trim.
 EDGE_SPACES = r"\A\p{Zs}+|\p{Zs}+\z"
 
 
@@ -20,8 +25,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing space separators; a blank value becomes ''."""
-    return F.regexp_replace(_col(c), EDGE_SPACES, "")
+    """Remove leading and trailing space separators; a blank value becomes ''.
+    A character-set trim, not a regular expression, so it stays cheap."""
+    return F.btrim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def normalize_code(c: Column | str) -> Column:

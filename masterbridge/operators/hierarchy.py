@@ -34,6 +34,8 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
     """
     checkpoint_root(nodes.sparkSession)
     base_cols = nodes.columns
+    # The cleaned rows are read once per level; store them once.
+    nodes = nodes.checkpoint(eager=True)
     level = nodes.where(F.col(parent).isNull() | (F.col(parent) == "")).select(
         *base_cols,
         F.col(code).alias("top_level_code"),
@@ -42,16 +44,17 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
         F.lit(1).alias("resolved_depth"),
     ).checkpoint(eager=True)
     levels = [level]
+    rows = level.count()
     children = nodes.where(F.col(parent).isNotNull())
     depth = 1
-    while not level.isEmpty():
+    while rows > 0:
         frontier = level.select(
             F.col(code).alias(parent),
             F.col("top_level_code"),
             F.col("top_level_name"),
             F.col("hierarchy_path").alias("_parent_path"),
         ).where(F.col(parent).isNotNull())
-        joined = lookup_join(children, frontier, parent, "inner")
+        joined = lookup_join(children, frontier, parent, "inner", lookup_rows=rows)
         level = joined.select(
             *base_cols,
             "top_level_code",
@@ -60,7 +63,8 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
             F.lit(depth + 1).alias("resolved_depth"),
         ).checkpoint(eager=True)
         depth += 1
-        if depth > max_depth and not level.isEmpty():
+        rows = level.count()
+        if depth > max_depth and rows > 0:
             raise HierarchyTooDeep(f"hierarchy deeper than {max_depth} levels")
         levels.append(level)
     out = levels[0]

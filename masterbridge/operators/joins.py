@@ -59,15 +59,19 @@ def _key_in(keys: list[str], values: list[tuple]) -> Column:
 
 
 def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, split_hot_keys: bool = True) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, split_hot_keys: bool = True,
+                lookup_rows: int | None = None) -> DataFrame:
     """Equi-join a large probe side to a lookup that is near-unique per key.
 
     NULL keys never match. `how` is 'left' or 'inner'. Small lookups are
-    broadcast (size checked first); larger ones are shuffled, with hot probe
-    keys split off and joined against a broadcast of their own lookup rows.
+    broadcast (size checked first, or taken from `lookup_rows` when the
+    caller already counted); larger ones are shuffled, with hot probe keys
+    split off and joined against a broadcast of their own lookup rows.
     """
     keys = _keys(on)
-    if row_count_at_most(lookup, max_broadcast_rows):
+    small = (lookup_rows <= max_broadcast_rows) if lookup_rows is not None \
+        else row_count_at_most(lookup, max_broadcast_rows)
+    if small:
         return probe.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(probe, keys) if split_hot_keys else []
     if not hot:

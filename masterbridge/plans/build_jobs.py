@@ -16,7 +16,7 @@ from masterbridge.operators.hierarchy import tree_anomalies
 from masterbridge.operators.joins import lookup_join
 from masterbridge.plans import mapping as mp
 from masterbridge.plans.layers import build_layers
-from masterbridge.plans.mart import DEFAULT_RUN_TS, build_all, remap
+from masterbridge.plans.mart import DEFAULT_RUN_TS, remap
 from masterbridge.plans.staging import clean_asset_classes
 from masterbridge.sources import (
     load_class_crosswalk as _load_class_crosswalk,
@@ -73,8 +73,9 @@ def map_strategy(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAUL
 
 def build_security_mart(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                         target: str | None = None) -> DataFrame:
-    """Full build of the 25-column target mart (always rebuilt)."""
-    return build_all(spark, source_dir, target or workspace(spark, "mart"), run_ts)["mart"]
+    """Full build of the 25-column target mart (always rebuilt; later checks
+    in the same application read this build)."""
+    return build_layers(spark, source_dir, run_ts, reuse=False, target=target).mart
 
 
 def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,

@@ -114,17 +114,30 @@ DISTINCT_RSD = 0.01
 
 def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per column: rows, exact NULLs, approximate distinct non-null values and
-    the exact greatest length, all from one scan."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-                 F.approx_count_distinct(c, rsd).alias(f"d{i}"),
-                 F.max(F.length(c)).alias(f"m{i}")]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
-                     F.col(f"d{i}").cast("double").alias("distinct_estimate"),
-                     F.col(f"m{i}").cast("int").alias("max_length")) for i, c in enumerate(df.columns)]
-    return one.select(F.inline(F.array(*rows)))
+    the exact greatest length, all from one scan.
+
+    Each row is unpivoted into (column, value) pairs and aggregated per
+    column, so every map task keeps one small sketch per column and the
+    shuffle carries only those sketches.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in df.columns])
+    agg = df.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
+        F.max(F.length("value")).cast("int").alias("max_length"),
+    )
+    # An empty table still reports every column.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    out = names.join(F.broadcast(agg), "column_name", "left")
+    return out.select(
+        "column_name",
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("nulls", F.lit(0)).alias("nulls"),
+        F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+        "max_length",
+    )
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

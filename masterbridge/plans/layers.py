@@ -37,12 +37,13 @@ _BUILT: dict[tuple, Layers] = {}
 
 
 def build_layers(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                 fallback_label: str = FALLBACK_LABEL, reuse: bool = True) -> Layers:
-    """Build (or reuse, within this application) every layer of `source_dir`."""
+                 fallback_label: str = FALLBACK_LABEL, reuse: bool = True, target: str | None = None) -> Layers:
+    """Build (or reuse, within this application) every layer of `source_dir`.
+    With reuse=False the layers are rebuilt and replace the remembered ones."""
     key = (spark.sparkContext.applicationId, source_dir, run_ts, fallback_label)
     if reuse and key in _BUILT:
         return _BUILT[key]
-    target = workspace(spark, "build")
+    target = target or workspace(spark, "build")
     out = build_all(spark, source_dir, target, run_ts, fallback_label)
     layers = Layers(
         securities=read_source(spark, "securities", source_dir),

@@ -18,6 +18,16 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a small file written as one row group) so per-row cleaning runs on every
+    core. A wide scan, as of a large table, is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_source(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Scan one raw table with its declared schema.
 
@@ -28,8 +38,10 @@ def read_source(spark: SparkSession, name: str, location: str | None = None) ->
     schema = RAW_SCHEMAS[name]
     if location is None:
         df = spark.table(name)
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spark.read.schema(schema).parquet(table_path(location, name))
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    else:
+        df = spark.read.schema(schema).parquet(table_path(location, name))
+    return spread_narrow_scan(df)
 
 
 # Text that never occurs in an extract: an empty unquoted field then reads as
