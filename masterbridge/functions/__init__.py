@@ -1,6 +1,13 @@
 """Column expressions: text cleaning, strict casts and code translation."""
 
-from masterbridge.functions.casts import conversion_fails, epoch_micros, micros_between, strict_cast, try_convert
+from masterbridge.functions.casts import (
+    conversion_fails,
+    epoch_micros,
+    from_epoch_micros,
+    micros_between,
+    strict_cast,
+    try_convert,
+)
 from masterbridge.functions.codes import (
     SECURITY_TYPE_DEFAULT,
     SECURITY_TYPE_GROUPS,
@@ -27,6 +34,7 @@ __all__ = [
     "clean_text",
     "conversion_fails",
     "epoch_micros",
+    "from_epoch_micros",
     "micros_between",
     "encode_status",
     "extend_path",

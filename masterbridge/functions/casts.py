@@ -49,3 +49,8 @@ def micros_between(start: str, end: str) -> Column:
 def epoch_micros(ntz_column: str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp without zone."""
     return micros_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", ntz_column)
+
+
+def from_epoch_micros(column: str) -> Column:
+    """Timestamp without zone that many microseconds after 1970-01-01 00:00."""
+    return F.expr(f"timestampadd(MICROSECOND, {column}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")

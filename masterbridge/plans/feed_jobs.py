@@ -7,10 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from masterbridge.functions import conversion_fails, epoch_micros, normalize_code, strict_cast
+from masterbridge.functions import conversion_fails, epoch_micros, from_epoch_micros, normalize_code, strict_cast
 from masterbridge.operators.checks import freshness
+from masterbridge.operators.ordered import overlap_flags, prior_max
 from masterbridge.operators.ranking import newest_per_key
 from masterbridge.plans.staging import TYPED_SECURITY_COLUMNS, stage_securities
 from masterbridge.sources import read_source, workspace
@@ -53,18 +53,25 @@ def upsert_security_master(spark: SparkSession, source_dir: str, master_path: st
 
 def late_versions(feed: DataFrame) -> DataFrame:
     """Rows loaded after a newer version of the same id. newer_modify_ts is
-    the greatest modify time among that id's rows loaded strictly earlier."""
+    the greatest modify time among that id's rows loaded strictly earlier.
+
+    A running maximum over each id's deliveries in load order, computed by a
+    range-partitioned scan, so an id delivered very often still spreads over
+    many tasks.
+    """
     rows = feed.select(
         "sec_id",
         F.col("modify_ts").try_cast("timestamp_ntz").alias("modify_ts"),
         F.col("_loaded_at").try_cast("timestamp_ntz").alias("loaded_at"),
     ).where(F.col("sec_id").isNotNull() & F.col("modify_ts").isNotNull() & F.col("loaded_at").isNotNull()).distinct()
-    loaded_us = epoch_micros("loaded_at")
-    w = (Window.partitionBy("sec_id").orderBy(loaded_us)
-         .rangeBetween(Window.unboundedPreceding, -1))
-    with_prev = rows.withColumn("newer_modify_ts", F.max("modify_ts").over(w))
-    return with_prev.where(F.col("newer_modify_ts") > F.col("modify_ts")).select(
-        "sec_id", "modify_ts", "loaded_at", "newer_modify_ts")
+    micros = rows.select("sec_id", epoch_micros("modify_ts").alias("_m"), epoch_micros("loaded_at").alias("_l"))
+    scanned = prior_max(micros, ["sec_id"], "_l", "_m", "_prior")
+    return scanned.where(F.col("_prior") > F.col("_m")).select(
+        "sec_id",
+        from_epoch_micros("_m").alias("modify_ts"),
+        from_epoch_micros("_l").alias("loaded_at"),
+        from_epoch_micros("_prior").alias("newer_modify_ts"),
+    )
 
 
 def late_arriving_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,20 +205,15 @@ def overlapping_periods(periods: DataFrame, keys: list[str], start: str, end: st
     """Per group, how many distinct periods overlap at least one other.
 
     Periods are inclusive days, open-ended when `end` is NULL; an empty period
-    (end before start) overlaps nothing. After sorting by start, a period
-    overlaps another exactly when an earlier one reaches its start or the
-    next one starts before it ends.
+    (end before start) overlaps nothing. In (start, end) order a period
+    overlaps another exactly when an earlier one reaches its start or the next
+    one starts before it ends; both are found by a range-partitioned scan.
     """
     far = F.lit("9999-12-31").cast("date")
-    p = periods.where(F.col(end).isNull() | (F.col(end) >= F.col(start))).withColumn(
-        "_end", F.coalesce(F.col(end), far))
-    w = Window.partitionBy(*keys).orderBy(F.col(start), F.col("_end"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = p.select(
-        *keys,
-        ((F.max("_end").over(before) >= F.col(start))
-         | (F.lead(start).over(w) <= F.col("_end"))).alias("_overlaps"),
-    )
+    p = periods.where(F.col(end).isNull() | (F.col(end) >= F.col(start))).select(
+        *keys, F.unix_date(F.col(start)).cast("long").alias("_s"),
+        F.unix_date(F.coalesce(F.col(end), far)).cast("long").alias("_e"))
+    flagged = overlap_flags(p, keys, "_s", "_e", "_overlaps")
     return (flagged.groupBy(*keys).agg(F.count_if(F.col("_overlaps")).alias("overlapping_rows"))
             .where(F.col("overlapping_rows") > 0))
 
