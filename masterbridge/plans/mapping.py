@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.ranking import asc, best_per_key, sort_key
+from masterbridge.operators.tiers import Tier, resolve_tiers
 
 FALLBACK_LABEL = "Other / Unclassified"
 FALLBACK_CLASS_CODE = "OTHR"
@@ -54,58 +55,63 @@ def map_asset_class(classes: DataFrame, crosswalk: DataFrame, run_ts: datetime,
         ["asset_class_code"],
         sort_key(asc("asset_class_name"), asc("top_level_code"), asc("top_level_name"), asc("hierarchy_path")),
     )
-    best = winning_class_rows(crosswalk).select(
-        "source_asset_class_code", "target_asset_class", "target_asset_class_code", "mapping_priority")
-    direct = best.select(
-        F.col("source_asset_class_code").alias("asset_class_code"),
-        F.lit(True).alias("_d_hit"),
-        F.col("target_asset_class").alias("_d_class"),
-        F.col("target_asset_class_code").alias("_d_code"),
-        F.col("mapping_priority").alias("_d_prio"),
-    )
-    rollup = best.select(
-        F.col("source_asset_class_code").alias("top_level_code"),
-        F.lit(True).alias("_r_hit"),
-        F.col("target_asset_class").alias("_r_class"),
-        F.col("target_asset_class_code").alias("_r_code"),
-        F.col("mapping_priority").alias("_r_prio"),
-    )
-    joined = lookup_join(lookup_join(per_code, direct, "asset_class_code"), rollup, "top_level_code")
-    is_direct = F.col("_d_hit").isNotNull()
-    is_rollup = F.col("_r_hit").isNotNull()
-
-    def tier(d, r, fallback):
-        return F.when(is_direct, F.col(d)).when(is_rollup, F.col(r)).otherwise(fallback)
-
-    return joined.select(
+    fields = {"target_asset_class": "target_asset_class", "target_asset_class_code": "target_asset_class_code",
+              "mapping_priority": "mapping_priority"}
+    best = winning_class_rows(crosswalk)
+    tiers = [
+        Tier("DIRECT", best, "asset_class_code", "source_asset_class_code", fields),
+        Tier("PARENT_ROLLUP", best, "top_level_code", "source_asset_class_code", fields),
+    ]
+    fallback = {"target_asset_class": F.lit(fallback_label), "target_asset_class_code": F.lit(FALLBACK_CLASS_CODE),
+                "mapping_priority": F.lit(FALLBACK_PRIORITY)}
+    resolved = resolve_tiers(per_code, tiers, fallback, "FALLBACK", "mapping_method")
+    return resolved.select(
         F.col("asset_class_code").alias("source_asset_class_code"),
         F.col("asset_class_name").alias("source_asset_class_name"),
         F.col("top_level_code").alias("source_top_level_code"),
         F.col("top_level_name").alias("source_top_level_name"),
         F.col("hierarchy_path").alias("source_hierarchy_path"),
-        tier("_d_class", "_r_class", F.lit(fallback_label)).alias("target_asset_class"),
-        tier("_d_code", "_r_code", F.lit(FALLBACK_CLASS_CODE)).alias("target_asset_class_code"),
-        F.when(is_direct, F.lit("DIRECT")).when(is_rollup, F.lit("PARENT_ROLLUP"))
-        .otherwise(F.lit("FALLBACK")).alias("mapping_method"),
-        tier("_d_prio", "_r_prio", F.lit(FALLBACK_PRIORITY)).cast("int").alias("mapping_priority"),
+        "target_asset_class",
+        "target_asset_class_code",
+        "mapping_method",
+        F.col("mapping_priority").cast("int").alias("mapping_priority"),
         F.lit(run_ts).cast("timestamp").alias("mapped_at"),
     )
 
 
-def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def class_lookup(class_map: DataFrame) -> DataFrame:
+    """Level-1 rows keyed by source class code, for joining securities."""
+    return class_map.select(
+        F.col("source_asset_class_code").alias("asset_class_code"),
+        F.lit(True).alias("_m_hit"),
+        F.col("target_asset_class_code").alias("_m_code"),
+        F.col("target_asset_class").alias("_m_class"),
+        F.col("mapping_method").alias("_m_method"),
+    )
+
+
+def with_fallback_class(df: DataFrame, fallback_label: str = FALLBACK_LABEL) -> DataFrame:
+    """Give rows whose class code has no level-1 row the fallback class."""
+    missing = F.col("_m_hit").isNull()
+    return df.withColumns({
+        "_m_code": F.when(missing, F.lit(FALLBACK_CLASS_CODE)).otherwise(F.col("_m_code")),
+        "_m_class": F.when(missing, F.lit(fallback_label)).otherwise(F.col("_m_class")),
+        "_m_method": F.when(missing, F.lit("FALLBACK")).otherwise(F.col("_m_method")),
+        "_m_hit": F.lit(True),
+    })
+
+
+def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame,
+                        fill_unmapped: bool = False) -> DataFrame:
     """Every level-2 candidate of every staged row (before picking one per id).
 
     A row whose strategy is a crosswalk key gets one DIRECT candidate per
     matching crosswalk row, but only if its class has a level-1 row. A row
     whose strategy matches no key gets its class's default strategy, else the
-    fallback strategy.
+    fallback strategy. With `fill_unmapped`, a class without a level-1 row
+    counts as the fallback class, so every row gets a candidate.
     """
     sec = securities.select("security_id", "asset_class_code", "sub_asset_class_code")
-    l1 = class_map.select(
-        F.col("source_asset_class_code").alias("asset_class_code"),
-        F.lit(True).alias("_m_hit"),
-        F.col("target_asset_class_code").alias("_m_code"),
-    )
     strategies = crosswalk.select(
         F.col("source_strategy_code").alias("sub_asset_class_code"),
         F.lit(True).alias("_x_hit"),
@@ -113,42 +119,42 @@ def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk:
         F.col("target_strategy_desc").alias("_x_desc"),
         F.col("mapping_priority").alias("_x_prio"),
     ).where(F.col("sub_asset_class_code").isNotNull())
-    defaults = default_strategy_per_class(crosswalk).select(
-        F.col("target_asset_class_code").alias("_m_code"),
-        F.lit(True).alias("_def_hit"),
-        F.col("target_strategy_code").alias("_def_code"),
-        F.col("target_strategy_desc").alias("_def_desc"),
-    )
-    joined = lookup_join(sec, l1, "asset_class_code")
+    joined = lookup_join(sec, class_lookup(class_map), "asset_class_code")
+    if fill_unmapped:
+        joined = with_fallback_class(joined)
     joined = lookup_join(joined, strategies, "sub_asset_class_code")
-    joined = lookup_join(joined, defaults, "_m_code")
+    default = Tier("ASSET_CLASS_DEFAULT", default_strategy_per_class(crosswalk), "_m_code", "target_asset_class_code",
+                   {"_d_code": "target_strategy_code", "_d_desc": "target_strategy_desc",
+                    "_d_class": "target_asset_class_code"})
+    fallback = {"_d_code": F.lit(FALLBACK_STRATEGY_CODE), "_d_desc": F.lit(FALLBACK_STRATEGY_DESC),
+                "_d_class": F.coalesce(F.col("_m_code"), F.lit(FALLBACK_CLASS_CODE))}
+    joined = resolve_tiers(joined, [default], fallback, "FALLBACK", "_d_method")
     has_class = F.col("_m_hit").isNotNull()
     has_strategy = F.col("_x_hit").isNotNull()
-    has_default = F.col("_def_hit").isNotNull()
     kept = joined.where(~has_strategy | has_class)
+
+    def pick(direct, other):
+        return F.when(has_strategy, F.col(direct) if isinstance(direct, str) else direct).otherwise(F.col(other))
+
     return kept.select(
         "security_id",
         F.col("asset_class_code").alias("source_asset_class_code"),
         F.col("sub_asset_class_code").alias("source_strategy_code"),
-        F.when(has_strategy | has_default, F.col("_m_code"))
-        .otherwise(F.coalesce(F.col("_m_code"), F.lit(FALLBACK_CLASS_CODE))).alias("target_asset_class_code"),
-        F.when(has_strategy, F.col("_x_code")).when(has_default, F.col("_def_code"))
-        .otherwise(F.lit(FALLBACK_STRATEGY_CODE)).alias("target_strategy_code"),
-        F.when(has_strategy, F.col("_x_desc")).when(has_default, F.col("_def_desc"))
-        .otherwise(F.lit(FALLBACK_STRATEGY_DESC)).alias("target_strategy_desc"),
-        F.when(has_strategy, F.lit("DIRECT")).when(has_default, F.lit("ASSET_CLASS_DEFAULT"))
-        .otherwise(F.lit("FALLBACK")).alias("strategy_mapping_method"),
-        F.when(has_strategy, F.col("_x_prio")).otherwise(F.lit(FALLBACK_PRIORITY)).cast("int")
-        .alias("mapping_priority"),
+        pick("_m_code", "_d_class").alias("target_asset_class_code"),
+        pick("_x_code", "_d_code").alias("target_strategy_code"),
+        pick("_x_desc", "_d_desc").alias("target_strategy_desc"),
+        pick(F.lit("DIRECT"), "_d_method").alias("strategy_mapping_method"),
+        F.when(has_strategy, F.col("_x_prio")).otherwise(F.lit(FALLBACK_PRIORITY)).cast("int").alias("mapping_priority"),
     )
 
 
 def map_strategy(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame,
-                 run_ts: datetime) -> DataFrame:
+                 run_ts: datetime, fill_unmapped: bool = False) -> DataFrame:
     """Level-2 map: one row per distinct security_id (NULL is one id), the
     candidate with the lowest priority (NULL last), then strategy code, then
-    description. A known strategy with an unknown class gives no row."""
-    cands = strategy_candidates(securities, class_map, crosswalk)
+    description. A known strategy with an unknown class gives no row unless
+    `fill_unmapped` is set."""
+    cands = strategy_candidates(securities, class_map, crosswalk, fill_unmapped)
     order = sort_key(asc("mapping_priority"), asc("target_strategy_code"), asc("target_strategy_desc"),
                      asc("target_asset_class_code"), asc("source_asset_class_code"), asc("source_strategy_code"))
     best = best_per_key(cands, ["security_id"], order)

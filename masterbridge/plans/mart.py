@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from masterbridge.functions import SECURITY_TYPE_DEFAULT, SECURITY_TYPE_GROUPS, encode_status, recode
 from masterbridge.operators.joins import lookup_join
-from masterbridge.plans.mapping import FALLBACK_LABEL, map_asset_class, map_strategy
+from masterbridge.plans.mapping import (
+    FALLBACK_LABEL,
+    class_lookup,
+    map_asset_class,
+    map_strategy,
+    with_fallback_class,
+)
 from masterbridge.plans.staging import stage_asset_classes, stage_securities
 from masterbridge.sources import (
     load_class_crosswalk,
@@ -37,23 +43,23 @@ def conform_schema(df: DataFrame, contract: list[tuple[str, str, int | None]]) -
 
 
 def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame,
-               run_ts: datetime) -> DataFrame:
+               run_ts: datetime, fill_unmapped: bool = False, fallback_label: str = FALLBACK_LABEL) -> DataFrame:
     """One mart row per staged row: the class from level 1 (by class code),
     the strategy from level 2 (by security id), recoded type and status, and
-    audit columns naming the rule that fired."""
-    l1 = class_map.select(
-        F.col("source_asset_class_code").alias("asset_class_code"),
-        F.col("target_asset_class_code").alias("_m_class_code"),
-        F.col("target_asset_class").alias("_m_class"),
-        F.col("mapping_method").alias("_m_method"),
-    )
+    audit columns naming the rule that fired. A class code without a level-1
+    row leaves the class NULL, or with `fill_unmapped` takes the fallback
+    class."""
+    l1 = class_lookup(class_map)
     l2 = strategy_map.where(F.col("security_id").isNotNull()).select(
         "security_id",
         F.col("target_strategy_code").alias("_s_code"),
         F.col("target_strategy_desc").alias("_s_desc"),
         F.col("strategy_mapping_method").alias("_s_method"),
     )
-    joined = lookup_join(lookup_join(securities, l1, "asset_class_code"), l2, "security_id")
+    joined = lookup_join(securities, l1, "asset_class_code")
+    if fill_unmapped:
+        joined = with_fallback_class(joined, fallback_label)
+    joined = lookup_join(joined, l2, "security_id")
     out = joined.select(
         F.col("security_id").alias("SECURITY_ID"),
         F.col("cusip").alias("CUSIP"),
@@ -63,7 +69,7 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
         F.col("security_name").alias("SECURITY_NAME"),
         F.col("security_description").alias("SECURITY_DESCRIPTION"),
         F.col("issuer").alias("ISSUER_NAME"),
-        F.col("_m_class_code").alias("ASSET_CLASS_CODE"),
+        F.col("_m_code").alias("ASSET_CLASS_CODE"),
         F.col("_m_class").alias("ASSET_CLASS"),
         F.col("_s_code").alias("STRATEGY_CODE"),
         F.col("_s_desc").alias("STRATEGY_DESCRIPTION"),
@@ -86,20 +92,21 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
 
 def remap(staged_securities: DataFrame, staged_classes: DataFrame, class_crosswalk: DataFrame,
           strategy_crosswalk: DataFrame, target: str, run_ts: datetime,
-          fallback_label: str = FALLBACK_LABEL) -> dict[str, DataFrame]:
+          fallback_label: str = FALLBACK_LABEL, fill_unmapped: bool = False) -> dict[str, DataFrame]:
     """Rebuild class map, strategy map and mart from staged inputs, replacing
     the three tables under `target`. Each table is read back before the next
     step uses it, so no step recomputes an earlier one."""
     class_map = publish_table(map_asset_class(staged_classes, class_crosswalk, run_ts, fallback_label),
                               f"{target}/class_map")
-    strategy_map = publish_table(map_strategy(staged_securities, class_map, strategy_crosswalk, run_ts),
-                                 f"{target}/strategy_map")
-    mart = publish_table(build_mart(staged_securities, class_map, strategy_map, run_ts), f"{target}/mart")
+    strategy_map = publish_table(
+        map_strategy(staged_securities, class_map, strategy_crosswalk, run_ts, fill_unmapped), f"{target}/strategy_map")
+    mart = publish_table(build_mart(staged_securities, class_map, strategy_map, run_ts, fill_unmapped, fallback_label),
+                         f"{target}/mart")
     return {"class_map": class_map, "strategy_map": strategy_map, "mart": mart}
 
 
 def build_all(spark: SparkSession, source_dir: str, target: str, run_ts: datetime = DEFAULT_RUN_TS,
-              fallback_label: str = FALLBACK_LABEL) -> dict[str, DataFrame]:
+              fallback_label: str = FALLBACK_LABEL, fill_unmapped: bool = False) -> dict[str, DataFrame]:
     """Full build: load both crosswalks with declared types, expose staging as
     views, then write class map, strategy map and mart, each replacing the
     previous table. A staging cast that fails aborts the build."""
@@ -109,6 +116,6 @@ def build_all(spark: SparkSession, source_dir: str, target: str, run_ts: datetim
                               source_dir)
     staged_cls = publish_view(stage_asset_classes(read_source(spark, "asset_classes", source_dir)),
                               "stg_asset_classes", source_dir)
-    tables = remap(staged_sec, staged_cls, class_cw, strategy_cw, target, run_ts, fallback_label)
+    tables = remap(staged_sec, staged_cls, class_cw, strategy_cw, target, run_ts, fallback_label, fill_unmapped)
     return {"staged_securities": staged_sec, "staged_classes": staged_cls,
             "class_crosswalk": class_cw, "strategy_crosswalk": strategy_cw} | tables

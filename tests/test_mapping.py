@@ -99,3 +99,29 @@ def test_default_strategy_prefers_priority_then_code(spark):
     got = {r.target_asset_class_code: r.target_strategy_code
            for r in default_strategy_per_class(strategies(spark)).collect()}
     assert got == {"EQLB": "EQLB-GRW", "EQD": "EQD-COR", "OTHR": "OTHR_DEF"}
+
+
+def staged_rows(spark, rows):
+    """Staged securities with only id, class and strategy codes filled."""
+    from masterbridge.plans.staging import stage_securities
+    from masterbridge.sources.schemas import RAW_SCHEMAS
+
+    names = RAW_SCHEMAS["securities"].fieldNames()
+    raw = [tuple({"sec_id": i, "asset_cls_code": c, "sub_asset_cls_code": s}.get(n) for n in names) for i, c, s in rows]
+    return stage_securities(spark.createDataFrame(raw, RAW_SCHEMAS["securities"]))
+
+
+def test_fill_unmapped_resolves_unknown_classes(spark):
+    from masterbridge.plans.mart import build_mart
+
+    cmap = map_asset_class(classes(spark), class_crosswalk(spark), RUN_TS)
+    sec = staged_rows(spark, [("S4", "UNKNOWN", None), ("S5", "UNKNOWN", "S_CORE")])
+    plain = {r.security_id: r.strategy_mapping_method for r in map_strategy(sec, cmap, strategies(spark), RUN_TS).collect()}
+    smap = map_strategy(sec, cmap, strategies(spark), RUN_TS, fill_unmapped=True)
+    filled = {r.security_id: (r.strategy_mapping_method, r.target_asset_class_code, r.target_strategy_code)
+              for r in smap.collect()}
+    assert plain == {"S4": "FALLBACK"}
+    assert filled == {"S4": ("ASSET_CLASS_DEFAULT", "OTHR", "OTHR_DEF"), "S5": ("DIRECT", "OTHR", "EQD-COR")}
+    mart = {r.SECURITY_ID: (r.ASSET_CLASS_CODE, r._L1_MAPPING_METHOD, r.STRATEGY_CODE)
+            for r in build_mart(sec, cmap, smap, RUN_TS, fill_unmapped=True).collect()}
+    assert mart == {"S4": ("OTHR", "FALLBACK", "OTHR_DEF"), "S5": ("OTHR", "FALLBACK", "EQD-COR")}
