@@ -112,9 +112,16 @@ def _evaluate(checks: list[Check]) -> dict[int, tuple[int | None, str | None, fl
 
 def run_checks(spark: SparkSession, suite: str, checks: list[Check]) -> DataFrame:
     """All checks of a suite, with severity, time spent and any error text."""
-    values = _evaluate(checks)
+    return run_suites(spark, {suite: checks})
+
+
+def run_suites(spark: SparkSession, suites: dict[str, list[Check]]) -> DataFrame:
+    """Several suites at once: checks of different suites that read the same
+    DataFrame share one fused aggregate (one scan for all of them)."""
+    flat = [(suite, chk) for suite, checks in suites.items() for chk in checks]
+    values = _evaluate([chk for _, chk in flat])
     rows = []
-    for i, chk in enumerate(checks):
+    for i, (suite, chk) in enumerate(flat):
         observed, error, spent = values[i]
         rows.append((suite, chk.name, chk.category, _status(chk, observed, error),
                      observed if error is None else None, chk.severity, float(spent), error))

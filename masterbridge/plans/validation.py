@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.operators import checks as q
-from masterbridge.operators.suite import Check, between, positive, run_checks
+from masterbridge.operators.suite import Check, between, positive, run_checks, run_suites
 from masterbridge.plans.layers import Layers
 from masterbridge.sources.schemas import (
     ACCEPTED_CLASS_CODES,
@@ -244,12 +244,9 @@ def as_results(res: DataFrame, runner: str, run_id: int, run_started_at: datetim
 
 
 def validate_layers(spark: SparkSession, layers: Layers, run_id: int, run_started_at: datetime) -> DataFrame:
-    """Every declared test and all seven suites, one history row per check."""
-    parts = [as_results(run_checks(spark, "declared", source_tests(layers) + model_tests(layers)),
-                        "declared", run_id, run_started_at)]
-    for name, chks in suites(layers).items():
-        parts.append(as_results(run_checks(spark, name, chks), "suite", run_id, run_started_at))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every declared test and all seven suites, one history row per check.
+    Checks on the same layer, declared or suite, share one scan."""
+    res = run_suites(spark, {"declared": source_tests(layers) + model_tests(layers)} | suites(layers))
+    declared = as_results(res.where(F.col("suite") == "declared"), "declared", run_id, run_started_at)
+    suite_rows = as_results(res.where(F.col("suite") != "declared"), "suite", run_id, run_started_at)
+    return declared.unionByName(suite_rows)

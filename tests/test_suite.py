@@ -60,3 +60,16 @@ def test_share_limit_boundaries(spark):
     over = spark.createDataFrame([("FALLBACK",), ("DIRECT",)], "m string")
     expr = q.share_exceeds(F.col("m") == "FALLBACK", 0.2)
     assert [df.agg(expr).first()[0] for df in (exact, empty, over)] == [0, 0, 1]
+
+
+def test_validate_all_layers_reports_every_check(spark):
+    from conftest import data_dir
+    from masterbridge.plans.check_jobs import validate_all_layers
+
+    res = validate_all_layers(spark, f"{data_dir()}/sf0.001")
+    per_runner = {r.runner: r["count"] for r in res.groupBy("runner").count().collect()}
+    assert per_runner == {"declared": 30, "suite": 59}
+    per_suite = {r.suite: r["count"] for r in res.where("runner = 'suite'").groupBy("suite").count().collect()}
+    assert per_suite == {"raw_securities": 11, "raw_asset_classes": 7, "staging": 7, "class_map": 6,
+                         "strategy_map": 5, "mart": 19, "reconciliation": 4}
+    assert res.where("status = 'error'").count() == 0
