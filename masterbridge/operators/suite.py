@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,21 @@ class Check:
     passes: Callable[[int], bool] = zero
     severity: str = "error"
     meta: dict = field(default_factory=dict)
+    # Derived checks combine the observed values of other checks.
+    inputs: list[Check] = field(default_factory=list)
+    combine: Callable[..., int] | None = None
+
+
+def row_count_check(frame: DataFrame) -> Check:
+    """The row count of a frame, as an input for derived checks."""
+    return Check("row count", "internal", frame=frame, expr=lambda d: F.count(F.lit(1)))
+
+
+def count_difference(name: str, category: str, a: DataFrame, b: DataFrame, severity: str = "error") -> Check:
+    """Absolute difference of two row counts, each taken from the fused
+    aggregate of its own frame."""
+    return Check(name, category, inputs=[row_count_check(a), row_count_check(b)],
+                 combine=lambda x, y: abs(x - y), severity=severity)
 
 
 def _status(check: Check, observed: int | None, error: str | None) -> str:
@@ -70,8 +86,55 @@ def _status(check: Check, observed: int | None, error: str | None) -> str:
     return "warn" if check.severity == "warn" else "fail"
 
 
+# Fused aggregates of different frames are submitted as concurrent jobs.
+CONCURRENT_JOBS = 8
+
+
+def _run_group(frame: DataFrame, members: list) -> dict[int, tuple[int | None, str | None, float]]:
+    out = {}
+    start = time.perf_counter()
+    try:
+        row = frame.agg(*[e.alias(f"c{j}") for j, (_, _, e) in enumerate(members)]).collect()[0]
+        spent = (time.perf_counter() - start) / len(members)
+        for j, (i, _, _) in enumerate(members):
+            v = row[f"c{j}"]
+            out[i] = (None if v is None else int(v), None, spent)
+    except Exception:
+        for i, _, e in members:
+            start = time.perf_counter()
+            try:
+                v = frame.agg(e.alias("v")).collect()[0]["v"]
+                out[i] = (None if v is None else int(v), None, time.perf_counter() - start)
+            except Exception as exc:
+                out[i] = (None, str(exc).splitlines()[0], time.perf_counter() - start)
+    return out
+
+
 def _evaluate(checks: list[Check]) -> dict[int, tuple[int | None, str | None, float]]:
-    """Observed value, error text and seconds spent, per check index."""
+    """Observed value, error text and seconds spent, per check index.
+    Inputs of derived checks join the fused aggregates of their frames."""
+    plan: list[Check] = []
+    slots: dict[int, list[int]] = {}
+    for i, chk in enumerate(checks):
+        parts = chk.inputs if chk.combine is not None else [chk]
+        slots[i] = list(range(len(plan), len(plan) + len(parts)))
+        plan.extend(parts)
+    values = _evaluate_plain(plan)
+    out = {}
+    for i, chk in enumerate(checks):
+        got = [values[k] for k in slots[i]]
+        if chk.combine is None:
+            out[i] = got[0]
+            continue
+        errors = [g[1] for g in got if g[1] is not None]
+        if errors or any(g[0] is None for g in got):
+            out[i] = (None, errors[0] if errors else "an input has no value", 0.0)
+        else:
+            out[i] = (int(chk.combine(*[g[0] for g in got])), None, sum(g[2] for g in got))
+    return out
+
+
+def _evaluate_plain(checks: list[Check]) -> dict[int, tuple[int | None, str | None, float]]:
     out: dict[int, tuple[int | None, str | None, float]] = {}
     groups: dict[int, list[tuple[int, Check, Column]]] = {}
     frames: dict[int, DataFrame] = {}
@@ -90,23 +153,9 @@ def _evaluate(checks: list[Check]) -> dict[int, tuple[int | None, str | None, fl
             continue
         groups.setdefault(id(chk.frame), []).append((i, chk, expr))
         frames[id(chk.frame)] = chk.frame
-    for key, members in groups.items():
-        frame = frames[key]
-        start = time.perf_counter()
-        try:
-            row = frame.agg(*[e.alias(f"c{j}") for j, (_, _, e) in enumerate(members)]).collect()[0]
-            spent = (time.perf_counter() - start) / len(members)
-            for j, (i, _, _) in enumerate(members):
-                v = row[f"c{j}"]
-                out[i] = (None if v is None else int(v), None, spent)
-        except Exception:
-            for i, _, e in members:
-                start = time.perf_counter()
-                try:
-                    v = frame.agg(e.alias("v")).collect()[0]["v"]
-                    out[i] = (None if v is None else int(v), None, time.perf_counter() - start)
-                except Exception as exc:
-                    out[i] = (None, str(exc).splitlines()[0], time.perf_counter() - start)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        for result in pool.map(lambda key: _run_group(frames[key], groups[key]), list(groups)):
+            out.update(result)
     return out
 
 

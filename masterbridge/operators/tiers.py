@@ -28,6 +28,8 @@ class Tier:
     probe: str
     key: str
     fields: dict[str, str] = field(default_factory=dict)
+    # A proven upper bound on the lookup's rows, when the caller has one.
+    rows: int | None = None
 
 
 def resolve_tiers(df: DataFrame, tiers: list[Tier], fallback: dict[str, Column], fallback_name: str,
@@ -40,7 +42,7 @@ def resolve_tiers(df: DataFrame, tiers: list[Tier], fallback: dict[str, Column],
         cols += [F.col(src).alias(f"_tier{i}_{out}") for out, src in tier.fields.items()]
         helper |= {f"_tier{i}_hit"} | {f"_tier{i}_{out}" for out in tier.fields}
         lookup = tier.lookup.where(F.col(tier.key).isNotNull()).select(*cols)
-        joined = lookup_join(joined, lookup, tier.probe)
+        joined = lookup_join(joined, lookup, tier.probe, lookup_rows=tier.rows)
     outputs = {}
     for out, default in fallback.items():
         expr = None

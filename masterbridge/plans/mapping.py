@@ -58,9 +58,10 @@ def map_asset_class(classes: DataFrame, crosswalk: DataFrame, run_ts: datetime,
     fields = {"target_asset_class": "target_asset_class", "target_asset_class_code": "target_asset_class_code",
               "mapping_priority": "mapping_priority"}
     best = winning_class_rows(crosswalk)
+    bound = crosswalk.count()  # the winning rows are at most the crosswalk's rows
     tiers = [
-        Tier("DIRECT", best, "asset_class_code", "source_asset_class_code", fields),
-        Tier("PARENT_ROLLUP", best, "top_level_code", "source_asset_class_code", fields),
+        Tier("DIRECT", best, "asset_class_code", "source_asset_class_code", fields, bound),
+        Tier("PARENT_ROLLUP", best, "top_level_code", "source_asset_class_code", fields, bound),
     ]
     fallback = {"target_asset_class": F.lit(fallback_label), "target_asset_class_code": F.lit(FALLBACK_CLASS_CODE),
                 "mapping_priority": F.lit(FALLBACK_PRIORITY)}
@@ -119,13 +120,14 @@ def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk:
         F.col("target_strategy_desc").alias("_x_desc"),
         F.col("mapping_priority").alias("_x_prio"),
     ).where(F.col("sub_asset_class_code").isNotNull())
+    bound = crosswalk.count()  # strategies and class defaults are at most the crosswalk's rows
     joined = lookup_join(sec, class_lookup(class_map), "asset_class_code")
     if fill_unmapped:
         joined = with_fallback_class(joined)
-    joined = lookup_join(joined, strategies, "sub_asset_class_code")
+    joined = lookup_join(joined, strategies, "sub_asset_class_code", lookup_rows=bound)
     default = Tier("ASSET_CLASS_DEFAULT", default_strategy_per_class(crosswalk), "_m_code", "target_asset_class_code",
                    {"_d_code": "target_strategy_code", "_d_desc": "target_strategy_desc",
-                    "_d_class": "target_asset_class_code"})
+                    "_d_class": "target_asset_class_code"}, bound)
     fallback = {"_d_code": F.lit(FALLBACK_STRATEGY_CODE), "_d_desc": F.lit(FALLBACK_STRATEGY_DESC),
                 "_d_class": F.coalesce(F.col("_m_code"), F.lit(FALLBACK_CLASS_CODE))}
     joined = resolve_tiers(joined, [default], fallback, "FALLBACK", "_d_method")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.operators import checks as q
-from masterbridge.operators.suite import Check, between, positive, run_checks, run_suites
+from masterbridge.operators.suite import Check, between, count_difference, positive, run_checks, run_suites
 from masterbridge.plans.layers import Layers
 from masterbridge.sources.schemas import (
     ACCEPTED_CLASS_CODES,
@@ -60,14 +60,7 @@ def raw_asset_class_checks(raw: DataFrame) -> list[Check]:
     ]
 
 
-def _count_diff(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row holding the absolute difference of two row counts (a join of
-    two one-row aggregates)."""
-    return a.agg(q.row_count().alias("_a")).crossJoin(b.agg(q.row_count().alias("_b")))
-
-
 def staging_checks(staged: DataFrame, raw: DataFrame) -> list[Check]:
-    diff = _count_diff(staged, raw)
     return [
         _agg("security_id has no nulls", "Completeness", staged, lambda: q.null_count("security_id")),
         _agg("security_id has no repeats", "Uniqueness", staged, lambda: q.rows_minus_distinct("security_id")),
@@ -75,7 +68,7 @@ def staging_checks(staged: DataFrame, raw: DataFrame) -> list[Check]:
         _agg("currency is three letters", "Format", staged, lambda: q.length_mismatch("currency_iso", 3)),
         _agg("country is two letters", "Format", staged, lambda: q.length_mismatch("country_iso", 2)),
         _agg("codes are upper case", "Standardization", staged, lambda: q.not_uppercase("asset_class_code")),
-        _agg("staged rows equal raw rows", "Reconciliation", diff, lambda: F.abs(F.first("_a") - F.first("_b"))),
+        count_difference("staged rows equal raw rows", "Reconciliation", staged, raw),
     ]
 
 
@@ -129,10 +122,8 @@ def reconciliation_checks(mart: DataFrame, raw: DataFrame, staged: DataFrame) ->
     missing = q.missing_keys(raw, mart, "sec_id", "SECURITY_ID")
     orphans = q.missing_keys(mart, raw, "SECURITY_ID", "sec_id")
     return [
-        _agg("mart rows equal source rows", "Reconciliation", _count_diff(mart, raw),
-             lambda: F.abs(F.first("_a") - F.first("_b"))),
-        _agg("mart rows equal staged rows", "Reconciliation", _count_diff(mart, staged),
-             lambda: F.abs(F.first("_a") - F.first("_b"))),
+        count_difference("mart rows equal source rows", "Reconciliation", mart, raw),
+        count_difference("mart rows equal staged rows", "Reconciliation", mart, staged),
         _agg("no source security missing from mart", "Reconciliation", missing, q.row_count),
         _agg("no mart security without a source", "Reconciliation", orphans, q.row_count),
     ]
@@ -213,8 +204,7 @@ def model_tests(layers: Layers, accepted_classes: list[str] = ACCEPTED_CLASS_COD
               expr=lambda d: q.violations(F.col("ASSET_CLASS_CODE").isNotNull()), severity="error"),
         Check("expression_is_true_class_map_mapping_method_not_fallback", "declared", frame=l1,
               expr=lambda d: q.violations(F.col("mapping_method") != "FALLBACK"), severity="warn"),
-        Check("equal_rowcount_mart_securities_stg_securities", "declared", frame=_count_diff(mart, ss),
-              expr=lambda d: F.abs(F.first("_a") - F.first("_b")), severity="error"),
+        count_difference("equal_rowcount_mart_securities_stg_securities", "declared", mart, ss),
     ]
 
 
