@@ -59,7 +59,7 @@ def _key_in(keys: list[str], values: list[tuple]) -> Column:
 
 
 def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, split_hot_keys: bool = True,
+                max_broadcast_rows: int | None = None, split_hot_keys: bool = True,
                 lookup_rows: int | None = None) -> DataFrame:
     """Equi-join a large probe side to a lookup that is near-unique per key.
 
@@ -69,8 +69,8 @@ def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     split off and joined against a broadcast of their own lookup rows.
     """
     keys = _keys(on)
-    small = (lookup_rows <= max_broadcast_rows) if lookup_rows is not None \
-        else row_count_at_most(lookup, max_broadcast_rows)
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    small = (lookup_rows <= limit) if lookup_rows is not None else row_count_at_most(lookup, limit)
     if small:
         return probe.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(probe, keys) if split_hot_keys else []
