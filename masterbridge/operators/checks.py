@@ -116,9 +116,12 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def missing_keys(source: DataFrame, target: DataFrame, source_key: str, target_key: str) -> DataFrame:
-    """Source rows whose key (as text) has no target row; NULL keys count."""
+    """Source rows whose key (as text) has no target row; NULL keys count
+    (and skip the join, so many NULLs never gather in one task)."""
     ids = target.select(F.col(target_key).cast("string").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return source.join(ids, source[source_key].cast("string") == ids["_k"], "left_anti")
+    key = source[source_key].cast("string")
+    keyed = source.where(key.isNotNull()).join(ids, key == ids["_k"], "left_anti")
+    return keyed.unionByName(source.where(key.isNull()))
 
 
 def freshness(newest: str, as_of: datetime, warn_hours: float = 24, error_hours: float = 48) -> tuple[Column, Column]:

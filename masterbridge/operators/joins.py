@@ -73,10 +73,19 @@ def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     small = (lookup_rows <= limit) if lookup_rows is not None else row_count_at_most(lookup, limit)
     if small:
         return probe.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(probe, keys) if split_hot_keys else []
+    # Rows with a NULL key never match; keep them out of the shuffle, where
+    # they would all meet in one task.
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    keyed, unkeyed = probe.where(has_key), probe.where(~has_key)
+    hot = hot_keys(keyed, keys) if split_hot_keys else []
     if not hot:
-        return probe.join(lookup, keys, how)
-    is_hot = _key_in(keys, hot)
-    hot_part = probe.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    cold_part = probe.where(~is_hot).join(lookup.where(~is_hot), keys, how)
-    return hot_part.unionByName(cold_part)
+        joined = keyed.join(lookup, keys, how)
+    else:
+        is_hot = _key_in(keys, hot)
+        hot_part = keyed.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+        cold_part = keyed.where(~is_hot).join(lookup.where(~is_hot), keys, how)
+        joined = hot_part.unionByName(cold_part)
+    if how == "inner":
+        return joined
+    empty = lookup.where(F.lit(False))
+    return joined.unionByName(unkeyed.join(F.broadcast(empty), keys, how))
