@@ -28,6 +28,10 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+# Editable mapping seeds: a few dozen rows that do not grow with the feed.
+FIXED_SIZE_TABLES = {"class_crosswalk", "strategy_crosswalk"}
+
+
 def read_source(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Scan one raw table with its declared schema.
 
@@ -36,12 +40,13 @@ def read_source(spark: SparkSession, name: str, location: str | None = None) ->
     are read, and filters reach the scan.
     """
     schema = RAW_SCHEMAS[name]
+    grows = name not in FIXED_SIZE_TABLES
     if location is None:
         df = spark.table(name)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     else:
         df = spark.read.schema(schema).parquet(table_path(location, name))
-    return spread_narrow_scan(df)
+    return spread_narrow_scan(df) if grows else df
 
 
 # Text that never occurs in an extract: an empty unquoted field then reads as
