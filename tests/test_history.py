@@ -30,10 +30,10 @@ def test_verdicts_ignore_warnings_and_errors(spark):
 
 def test_declared_categories_first_rule_wins(spark):
     h = results(spark, [(1, T1, "declared", None, "expression_not_null_x", None, "pass", 1.0),
-                        (1, T1, "declared", None, "dbt_utils_relationship_y", None, "pass", 1.0),
+                        (1, T1, "declared", None, "relationships_to_securities_y", None, "pass", 1.0),
                         (1, T1, "suite", "s", "z", None, "pass", 1.0)])
     got = {r.check_name: r.category for r in categorize(h).collect()}
-    assert got == {"expression_not_null_x": "Completeness", "dbt_utils_relationship_y": "Referential Integrity", "z": None}
+    assert got == {"expression_not_null_x": "Completeness", "relationships_to_securities_y": "Referential Integrity", "z": None}
 
 
 def test_status_history_and_slowest(spark):
