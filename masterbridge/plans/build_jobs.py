@@ -201,3 +201,21 @@ def crosswalk_edit_impact(spark: SparkSession, source_dir: str, class_crosswalk:
     tables = remap(lay.staged_securities, lay.staged_classes, class_crosswalk, strategy_crosswalk,
                    workspace(spark, "edit"), DEFAULT_RUN_TS)
     return edit_impact(lay.mart, tables["mart"])
+
+
+def strategy_class_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart securities whose direct strategy belongs to another target class
+    than their level-1 class, counted per (class, strategy's class, strategy):
+    the mapping keeps them DIRECT, so the target system receives a strategy
+    outside the security's class."""
+    lay = build_layers(spark, source_dir)
+    owners = lay.strategy_crosswalk.where(F.col("target_strategy_code").isNotNull()).groupBy(
+        "target_strategy_code").agg(F.min("target_asset_class_code").alias("strategy_class_code"))
+    direct = lay.mart.where(F.col("_L2_MAPPING_METHOD") == "DIRECT").select(
+        "ASSET_CLASS_CODE", F.col("STRATEGY_CODE").alias("target_strategy_code"))
+    joined = lookup_join(direct, owners, "target_strategy_code")
+    clash = ~F.col("ASSET_CLASS_CODE").eqNullSafe(F.col("strategy_class_code"))
+    return (joined.where(clash)
+            .groupBy(F.col("ASSET_CLASS_CODE").alias("asset_class_code"), "strategy_class_code",
+                     F.col("target_strategy_code").alias("strategy_code"))
+            .agg(F.count(F.lit(1)).alias("securities")))

@@ -222,3 +222,12 @@ def overlapping_classification_periods(spark: SparkSession, source_dir: str) ->
     """Securities whose classification periods within one scheme overlap."""
     c = _classifications(spark, source_dir).where(F.col("effective_date").isNotNull()).distinct()
     return overlapping_periods(c, ["sec_id", "classification_scheme"], "effective_date", "end_date")
+
+
+def unclassified_securities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Securities (non-null ids of the feed) with no current classification in
+    any scheme, with how many feed rows carry each id."""
+    feed = read_source(spark, "securities", source_dir).where(F.col("sec_id").isNotNull())
+    per_id = feed.groupBy("sec_id").agg(F.count(F.lit(1)).alias("rows"))
+    current = current_classifications(spark, source_dir).select("sec_id").distinct()
+    return per_id.join(current, "sec_id", "left_anti")
