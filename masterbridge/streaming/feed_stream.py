@@ -2,10 +2,10 @@
 
 Both jobs read delivery files with Structured Streaming and keep their
 progress in a checkpoint folder, so a stopped job resumes where it left off.
-Each micro-batch is merged by `foreachBatch` into versioned output written
-under a folder named for the batch id: a replayed batch (after a failure
-between writing and committing) rewrites the same folder with the same
-content, so nothing is lost or counted twice. Both merges are associative
+Each micro-batch is merged by `foreachBatch` into output written under a
+folder named for the batch id: a replayed batch (after a failure between
+writing and committing) rewrites the same folder with the same content, so
+nothing is lost or counted twice. Both merges are associative
 and order-free (newest version per id; sums and distinct ids per hour), so
 the final result does not depend on batch boundaries or arrival order.
 """
@@ -63,30 +63,50 @@ def _run(stream: DataFrame, merge, checkpoint: str) -> None:
         raise query.exception()
 
 
-def master_versions(spark: SparkSession, master_path: str) -> list[int]:
-    return committed_batches(spark, master_path, "v")
+# A new base is folded once this many batch deltas are not yet in it.
+COMPACT_EVERY = 8
 
 
-def read_master(spark: SparkSession, master_path: str) -> DataFrame:
-    """The newest completed version of the master."""
-    versions = master_versions(spark, master_path)
-    if not versions:
-        return spark.createDataFrame([], RAW_SCHEMAS["securities"])
-    return spark.read.schema(RAW_SCHEMAS["securities"]).parquet(batch_dir(master_path, versions[-1], "v"))
+def _layout(master_path: str) -> tuple[str, str]:
+    return f"{master_path}/base", f"{master_path}/deltas"
 
 
-def stream_master(spark: SparkSession, stream: DataFrame, master_path: str, checkpoint: str) -> DataFrame:
-    """Consume the stream, merging every batch into the master (newest
-    version per sec_id), and return the master after the last batch."""
+def read_master(spark: SparkSession, master_path: str) -> DataFrame:
+    """The current master: the newest completed base folded with every
+    committed batch delta written after it (newest version per sec_id)."""
+    base_dir, delta_dir = _layout(master_path)
+    bases = committed_batches(spark, base_dir, "v")
+    latest = bases[-1] if bases else -1
+    paths = [batch_dir(base_dir, latest, "v")] if bases else []
+    paths += [batch_dir(delta_dir, b) for b in committed_batches(spark, delta_dir) if b > latest]
+    schema = RAW_SCHEMAS["securities"]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return current_master(spark.read.schema(schema).parquet(*paths))
+
+
+def stream_master(spark: SparkSession, stream: DataFrame, master_path: str, checkpoint: str,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Consume the stream, merging every batch into the master, and return
+    the master after the last batch.
+
+    A batch writes only its own newest version per id (work grows with the
+    batch, not the master); every `compact_every` batches the deltas are
+    folded into a new base. Folders are written once per batch id, so a
+    replayed batch rewrites identical content.
+    """
+    base_dir, delta_dir = _layout(master_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        best = current_master(batch)
-        earlier = [v for v in master_versions(session, master_path) if v < batch_id]
-        if earlier:
-            prev = session.read.schema(RAW_SCHEMAS["securities"]).parquet(batch_dir(master_path, earlier[-1], "v"))
-            best = current_master(prev.unionByName(best))
-        best.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(master_path, batch_id, "v"))
+        current_master(batch).write.mode("overwrite").parquet(batch_dir(delta_dir, batch_id))
+        bases = [v for v in committed_batches(session, base_dir, "v") if v < batch_id]
+        pending = [b for b in committed_batches(session, delta_dir)
+                   if b <= batch_id and (not bases or b > bases[-1])]
+        if len(pending) >= compact_every:
+            paths = ([batch_dir(base_dir, bases[-1], "v")] if bases else []) + [batch_dir(delta_dir, b) for b in pending]
+            folded = current_master(session.read.schema(RAW_SCHEMAS["securities"]).parquet(*paths))
+            folded.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(base_dir, batch_id, "v"))
 
     _run(stream, merge, checkpoint)
     return read_master(spark, master_path)

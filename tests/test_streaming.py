@@ -42,10 +42,10 @@ def test_master_survives_restart(spark, scratch_dir):
     os.makedirs(inbox)
     split_feed(src, inbox, 4, which=[0, 1])
     stream = read_feed_stream(spark, inbox, max_files_per_trigger=1)
-    stream_master(spark, stream, f"{scratch_dir}/master", f"{scratch_dir}/progress")
+    stream_master(spark, stream, f"{scratch_dir}/master", f"{scratch_dir}/progress", compact_every=3)
     split_feed(src, inbox, 4, which=[2, 3])
     final = stream_master(spark, read_feed_stream(spark, inbox, max_files_per_trigger=1),
-                          f"{scratch_dir}/master", f"{scratch_dir}/progress")
+                          f"{scratch_dir}/master", f"{scratch_dir}/progress", compact_every=3)
     expected = current_master(read_source(spark, "securities", src))
     assert as_set(final) == as_set(expected)
     again = stream_master(spark, read_feed_stream(spark, inbox), f"{scratch_dir}/master", f"{scratch_dir}/progress")
