@@ -163,9 +163,9 @@ def unrecognised_security_types(spark: SparkSession, source_dir: str) -> DataFra
 
 def edit_impact(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     """Mart rows whose class, strategy or mapping rules differ between two
-    builds. Rows pair up by security id and source row position is not
-    needed: both marts carry one row per staged row, so rows are compared
-    per (id, staged attributes) with NULL-safe equality."""
+    builds of the same staged feed. Within one build those values depend only
+    on the security id and its source class code, so rows pair up on that
+    key (NULL-safe) and are compared field by field."""
     cols = ["ASSET_CLASS_CODE", "ASSET_CLASS", "STRATEGY_CODE", "STRATEGY_DESCRIPTION",
             "_L1_MAPPING_METHOD", "_L2_MAPPING_METHOD"]
     key = ["SECURITY_ID", "_SOURCE_ASSET_CLASS_CODE"]

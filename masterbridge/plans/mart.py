@@ -23,7 +23,6 @@ from masterbridge.sources import (
     publish_table,
     publish_view,
     read_source,
-    workspace,
 )
 from masterbridge.sources.schemas import MART_CONTRACT
 
