@@ -107,11 +107,11 @@ def tree_anomalies(nodes: DataFrame, reached: DataFrame, code: str, parent: str)
         if state.where(~F.col("resolved")).isEmpty():
             break
         target = state.select(
-            F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
+            F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"),
             F.col("missing").alias("t_missing"), F.col("resolved").alias("t_resolved"),
         )
         state = (
-            state.join(target, F.col("ptr") == F.col("t_node"), "left")
+            lookup_join(state, target, "ptr")
             .select(
                 "node",
                 F.when(F.col("resolved"), F.col("ptr")).otherwise(F.col("t_ptr")).alias("ptr"),
