@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from masterbridge.functions.text import extend_path
@@ -22,6 +22,14 @@ class HierarchyTooDeep(RuntimeError):
     """The walk from the roots went past the allowed number of levels."""
 
 
+def _checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a level and count its rows in the same job (an observed
+    metric of the checkpoint write)."""
+    obs = Observation("level")
+    stored = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return stored, int(obs.get["rows"])
+
+
 def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_depth: int = 100,
                       sep: str = " > ") -> DataFrame:
     """Every node reachable from a root, once per path from a root.
@@ -36,15 +44,14 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
     base_cols = nodes.columns
     # The cleaned rows are read once per level; store them once.
     nodes = nodes.checkpoint(eager=True)
-    level = nodes.where(F.col(parent).isNull() | (F.col(parent) == "")).select(
+    level, rows = _checkpoint_counted(nodes.where(F.col(parent).isNull() | (F.col(parent) == "")).select(
         *base_cols,
         F.col(code).alias("top_level_code"),
         F.col(name).alias("top_level_name"),
         F.col(name).alias("hierarchy_path"),
         F.lit(1).alias("resolved_depth"),
-    ).checkpoint(eager=True)
+    ))
     levels = [level]
-    rows = level.count()
     children = nodes.where(F.col(parent).isNotNull())
     depth = 1
     while rows > 0:
@@ -55,15 +62,14 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
             F.col("hierarchy_path").alias("_parent_path"),
         ).where(F.col(parent).isNotNull())
         joined = lookup_join(children, frontier, parent, "inner", lookup_rows=rows)
-        level = joined.select(
+        level, rows = _checkpoint_counted(joined.select(
             *base_cols,
             "top_level_code",
             "top_level_name",
             extend_path(F.col("_parent_path"), F.col(name), sep).alias("hierarchy_path"),
             F.lit(depth + 1).alias("resolved_depth"),
-        ).checkpoint(eager=True)
+        ))
         depth += 1
-        rows = level.count()
         if depth > max_depth and rows > 0:
             raise HierarchyTooDeep(f"hierarchy deeper than {max_depth} levels")
         levels.append(level)
