@@ -2,8 +2,9 @@
 
 A lookup side is broadcast only after its row count has been checked against
 a bound. Beyond the bound the join shuffles, and keys that carry a large share
-of the probe side are split off first: their few lookup rows are broadcast, so
-no task receives a hot key's rows through the shuffle.
+of the probe side (found in one pass by a frequent-items sketch) are split off
+first: their few lookup rows are broadcast, so no task receives a hot key's
+rows through the shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 # A lookup up to this many rows is broadcast.
 MAX_BROADCAST_ROWS = 500_000
-# Probe keys holding at least this share of a sample are treated as hot.
+# Probe keys holding at least this share of the rows are treated as hot.
 HOT_KEY_SHARE = 0.01
-SAMPLE_FRACTION = 0.02
 
 
 def _keys(on: str | list[str]) -> list[str]:
@@ -29,23 +29,22 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def hot_keys(df: DataFrame, on: str | list[str], share: float = HOT_KEY_SHARE,
-             fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list[tuple]:
-    """Non-null keys that hold at least `share` of a row sample of `df`.
+def hot_keys(df: DataFrame, on: str | list[str], share: float = HOT_KEY_SHARE) -> list[tuple]:
+    """Non-null keys that may hold at least `share` of the rows of `df`.
 
-    The sample only decides which keys take the broadcast path; every row is
-    still joined. The result has at most 1/share keys, so it is safe to bring
-    to the driver.
+    One pass of the frequent-items sketch: every key above the share is
+    returned, along with at most a few cold ones (which only take the
+    broadcast path; every row is still joined). The result has on the order
+    of 1/share keys, so it is safe to bring to the driver.
     """
     keys = _keys(on)
-    sample = df.select(*keys).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    sample = sample.sample(fraction=fraction, seed=seed)
-    total = sample.count()
-    if total == 0:
-        return []
-    counts = sample.groupBy(*keys).count().where(F.col("count") >= F.lit(total * share))
-    limit = int(1 / share) + 1
-    return [tuple(r[k] for k in keys) for r in counts.select(*keys).limit(limit).collect()]
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    if len(keys) == 1:
+        items = df.select(*keys).where(present).stat.freqItems(keys, share).first()[0]
+        return [(v,) for v in items if v is not None]
+    packed = df.where(present).select(F.struct(*keys).alias("_key"))
+    items = packed.stat.freqItems(["_key"], share).first()[0]
+    return [tuple(v[k] for k in keys) for v in items if v is not None]
 
 
 def _key_in(keys: list[str], values: list[tuple]) -> Column:

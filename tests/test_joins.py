@@ -16,7 +16,8 @@ def test_hot_key_split_equals_plain_join(spark):
     lookup = spark.createDataFrame([("HOT", "h")] + [(f"k{i}", f"x{i}") for i in range(0, 50, 2)],
                                    "k string, label string")
     plain = probe.join(lookup, "k", "left")
-    assert ("HOT",) in hot_keys(probe, "k", fraction=0.5)
+    assert ("HOT",) in hot_keys(probe, "k")
+    assert len(hot_keys(probe, "k")) <= 150
     split = lookup_join(probe, lookup, "k", "left", max_broadcast_rows=0)
     small = lookup_join(probe, lookup, "k", "left")
     assert rows(split) == rows(plain) == rows(small)
