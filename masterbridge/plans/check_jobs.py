@@ -13,6 +13,7 @@ from masterbridge.operators import checks as q
 from masterbridge.operators.suite import run_suite
 from masterbridge.plans import validation as v
 from masterbridge.plans.layers import build_layers
+from masterbridge.plans.mart import DEFAULT_RUN_TS
 from masterbridge.plans.staging import stage_securities
 from masterbridge.sources import read_source
 from masterbridge.sources.schemas import (
@@ -187,8 +188,9 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = build_layers(spark, source_dir)
     frames = {"securities": lay.securities, "stage_securities": lay.staged_securities,
               "build_security_mart": lay.mart, "map_strategy": lay.strategy_map}
+    # One-row counts side by side (each side is a single aggregate row).
     counts = None
-    for i, (name, df) in enumerate(frames.items()):
+    for name, df in frames.items():
         c = df.agg(q.row_count().alias(f"n_{name}"))
         counts = c if counts is None else counts.crossJoin(c)
     pairs = [("stage_securities", "securities"), ("build_security_mart", "securities"),
@@ -295,45 +297,41 @@ def mart_width_violations(spark: SparkSession, source_dir: str) -> DataFrame:
          "violations": F.col(f"v{i}")} for i, (name, w) in enumerate(widths)])
 
 
-def _suite(spark: SparkSession, name: str, checks) -> DataFrame:
-    return run_suite(spark, name, checks)
-
-
 def suite_raw_securities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw securities suite (eleven checks)."""
-    return _suite(spark, "raw_securities", v.raw_securities_checks(read_source(spark, "securities", source_dir)))
+    return run_suite(spark, "raw_securities", v.raw_securities_checks(read_source(spark, "securities", source_dir)))
 
 
 def suite_raw_asset_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw asset-class suite (seven checks)."""
-    return _suite(spark, "raw_asset_classes", v.raw_asset_class_checks(read_source(spark, "asset_classes", source_dir)))
+    return run_suite(spark, "raw_asset_classes", v.raw_asset_class_checks(read_source(spark, "asset_classes", source_dir)))
 
 
 def suite_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged securities suite (seven checks)."""
     raw = read_source(spark, "securities", source_dir)
-    return _suite(spark, "staging", v.staging_checks(stage_securities(raw), raw))
+    return run_suite(spark, "staging", v.staging_checks(stage_securities(raw), raw))
 
 
 def suite_class_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The level-1 class map suite (six checks)."""
-    return _suite(spark, "class_map", v.class_map_checks(build_layers(spark, source_dir).class_map))
+    return run_suite(spark, "class_map", v.class_map_checks(build_layers(spark, source_dir).class_map))
 
 
 def suite_strategy_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The level-2 strategy map suite (five checks)."""
-    return _suite(spark, "strategy_map", v.strategy_map_checks(build_layers(spark, source_dir).strategy_map))
+    return run_suite(spark, "strategy_map", v.strategy_map_checks(build_layers(spark, source_dir).strategy_map))
 
 
 def suite_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart suite (nineteen checks)."""
-    return _suite(spark, "mart", v.mart_checks(build_layers(spark, source_dir).mart))
+    return run_suite(spark, "mart", v.mart_checks(build_layers(spark, source_dir).mart))
 
 
 def suite_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cross-layer reconciliation suite (four checks)."""
     lay = build_layers(spark, source_dir)
-    return _suite(spark, "reconciliation", v.reconciliation_checks(lay.mart, lay.securities, lay.staged_securities))
+    return run_suite(spark, "reconciliation", v.reconciliation_checks(lay.mart, lay.securities, lay.staged_securities))
 
 
 def source_schema_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,7 +348,6 @@ def declared_schema_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_all_layers(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
     """Every declared test and every suite check, in the results-history shape."""
-    from masterbridge.plans.mart import DEFAULT_RUN_TS
     lay = build_layers(spark, source_dir)
     rid = run_id if run_id is not None else int(DEFAULT_RUN_TS.timestamp())
     return v.validate_layers(spark, lay, rid, DEFAULT_RUN_TS)
