@@ -76,3 +76,14 @@ def test_anomalies_match_a_brute_force_walk(spark):
     reached = flatten_hierarchy(nodes, "code", "parent", "name").select("code")
     got = {r.code: (r.reason, r.missing_parent) for r in tree_anomalies(nodes, reached, "code", "parent").collect()}
     assert got == brute_force_reasons(rows)
+
+
+def chain(n):
+    return [("N0", None, "n0")] + [(f"N{i}", f"N{i - 1}", f"n{i}") for i in range(1, n)]
+
+
+def test_depth_limit_is_inclusive(spark):
+    got = flat(spark, chain(5), max_depth=5)
+    assert max(r[3] for r in got) == 5 and len(got) == 5
+    with pytest.raises(HierarchyTooDeep):
+        flat(spark, chain(6), max_depth=5)
