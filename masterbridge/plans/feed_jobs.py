@@ -11,44 +11,21 @@ from pyspark.sql import functions as F
 from masterbridge.functions import conversion_fails, epoch_micros, from_epoch_micros, normalize_code, strict_cast
 from masterbridge.operators.checks import freshness
 from masterbridge.operators.ordered import overlap_flags, prior_max
-from masterbridge.operators.ranking import newest_per_key
+from masterbridge.plans.master import fold_into_master
 from masterbridge.plans.staging import TYPED_SECURITY_COLUMNS, stage_securities
 from masterbridge.sources import read_source, workspace
-from masterbridge.sources.schemas import SECURITIES_COLUMNS
 
 # Point in time for freshness and as-of views when the caller passes none.
 DEFAULT_AS_OF = datetime(2027, 1, 1)
 DEFAULT_AS_OF_DATE = date(2026, 6, 30)
 
 
-def version_order(modify_ts: Column, loaded_at: Column) -> Column:
-    """Recency of a delivered version: modify time, then load time, both as
-    timestamps; NULL (or unparseable) sorts below any value."""
-    m = modify_ts.try_cast("timestamp_ntz")
-    lo = loaded_at.try_cast("timestamp_ntz")
-    return F.struct(m.isNotNull().alias("a"), m.alias("b"), lo.isNotNull().alias("c"), lo.alias("d"))
-
-
-def tie_break(df: DataFrame) -> Column:
-    """Full-row order used after recency, so equal-recency picks are repeatable."""
-    return F.struct(*[F.col(c) for c in df.columns])
-
-
-def current_master(feed: DataFrame) -> DataFrame:
-    """One row per non-null sec_id: the newest version (partial aggregate, so
-    an id delivered a million times costs one row per map task)."""
-    keyed = feed.where(F.col("sec_id").isNotNull())
-    recency = F.struct(version_order(F.col("modify_ts"), F.col("_loaded_at")).alias("v"), tie_break(keyed).alias("t"))
-    return newest_per_key(keyed, ["sec_id"], recency).select(*SECURITIES_COLUMNS)
-
-
 def upsert_security_master(spark: SparkSession, source_dir: str, master_path: str | None = None) -> DataFrame:
-    """Merge all feed deliveries into a master table keyed by sec_id and
-    return it read back. A rerun gives the same master."""
+    """Merge all feed deliveries into the master table at `master_path`
+    (keyed by sec_id; a late older version never replaces a newer one) and
+    return the master. Merging the same deliveries again changes nothing."""
     path = master_path or f"{workspace(spark, 'master')}/security_master"
-    master = current_master(read_source(spark, "securities", source_dir))
-    master.repartition("sec_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return fold_into_master(read_source(spark, "securities", source_dir), path)
 
 
 def late_versions(feed: DataFrame) -> DataFrame:

@@ -16,36 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.functions import strict_cast
-from masterbridge.plans.feed_jobs import current_master
+from masterbridge.plans.master import COMPACT_EVERY, batch_dir, committed_batches, merge_batch, read_master
 from masterbridge.sources import checkpoint_root, workspace
 from masterbridge.sources.schemas import RAW_SCHEMAS
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_batches(spark: SparkSession, path: str, prefix: str = "b") -> list[int]:
-    """Batch ids whose output folder under `path` holds a completed write."""
-    root, fs = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-def batch_dir(path: str, batch_id: int, prefix: str = "b") -> str:
-    return f"{path}/{prefix}{batch_id:012d}"
-
-
 def read_feed_stream(spark: SparkSession, source_dir: str, pattern: str = "securities*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery files in `source_dir` matching `pattern`, as a stream of raw rows."""
@@ -63,50 +38,13 @@ def _run(stream: DataFrame, merge, checkpoint: str) -> None:
         raise query.exception()
 
 
-# A new base is folded once this many batch deltas are not yet in it.
-COMPACT_EVERY = 8
-
-
-def _layout(master_path: str) -> tuple[str, str]:
-    return f"{master_path}/base", f"{master_path}/deltas"
-
-
-def read_master(spark: SparkSession, master_path: str) -> DataFrame:
-    """The current master: the newest completed base folded with every
-    committed batch delta written after it (newest version per sec_id)."""
-    base_dir, delta_dir = _layout(master_path)
-    bases = committed_batches(spark, base_dir, "v")
-    latest = bases[-1] if bases else -1
-    paths = [batch_dir(base_dir, latest, "v")] if bases else []
-    paths += [batch_dir(delta_dir, b) for b in committed_batches(spark, delta_dir) if b > latest]
-    schema = RAW_SCHEMAS["securities"]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return current_master(spark.read.schema(schema).parquet(*paths))
-
-
 def stream_master(spark: SparkSession, stream: DataFrame, master_path: str, checkpoint: str,
                   compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Consume the stream, merging every batch into the master, and return
-    the master after the last batch.
-
-    A batch writes only its own newest version per id (work grows with the
-    batch, not the master); every `compact_every` batches the deltas are
-    folded into a new base. Folders are written once per batch id, so a
-    replayed batch rewrites identical content.
-    """
-    base_dir, delta_dir = _layout(master_path)
+    """Consume the stream, merging every batch into the master (see
+    `plans.master.merge_batch`), and return the master after the last batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current_master(batch).write.mode("overwrite").parquet(batch_dir(delta_dir, batch_id))
-        bases = [v for v in committed_batches(session, base_dir, "v") if v < batch_id]
-        pending = [b for b in committed_batches(session, delta_dir)
-                   if b <= batch_id and (not bases or b > bases[-1])]
-        if len(pending) >= compact_every:
-            paths = ([batch_dir(base_dir, bases[-1], "v")] if bases else []) + [batch_dir(delta_dir, b) for b in pending]
-            folded = current_master(session.read.schema(RAW_SCHEMAS["securities"]).parquet(*paths))
-            folded.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(base_dir, batch_id, "v"))
+        merge_batch(batch, batch_id, master_path, compact_every)
 
     _run(stream, merge, checkpoint)
     return read_master(spark, master_path)

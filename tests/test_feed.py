@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from masterbridge.operators.checks import freshness
-from masterbridge.plans.feed_jobs import current_master, quarantine
+from masterbridge.plans.feed_jobs import quarantine
+from masterbridge.plans.master import current_master
 from masterbridge.plans.history import append_history
 from masterbridge.sources.schemas import RAW_SCHEMAS, TEST_RESULTS_SCHEMA
 
@@ -69,3 +70,18 @@ def test_history_append_is_idempotent(spark, scratch_dir):
     third = spark.createDataFrame([(3, t, "declared", None, "b", None, "warn", 1, 0.5, None)], TEST_RESULTS_SCHEMA)
     append_history(third, path)
     assert Counter(r.run_id for r in spark.read.parquet(path).collect()) == Counter({1: 1, 2: 1, 3: 1})
+
+
+def test_upsert_merges_into_an_existing_master(spark, scratch_dir):
+    from masterbridge.plans.master import fold_into_master
+
+    path = f"{scratch_dir}/master"
+    first = [{"sec_id": "S1", "sec_name": "v1", "modify_ts": "2026-01-01 1:00:00", "_loaded_at": "2026-01-01 2:00:00"},
+             {"sec_id": "S2", "sec_name": "only", "modify_ts": "2026-01-01 1:00:00", "_loaded_at": "2026-01-01 2:00:00"}]
+    later = [{"sec_id": "S1", "sec_name": "v2", "modify_ts": "2026-02-01 1:00:00", "_loaded_at": "2026-02-01 2:00:00"},
+             {"sec_id": "S2", "sec_name": "stale", "modify_ts": "2025-12-01 1:00:00", "_loaded_at": "2026-02-01 2:00:00"}]
+    fold_into_master(feed(spark, first), path)
+    merged = {r.sec_id: r.sec_name for r in fold_into_master(feed(spark, later), path).collect()}
+    assert merged == {"S1": "v2", "S2": "only"}
+    again = {r.sec_id: r.sec_name for r in fold_into_master(feed(spark, later), path).collect()}
+    assert again == merged

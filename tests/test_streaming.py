@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from conftest import data_dir
-from masterbridge.plans.feed_jobs import current_master
+from masterbridge.plans.master import current_master
 from masterbridge.sources import read_source
 from masterbridge.streaming.feed_stream import (
     read_feed_stream,
