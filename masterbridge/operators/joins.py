@@ -88,3 +88,15 @@ def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: s
         return joined
     empty = lookup.where(F.lit(False))
     return joined.unionByName(unkeyed.join(F.broadcast(empty), keys, how))
+
+
+def anti_join(probe: DataFrame, keys_df: DataFrame, on: str | list[str],
+              max_broadcast_rows: int | None = None) -> DataFrame:
+    """Probe rows whose key is not among `keys_df`'s keys (NULL keys are kept,
+    as they match nothing). The key side is broadcast only after a size check."""
+    keys = _keys(on)
+    distinct_keys = keys_df.select(*keys).distinct()
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if row_count_at_most(distinct_keys, limit):
+        return probe.join(F.broadcast(distinct_keys), keys, "left_anti")
+    return probe.join(distinct_keys, keys, "left_anti")

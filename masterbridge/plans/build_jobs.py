@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from masterbridge.functions import SECURITY_TYPE_GROUPS, recognised_codes
 from masterbridge.operators.hierarchy import tree_anomalies
-from masterbridge.operators.joins import lookup_join
+from masterbridge.operators.joins import anti_join, lookup_join
 from masterbridge.plans import mapping as mp
 from masterbridge.plans.layers import build_layers
 from masterbridge.plans.mart import DEFAULT_RUN_TS, remap
@@ -133,7 +133,7 @@ def unmapped_strategy_codes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("source_strategy_code").alias("sub_asset_class_code")).where(F.col("sub_asset_class_code").isNotNull())
     per_code = (staged.where(F.col("sub_asset_class_code").isNotNull())
                 .groupBy("sub_asset_class_code").agg(F.count(F.lit(1)).alias("securities")))
-    return (per_code.join(F.broadcast(keys.distinct()), "sub_asset_class_code", "left_anti")
+    return (anti_join(per_code, keys, "sub_asset_class_code")
             .select(F.col("sub_asset_class_code").alias("source_strategy_code"), "securities"))
 
 
