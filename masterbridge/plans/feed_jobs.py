@@ -112,7 +112,8 @@ def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
-    # An empty table still reports every column.
+    # An empty table still reports every column. The aggregate has at most one
+    # row per column of the schema, so broadcasting it is bounded.
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
     out = names.join(F.broadcast(agg), "column_name", "left")
     return out.select(
