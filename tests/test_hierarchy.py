@@ -1,4 +1,4 @@
-"""Tree flattening and drop diagnosis on made-up forests."""
+"""Tree flattening and drop diagnosis on class forests made up for the tests."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Results-history analytics on made-up runs."""
+"""Results-history analytics on validation runs made up for the tests."""
 
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""Tiered class and strategy mapping on made-up crosswalks and securities."""
+"""Tiered class and strategy mapping on crosswalks and securities made up for the tests."""
 
 from datetime import datetime, timezone
 

@@ -1,4 +1,4 @@
-"""Fused check suites: pass, fail, error isolation, severity."""
+"""Fused check suites: pass, fail, error isolation, severity (rows made up for the tests)."""
 
 from pyspark.sql import functions as F
 
