@@ -81,9 +81,11 @@ def build_security_mart(spark: SparkSession, source_dir: str, run_ts: datetime =
 def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                                  target: str | None = None) -> DataFrame:
     """Reload both crosswalk seeds and rebuild maps and mart from the staged
-    views already exposed, without restaging the feed; then validate the mart."""
-    from masterbridge.operators.suite import run_suite
-    from masterbridge.plans.validation import mart_checks
+    views already exposed, without restaging the feed; then validate the mart
+    and store the results in the run-partitioned history under the target."""
+    from masterbridge.operators.suite import run_checks
+    from masterbridge.plans.validation import as_results, mart_checks
+    from masterbridge.sources import write_results
 
     staged_sec = exposed_view(spark, "stg_securities", source_dir)
     if staged_sec is None:
@@ -91,10 +93,11 @@ def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: d
     staged_cls = exposed_view(spark, "stg_asset_classes", source_dir)
     if staged_cls is None:
         staged_cls = stage_asset_classes(spark, source_dir)
+    out = target or workspace(spark, "refresh")
     tables = remap(staged_sec, staged_cls,
-                   _load_class_crosswalk(spark, source_dir), _load_strategy_crosswalk(spark, source_dir),
-                   target or workspace(spark, "refresh"), run_ts)
-    run_suite(spark, "mart", mart_checks(tables["mart"])).collect()
+                   _load_class_crosswalk(spark, source_dir), _load_strategy_crosswalk(spark, source_dir), out, run_ts)
+    checks = as_results(run_checks(spark, "mart", mart_checks(tables["mart"])), "suite", int(run_ts.timestamp()), run_ts)
+    write_results(checks, f"{out}/validation")
     return tables["mart"]
 
 
