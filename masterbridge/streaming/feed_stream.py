@@ -69,24 +69,47 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
             .groupBy("hour_start", "sec_id").agg(F.count(F.lit(1)).alias("rows")))
 
 
+PARTIALS_SCHEMA = "hour_start timestamp_ntz, sec_id string, rows bigint"
+
+
+def _partial_paths(spark: SparkSession, partials_path: str) -> list[str]:
+    """The newest folded base of the partials and every batch written after it."""
+    bases = committed_batches(spark, f"{partials_path}/base", "v")
+    latest = bases[-1] if bases else -1
+    paths = [batch_dir(f"{partials_path}/base", latest, "v")] if bases else []
+    return paths + [batch_dir(partials_path, b) for b in committed_batches(spark, partials_path) if b > latest]
+
+
+def _read_partials(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], PARTIALS_SCHEMA)
+    return spark.read.schema(PARTIALS_SCHEMA).parquet(*paths)
+
+
 def read_load_counts(spark: SparkSession, partials_path: str) -> DataFrame:
     """Rows and distinct ids per load hour over every committed batch."""
-    done = committed_batches(spark, partials_path)
-    schema = "hour_start timestamp_ntz, sec_id string, rows bigint"
-    if not done:
-        parts = spark.createDataFrame([], schema)
-    else:
-        parts = spark.read.schema(schema).parquet(*[batch_dir(partials_path, b) for b in done])
+    parts = _read_partials(spark, _partial_paths(spark, partials_path))
     return parts.groupBy("hour_start").agg(F.sum("rows").alias("rows"),
                                            F.count_distinct("sec_id").alias("distinct_ids"))
 
 
-def stream_load_counts(spark: SparkSession, stream: DataFrame, partials_path: str, checkpoint: str) -> DataFrame:
-    """Consume the stream, storing per-batch hourly partials, and return the
-    hourly counts over everything consumed so far."""
+def stream_load_counts(spark: SparkSession, stream: DataFrame, partials_path: str, checkpoint: str,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Consume the stream, storing per-batch hourly partials (folded into a
+    new base every `compact_every` batches), and return the hourly counts
+    over everything consumed so far."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         hourly_partials(batch).write.mode("overwrite").parquet(batch_dir(partials_path, batch_id))
+        bases = [v for v in committed_batches(session, f"{partials_path}/base", "v") if v < batch_id]
+        pending = [b for b in committed_batches(session, partials_path)
+                   if b <= batch_id and (not bases or b > bases[-1])]
+        if len(pending) >= compact_every:
+            paths = ([batch_dir(f"{partials_path}/base", bases[-1], "v")] if bases else []) + \
+                [batch_dir(partials_path, b) for b in pending]
+            folded = _read_partials(session, paths).groupBy("hour_start", "sec_id").agg(F.sum("rows").alias("rows"))
+            folded.write.mode("overwrite").parquet(batch_dir(f"{partials_path}/base", batch_id, "v"))
 
     _run(stream, merge, checkpoint)
     return read_load_counts(spark, partials_path)

@@ -60,7 +60,7 @@ def test_load_counts_do_not_double_count(spark, scratch_dir):
     os.makedirs(inbox)
     split_feed(src, inbox, 3)
     stream_load_counts(spark, read_feed_stream(spark, inbox, max_files_per_trigger=1),
-                       f"{scratch_dir}/partials", f"{scratch_dir}/progress")
+                       f"{scratch_dir}/partials", f"{scratch_dir}/progress", compact_every=2)
     got = stream_load_counts(spark, read_feed_stream(spark, inbox), f"{scratch_dir}/partials", f"{scratch_dir}/progress")
     raw = read_source(spark, "securities", src)
     from pyspark.sql import functions as F
