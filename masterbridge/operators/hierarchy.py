@@ -30,8 +30,34 @@ def _checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, int(obs.get["rows"])
 
 
+def _chains(nodes: DataFrame, code: str, parent: str, name: str, steps: int, sep: str) -> list[DataFrame]:
+    """For j = 1..steps, every downward chain of j rows c1 -> ... -> cj (each
+    row's parent is the previous row's code): the last row's columns, the
+    chain's anchor (c1's parent) and the names below the anchor joined by sep.
+    Duplicate codes give one chain per combination of rows."""
+    base_cols = nodes.columns
+    first = nodes.where(F.col(parent).isNotNull()).select(
+        *base_cols, F.col(parent).alias("_anchor"), F.col(name).alias("_suffix"))
+    chains = [first.checkpoint(eager=True)]
+    for _ in range(1, steps):
+        prev = chains[-1].select(F.col(code).alias(parent), "_anchor", F.col("_suffix").alias("_above"))
+        longer = lookup_join(nodes.where(F.col(parent).isNotNull()), prev, parent, "inner").select(
+            *base_cols, "_anchor", extend_path(F.col("_above"), F.col(name), sep).alias("_suffix"))
+        chains.append(longer.checkpoint(eager=True))
+    return chains
+
+
+def _checkpoint_counted_by_depth(df: DataFrame, depths: list[int]) -> tuple[DataFrame, dict[int, int]]:
+    """Checkpoint rows of several levels and count each level in the same job."""
+    obs = Observation("levels")
+    metrics = [F.count_if(F.col("resolved_depth") == d).alias(f"d{d}") for d in depths]
+    stored = df.observe(obs, *metrics).checkpoint(eager=True)
+    got = obs.get
+    return stored, {d: int(got[f"d{d}"]) for d in depths}
+
+
 def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_depth: int = 100,
-                      sep: str = " > ") -> DataFrame:
+                      sep: str = " > ", levels_per_pass: int = 4) -> DataFrame:
     """Every node reachable from a root, once per path from a root.
 
     Roots are rows whose parent is NULL or ''. Adds top_level_code,
@@ -39,10 +65,14 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
     on the way is NULL) and resolved_depth (1 at the roots). A code delivered
     twice repeats its descendants; orphans and cycles never reached from a
     root are left out. Raises HierarchyTooDeep past `max_depth` levels.
+
+    Chains of up to `levels_per_pass` rows are built once; each pass then
+    joins them to the deepest level found so far, emitting that many levels
+    in one job (one checkpoint per pass).
     """
     checkpoint_root(nodes.sparkSession)
     base_cols = nodes.columns
-    # The cleaned rows are read once per level; store them once.
+    # The cleaned rows are read by every pass; store them once.
     nodes = nodes.checkpoint(eager=True)
     level, rows = _checkpoint_counted(nodes.where(F.col(parent).isNull() | (F.col(parent) == "")).select(
         *base_cols,
@@ -51,31 +81,38 @@ def flatten_hierarchy(nodes: DataFrame, code: str, parent: str, name: str, max_d
         F.col(name).alias("hierarchy_path"),
         F.lit(1).alias("resolved_depth"),
     ))
-    levels = [level]
-    children = nodes.where(F.col(parent).isNotNull())
+    parts = [level]
+    chains = _chains(nodes, code, parent, name, max(1, levels_per_pass), sep)
     depth = 1
     while rows > 0:
         frontier = level.select(
-            F.col(code).alias(parent),
+            F.col(code).alias("_anchor"),
             F.col("top_level_code"),
             F.col("top_level_name"),
             F.col("hierarchy_path").alias("_parent_path"),
-        ).where(F.col(parent).isNotNull())
-        joined = lookup_join(children, frontier, parent, "inner", lookup_rows=rows)
-        level, rows = _checkpoint_counted(joined.select(
-            *base_cols,
-            "top_level_code",
-            "top_level_name",
-            extend_path(F.col("_parent_path"), F.col(name), sep).alias("hierarchy_path"),
-            F.lit(depth + 1).alias("resolved_depth"),
-        ))
-        depth += 1
-        if depth > max_depth and rows > 0:
+        ).where(F.col("_anchor").isNotNull())
+        batch = None
+        for j, chain in enumerate(chains, start=1):
+            reached = lookup_join(chain, frontier, "_anchor", "inner", lookup_rows=rows).select(
+                *base_cols,
+                "top_level_code",
+                "top_level_name",
+                extend_path(F.col("_parent_path"), F.col("_suffix"), sep).alias("hierarchy_path"),
+                F.lit(depth + j).alias("resolved_depth"),
+            )
+            batch = reached if batch is None else batch.unionByName(reached)
+        depths = list(range(depth + 1, depth + len(chains) + 1))
+        stored, counts = _checkpoint_counted_by_depth(batch, depths)
+        deepest = max((d for d in depths if counts[d] > 0), default=None)
+        if deepest is not None and deepest > max_depth:
             raise HierarchyTooDeep(f"hierarchy deeper than {max_depth} levels")
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+        parts.append(stored)
+        depth = depths[-1]
+        rows = counts[depth]
+        level = stored.where(F.col("resolved_depth") == depth)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
