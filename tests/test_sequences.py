@@ -2,18 +2,18 @@
 
 import random
 
-import pandas as pd
-
 from masterbridge.operators.sequences import consecutive_changes
 
 
 def brute(rows):
-    df = pd.DataFrame(rows, columns=["g", "t", "v"]).sort_values(["g", "t"])
+    groups = {}
+    for g, t, v in sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1])):
+        groups.setdefault(g, []).append((t, v))
     out = {}
-    for g, part in df.groupby("g", sort=False, dropna=False):
-        vals = list(part["v"])
+    for g, items in groups.items():
+        vals = [v for _, v in items]
         changes = sum(1 for a, b in zip(vals, vals[1:]) if not ((a is None and b is None) or a == b))
-        out[g] = (len(vals), sum(1 for v in vals if v == "fail"), changes, vals[-1], int(part["t"].iloc[-1]))
+        out[g] = (len(vals), sum(1 for v in vals if v == "fail"), changes, vals[-1], items[-1][0])
     return out
 
 
@@ -22,6 +22,7 @@ def test_matches_brute_force_with_a_hot_group(spark):
     statuses = ["pass", "fail", "warn", None, "PASS"]
     rows = [("hot", t, rnd.choice(statuses)) for t in range(3000)]
     rows += [(f"g{k}", t, rnd.choice(statuses)) for k in range(40) for t in range(rnd.randint(1, 30))]
+    rows += [(None, t, rnd.choice(statuses)) for t in range(500)]
     df = spark.createDataFrame(rows, "g string, t long, v string")
     got = consecutive_changes(df, ["g"], ["t"], "v", flag="fail", partitions=16).collect()
     got = {r.g: (r.rows, r.flagged, r.changes, r["last"]["value"], r["last"]["t"]) for r in got}
