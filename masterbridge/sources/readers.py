@@ -18,14 +18,39 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# A scan is spread only when its input is at most this large, so the extra
+# round-robin shuffle stays cheap; large inputs are wide enough already.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _input_bytes(df: DataFrame, max_files: int) -> int | None:
+    """Total size of the scan's input files, or None when there are more than
+    `max_files` of them (then the scan is wide anyway)."""
+    files = df.inputFiles()
+    if len(files) > max_files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores
-    (a small file written as one row group) so per-row cleaning runs on every
-    core. A wide scan, as of a large table, is returned unchanged."""
+    """Spread a scan of a small input that yields a handful of partitions
+    (say one file written as one row group) over every core, so per-row
+    cleaning is not confined to one task. Any scan with a quarter as many
+    partitions as cores, or more than SPREAD_MAX_BYTES of input, is left
+    alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() * 4 > cores:
+        return df
+    size = _input_bytes(df, max_files=cores)
+    if size is None or size > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 # Editable mapping seeds: a few dozen rows that do not grow with the feed.

@@ -35,3 +35,16 @@ def test_best_per_key_is_a_partial_aggregate(spark):
     df = spark.range(1000).selectExpr("cast(id % 3 as string) as k", "id as p")
     text = plan(best_per_key(df, ["k"], sort_key(asc("p"))))
     assert "partial_min_by" in text and "Window" not in text
+
+
+def test_only_narrow_small_scans_are_spread(spark, scratch_dir):
+    from masterbridge.sources.readers import spread_narrow_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).coalesce(1).write.parquet(f"{scratch_dir}/narrow")
+    spark.range(1000).repartition(cores).write.parquet(f"{scratch_dir}/wide")
+    narrow = spread_narrow_scan(spark.read.parquet(f"{scratch_dir}/narrow"))
+    wide = spread_narrow_scan(spark.read.parquet(f"{scratch_dir}/wide"))
+    assert "RoundRobinPartitioning" in plan(narrow)
+    assert "RoundRobinPartitioning" not in plan(wide)
+    assert narrow.count() == wide.count() == 1000
