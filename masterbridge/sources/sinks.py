@@ -64,11 +64,13 @@ def write_results(results: DataFrame, path: str) -> DataFrame:
 
     Only the partitions of the runs being written are replaced (dynamic
     partition overwrite), so writing a run again, or rerunning after a stop,
-    never duplicates it; a job commit is atomic per write.
+    never duplicates it; a job commit is atomic per write. Rows are range
+    partitioned on (run, check) first: each run lands in few files, and a
+    very large run is still written by several tasks.
     """
     (
         results.distinct()
-        .repartition("run_id")
+        .repartitionByRange("run_id", "runner", "suite", "check_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
