@@ -103,7 +103,7 @@ def with_fallback_class(df: DataFrame, fallback_label: str = FALLBACK_LABEL) ->
 
 
 def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame,
-                        fill_unmapped: bool = False) -> DataFrame:
+                        fill_unmapped: bool = False, class_map_rows: int | None = None) -> DataFrame:
     """Every level-2 candidate of every staged row (before picking one per id).
 
     A row whose strategy is a crosswalk key gets one DIRECT candidate per
@@ -121,7 +121,7 @@ def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk:
         F.col("mapping_priority").alias("_x_prio"),
     ).where(F.col("sub_asset_class_code").isNotNull())
     bound = crosswalk.count()  # strategies and class defaults are at most the crosswalk's rows
-    joined = lookup_join(sec, class_lookup(class_map), "asset_class_code")
+    joined = lookup_join(sec, class_lookup(class_map), "asset_class_code", lookup_rows=class_map_rows)
     if fill_unmapped:
         joined = with_fallback_class(joined)
     joined = lookup_join(joined, strategies, "sub_asset_class_code", lookup_rows=bound)
@@ -151,12 +151,12 @@ def strategy_candidates(securities: DataFrame, class_map: DataFrame, crosswalk:
 
 
 def map_strategy(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame,
-                 run_ts: datetime, fill_unmapped: bool = False) -> DataFrame:
+                 run_ts: datetime, fill_unmapped: bool = False, class_map_rows: int | None = None) -> DataFrame:
     """Level-2 map: one row per distinct security_id (NULL is one id), the
     candidate with the lowest priority (NULL last), then strategy code, then
     description. A known strategy with an unknown class gives no row unless
     `fill_unmapped` is set."""
-    cands = strategy_candidates(securities, class_map, crosswalk, fill_unmapped)
+    cands = strategy_candidates(securities, class_map, crosswalk, fill_unmapped, class_map_rows)
     order = sort_key(asc("mapping_priority"), asc("target_strategy_code"), asc("target_strategy_desc"),
                      asc("target_asset_class_code"), asc("source_asset_class_code"), asc("source_strategy_code"))
     best = best_per_key(cands, ["security_id"], order)

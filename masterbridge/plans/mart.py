@@ -20,6 +20,7 @@ from masterbridge.plans.staging import stage_asset_classes, stage_securities
 from masterbridge.sources import (
     load_class_crosswalk,
     load_strategy_crosswalk,
+    publish_counted,
     publish_table,
     publish_view,
     read_source,
@@ -42,7 +43,8 @@ def conform_schema(df: DataFrame, contract: list[tuple[str, str, int | None]]) -
 
 
 def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame,
-               run_ts: datetime, fill_unmapped: bool = False, fallback_label: str = FALLBACK_LABEL) -> DataFrame:
+               run_ts: datetime, fill_unmapped: bool = False, fallback_label: str = FALLBACK_LABEL,
+               class_map_rows: int | None = None, strategy_map_rows: int | None = None) -> DataFrame:
     """One mart row per staged row: the class from level 1 (by class code),
     the strategy from level 2 (by security id), recoded type and status, and
     audit columns naming the rule that fired. A class code without a level-1
@@ -55,10 +57,10 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
         F.col("target_strategy_desc").alias("_s_desc"),
         F.col("strategy_mapping_method").alias("_s_method"),
     )
-    joined = lookup_join(securities, l1, "asset_class_code")
+    joined = lookup_join(securities, l1, "asset_class_code", lookup_rows=class_map_rows)
     if fill_unmapped:
         joined = with_fallback_class(joined, fallback_label)
-    joined = lookup_join(joined, l2, "security_id")
+    joined = lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows)
     out = joined.select(
         F.col("security_id").alias("SECURITY_ID"),
         F.col("cusip").alias("CUSIP"),
@@ -95,12 +97,13 @@ def remap(staged_securities: DataFrame, staged_classes: DataFrame, class_crosswa
     """Rebuild class map, strategy map and mart from staged inputs, replacing
     the three tables under `target`. Each table is read back before the next
     step uses it, so no step recomputes an earlier one."""
-    class_map = publish_table(map_asset_class(staged_classes, class_crosswalk, run_ts, fallback_label),
-                              f"{target}/class_map")
-    strategy_map = publish_table(
-        map_strategy(staged_securities, class_map, strategy_crosswalk, run_ts, fill_unmapped), f"{target}/strategy_map")
-    mart = publish_table(build_mart(staged_securities, class_map, strategy_map, run_ts, fill_unmapped, fallback_label),
-                         f"{target}/mart")
+    class_map, class_rows = publish_counted(
+        map_asset_class(staged_classes, class_crosswalk, run_ts, fallback_label), f"{target}/class_map")
+    strategy_map, strategy_rows = publish_counted(
+        map_strategy(staged_securities, class_map, strategy_crosswalk, run_ts, fill_unmapped, class_rows),
+        f"{target}/strategy_map")
+    mart = publish_table(build_mart(staged_securities, class_map, strategy_map, run_ts, fill_unmapped, fallback_label,
+                                    class_rows, strategy_rows), f"{target}/mart")
     return {"class_map": class_map, "strategy_map": strategy_map, "mart": mart}
 
 

@@ -15,6 +15,7 @@ from masterbridge.sources.sinks import (
     exposed_view,
     latest_results,
     newest_run,
+    publish_counted,
     publish_table,
     publish_view,
     workspace,
@@ -30,6 +31,7 @@ __all__ = [
     "load_crosswalk",
     "load_strategy_crosswalk",
     "newest_run",
+    "publish_counted",
     "publish_table",
     "publish_view",
     "read_crosswalk_csv",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,8 +55,15 @@ def exposed_view(spark: SparkSession, name: str, origin: str) -> DataFrame | Non
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Fully replace the table at `path` and return it read back from storage,
     which also cuts the lineage for the jobs that read it next."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return publish_counted(df, path)[0]
+
+
+def publish_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """`publish_table`, also returning the number of rows written (an observed
+    metric of the write itself, so no extra job)."""
+    obs = Observation("published")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
 def write_results(results: DataFrame, path: str) -> DataFrame:
