@@ -108,15 +108,18 @@ def remap(staged_securities: DataFrame, staged_classes: DataFrame, class_crosswa
 
 
 def build_all(spark: SparkSession, source_dir: str, target: str, run_ts: datetime = DEFAULT_RUN_TS,
-              fallback_label: str = FALLBACK_LABEL, fill_unmapped: bool = False) -> dict[str, DataFrame]:
+              fallback_label: str = FALLBACK_LABEL, fill_unmapped: bool = False, read=None) -> dict[str, DataFrame]:
     """Full build: load both crosswalks with declared types, expose staging as
     views, then write class map, strategy map and mart, each replacing the
-    previous table. A staging cast that fails aborts the build."""
-    class_cw = load_class_crosswalk(spark, source_dir)
-    strategy_cw = load_strategy_crosswalk(spark, source_dir)
-    staged_sec = publish_view(stage_securities(read_source(spark, "securities", source_dir)), "stg_securities",
+    previous table. A staging cast that fails aborts the build. `read`
+    (default: Parquet tables) reads a raw table by name, e.g.
+    `sources.read_extract_source` for CSV feed extracts."""
+    read = read or read_source
+    class_cw = load_class_crosswalk(spark, source_dir, read)
+    strategy_cw = load_strategy_crosswalk(spark, source_dir, read)
+    staged_sec = publish_view(stage_securities(read(spark, "securities", source_dir)), "stg_securities",
                               source_dir)
-    staged_cls = publish_view(stage_asset_classes(read_source(spark, "asset_classes", source_dir)),
+    staged_cls = publish_view(stage_asset_classes(read(spark, "asset_classes", source_dir)),
                               "stg_asset_classes", source_dir)
     tables = remap(staged_sec, staged_cls, class_cw, strategy_cw, target, run_ts, fallback_label, fill_unmapped)
     return {"staged_securities": staged_sec, "staged_classes": staged_cls,

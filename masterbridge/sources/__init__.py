@@ -7,6 +7,7 @@ from masterbridge.sources.readers import (
     load_strategy_crosswalk,
     read_crosswalk_csv,
     read_csv_feed,
+    read_extract_source,
     read_source,
     table_path,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "publish_view",
     "read_crosswalk_csv",
     "read_csv_feed",
+    "read_extract_source",
     "read_source",
     "table_path",
     "workspace",

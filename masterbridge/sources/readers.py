@@ -102,6 +102,14 @@ def read_csv_feed(spark: SparkSession, path: str, columns: list[str] | None = No
     )
 
 
+def read_extract_source(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """One raw table read from CSV extracts in `<location>/<name>` (a file or a
+    folder of files), with the declared all-string schema of that table."""
+    schema = RAW_SCHEMAS[name]
+    df = read_csv_feed(spark, f"{location.rstrip('/')}/{name}", schema.fieldNames())
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def apply_declared_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Apply a declared schema to text columns: text passes unchanged, typed
     columns are cast strictly (a malformed value fails the load)."""
@@ -120,14 +128,14 @@ def load_crosswalk(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return apply_declared_types(df, types)
 
 
-def load_class_crosswalk(spark: SparkSession, location: str) -> DataFrame:
+def load_class_crosswalk(spark: SparkSession, location: str, read=None) -> DataFrame:
     """The class crosswalk seed with declared column types."""
-    return load_crosswalk(read_source(spark, "class_crosswalk", location), CLASS_CROSSWALK_TYPES)
+    return load_crosswalk((read or read_source)(spark, "class_crosswalk", location), CLASS_CROSSWALK_TYPES)
 
 
-def load_strategy_crosswalk(spark: SparkSession, location: str) -> DataFrame:
+def load_strategy_crosswalk(spark: SparkSession, location: str, read=None) -> DataFrame:
     """The strategy crosswalk seed with declared column types."""
-    return load_crosswalk(read_source(spark, "strategy_crosswalk", location), STRATEGY_CROSSWALK_TYPES)
+    return load_crosswalk((read or read_source)(spark, "strategy_crosswalk", location), STRATEGY_CROSSWALK_TYPES)
 
 
 def read_crosswalk_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:

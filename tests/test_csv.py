@@ -40,3 +40,21 @@ def test_crosswalk_with_bad_priority_fails(spark, scratch_dir):
           "target_asset_class_code,mapping_priority\r\nEQ,Equity,Equity,EQD,first\r\n")
     with pytest.raises(Exception):
         read_crosswalk_csv(spark, f"{scratch_dir}/bad.csv", CLASS_CROSSWALK_TYPES).collect()
+
+
+def test_build_from_extracts_equals_parquet_build(spark, scratch_dir):
+    from collections import Counter
+
+    from conftest import data_dir
+    from masterbridge.plans.mart import build_all
+    from masterbridge.sources import read_extract_source, read_source
+
+    sf = f"{data_dir()}/sf0.001"
+    extracts = f"{scratch_dir}/extracts"
+    for name in ["securities", "asset_classes", "class_crosswalk", "strategy_crosswalk"]:
+        (read_source(spark, name, sf).write.option("header", True).option("lineSep", "\r\n")
+         .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{extracts}/{name}"))
+    from_csv = build_all(spark, extracts, f"{scratch_dir}/a", read=read_extract_source)["mart"]
+    from_parquet = build_all(spark, sf, f"{scratch_dir}/b")["mart"]
+    assert Counter(tuple(r) for r in from_csv.collect()) == Counter(tuple(r) for r in from_parquet.collect())
