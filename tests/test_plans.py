@@ -48,3 +48,22 @@ def test_only_narrow_small_scans_are_spread(spark, scratch_dir):
     assert "RoundRobinPartitioning" in plan(narrow)
     assert "RoundRobinPartitioning" not in plan(wide)
     assert narrow.count() == wide.count() == 1000
+
+
+ORDERED_SCAN_JOBS = {"late_arriving_versions", "overlapping_classification_periods", "check_status_history"}
+
+
+def test_jobs_have_no_row_at_a_time_python(spark):
+    from masterbridge.plans import build_jobs, check_jobs, feed_jobs, history
+
+    sf = f"{data_dir()}/sf0.001"
+    names = ["stage_securities", "map_strategy", "build_security_mart", "unmapped_class_codes",
+             "mart_values_outside_set", "classification_orphans", "upsert_security_master", "approx_column_profile",
+             "source_freshness", "current_classifications", "run_verdicts", "category_summary",
+             "slowest_checks_per_run", *sorted(ORDERED_SCAN_JOBS)]
+    modules = [build_jobs, check_jobs, feed_jobs, history]
+    for name in names:
+        job = next(getattr(m, name) for m in modules if hasattr(m, name))
+        text = plan(job(spark, sf))
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+        assert ("MapInPandas" in text) == (name in ORDERED_SCAN_JOBS), name
