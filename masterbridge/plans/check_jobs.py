@@ -6,6 +6,8 @@ offending values are grouped aggregates. Schema checks read no data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,12 +217,20 @@ def source_naming_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
 def custom_sql_check(spark: SparkSession, source_dir: str, query: str | None = None,
                      description: str = "raw securities delivered without an id") -> DataFrame:
     """Run a SQL check over the raw tables (exposed as views under their
-    names); it passes when its first returned value is 0. A query that
-    returns no rows, or fails, is an error."""
+    names) and, when the query names them, the built layers (`stg_securities`,
+    `stg_asset_classes`, `class_map`, `strategy_map`, `mart`); it passes when
+    its first returned value is 0. A query that returns no rows, or fails, is
+    an error."""
     for t in ["securities", "asset_classes", "security_classifications", "class_crosswalk",
               "strategy_crosswalk"]:
         read_source(spark, t, source_dir).createOrReplaceTempView(t)
     sql = query or "SELECT count(*) FROM securities WHERE sec_id IS NULL"
+    layer_views = ["stg_securities", "stg_asset_classes", "class_map", "strategy_map", "mart"]
+    if any(re.search(rf"\b{v}\b", sql, re.I) for v in layer_views):
+        lay = build_layers(spark, source_dir)
+        for v, df in zip(layer_views, [lay.staged_securities, lay.staged_classes, lay.class_map,
+                                       lay.strategy_map, lay.mart]):
+            df.createOrReplaceTempView(v)
     try:
         first = spark.sql(sql).limit(1).collect()
         value = None if not first else first[0][0]

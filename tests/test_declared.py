@@ -47,3 +47,14 @@ def test_column_types_by_substring(spark):
     assert q.type_name(df, "security_id") == "int" and not q.type_matches("int", "varchar")
     assert q.type_name(df, "maturity_date") is None and not q.type_matches(None, "date")
     assert q.type_matches("int", "integer")
+
+
+def test_custom_sql_check_reads_built_layers(spark):
+    sf = f"{data_dir()}/sf0.01"
+    got = check_jobs.custom_sql_check(spark, sf, "SELECT count(*) FROM mart WHERE ASSET_CLASS_CODE IS NULL",
+                                      "mart rows without a class").first()
+    rules = {r.rule: r.violations for r in check_jobs.mart_business_rules(spark, sf).collect()}
+    assert got.observed == rules["asset_class_resolved"] and got.status == ("pass" if got.observed == 0 else "fail")
+    empty = check_jobs.custom_sql_check(spark, sf, "SELECT 1 FROM securities WHERE 1 = 0").first()
+    broken = check_jobs.custom_sql_check(spark, sf, "SELECT count(*) FROM no_such_table").first()
+    assert empty.status == "error" and broken.status == "error" and broken.message
