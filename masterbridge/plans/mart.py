@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.functions import SECURITY_TYPE_DEFAULT, SECURITY_TYPE_GROUPS, encode_status, recode
@@ -57,6 +57,12 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
         F.col("target_strategy_desc").alias("_s_desc"),
         F.col("strategy_mapping_method").alias("_s_method"),
     )
+    # Staged columns the mart does not emit still have to convert: an observed
+    # metric over them keeps their casts in this job, so a bad value fails
+    # the build without another scan.
+    unused = [c for c in ("sector_code", "created_at", "updated_at", "loaded_at") if c in securities.columns]
+    if unused:
+        securities = securities.observe(Observation("staged_casts"), *[F.count(c).alias(c) for c in unused])
     joined = lookup_join(securities, l1, "asset_class_code", lookup_rows=class_map_rows)
     if fill_unmapped:
         joined = with_fallback_class(joined, fallback_label)

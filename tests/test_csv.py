@@ -58,3 +58,22 @@ def test_build_from_extracts_equals_parquet_build(spark, scratch_dir):
     from_csv = build_all(spark, extracts, f"{scratch_dir}/a", read=read_extract_source)["mart"]
     from_parquet = build_all(spark, sf, f"{scratch_dir}/b")["mart"]
     assert Counter(tuple(r) for r in from_csv.collect()) == Counter(tuple(r) for r in from_parquet.collect())
+
+
+def test_build_fails_on_a_bad_unemitted_timestamp(spark, scratch_dir):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+
+    from masterbridge.plans.mart import build_all
+    from masterbridge.sources import read_source
+
+    sf = f"{data_dir()}/sf0.001"
+    # A made-up corrupted timestamp in an otherwise real feed copy.
+    for name in ["asset_classes", "class_crosswalk", "strategy_crosswalk"]:
+        read_source(spark, name, sf).write.parquet(f"{scratch_dir}/src/{name}.parquet")
+    feed = read_source(spark, "securities", sf)
+    bad = feed.withColumn("create_ts", F.when(F.monotonically_increasing_id() == 0, F.lit("not a time"))
+                          .otherwise(F.col("create_ts")))
+    bad.write.parquet(f"{scratch_dir}/src/securities.parquet")
+    with pytest.raises(Exception, match="cannot convert"):
+        build_all(spark, f"{scratch_dir}/src", f"{scratch_dir}/out")
