@@ -32,7 +32,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masterbridge.llm.common import read_table
+from masterbridge.llm.common import Remembered, read_table
 
 # Encoded words that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
@@ -130,18 +130,6 @@ class MergeAutomaton:
         return path
 
 
-class _Remembered(dict):
-    """Results of `make` by key, made when first asked for."""
-
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key):
-        value = self[key] = self.make(key)
-        return value
-
-
 class TextEncoder:
     """Encodes and decodes whole texts as a word-level BPE vocabulary file says:
     NFC, lower case, words split by character class, white space dropped."""
@@ -158,8 +146,8 @@ class TextEncoder:
         self.bytes_to_symbols = {b: s for b, s in enumerate(byte_symbols())}
         self._special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._id_bytes = {i: i.to_bytes(4, "little") for i in self.labels}
-        self._words = _Remembered(self._encode_word)
-        self._pieces = _Remembered(self._encode_piece)
+        self._words = Remembered(self._encode_word)
+        self._pieces = Remembered(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isalnum()):

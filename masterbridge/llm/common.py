@@ -16,6 +16,18 @@ from masterbridge.sources import workspace
 BLOCK_BYTES = 1 << 20
 
 
+class Remembered(dict):
+    """Results of `make` by key, made when first asked for."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
