@@ -14,15 +14,24 @@ from pyspark.sql import functions as F
 from masterbridge.functions.text import _col
 
 
+# The whole text of a date or timestamp. Spark's own cast also takes parts of
+# dates, text after a date, and offsets, which it drops.
+FULL_TEXT = {
+    "date": r"^\s*\d{4}-\d{1,2}-\d{1,2}\s*$",
+    "timestamp_ntz": r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?)?\s*$",
+}
+
+
 def try_convert(c: Column | str, type_name: str) -> Column:
-    """NULL where the value does not convert or overflows."""
-    return _col(c).try_cast(type_name)
+    """NULL where the value does not convert as a whole, or overflows."""
+    converted = _col(c).try_cast(type_name)
+    full = FULL_TEXT.get(type_name.lower())
+    return F.when(_col(c).cast("string").rlike(full), converted) if full else converted
 
 
 def conversion_fails(c: Column | str, type_name: str) -> Column:
     """True for a non-null value that does not convert to the type."""
-    col = _col(c)
-    return col.isNotNull() & col.try_cast(type_name).isNull()
+    return _col(c).isNotNull() & try_convert(c, type_name).isNull()
 
 
 def strict_cast(c: Column | str, type_name: str, label: str | None = None) -> Column:
@@ -33,7 +42,7 @@ def strict_cast(c: Column | str, type_name: str, label: str | None = None) -> Co
     """
     col = _col(c)
     what = label or type_name
-    converted = col.try_cast(type_name)
+    converted = try_convert(c, type_name)
     return F.when(
         col.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot convert to {what}: "), col.cast("string"))),

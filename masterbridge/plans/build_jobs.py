@@ -63,12 +63,12 @@ def default_strategy_per_class(spark: SparkSession, source_dir: str) -> DataFram
 
 def map_asset_class(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The level-1 class map, written as a table (replacing the previous one)."""
-    return build_layers(spark, source_dir, run_ts).class_map
+    return build_layers(spark, source_dir, run_ts, reuse=False).class_map
 
 
 def map_strategy(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The level-2 strategy map, written as a table (replacing the previous one)."""
-    return build_layers(spark, source_dir, run_ts).strategy_map
+    return build_layers(spark, source_dir, run_ts, reuse=False).strategy_map
 
 
 def build_security_mart(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
@@ -98,6 +98,9 @@ def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: d
                    _load_class_crosswalk(spark, source_dir), _load_strategy_crosswalk(spark, source_dir), out, run_ts)
     checks = as_results(run_checks(spark, "mart", mart_checks(tables["mart"])), "suite", int(run_ts.timestamp()), run_ts)
     write_results(checks, f"{out}/validation")
+    # What later checks read.
+    build_layers(spark, source_dir, run_ts, reuse=False, target=out, staged_securities=staged_sec, staged_classes=staged_cls,
+                 _class_map=(tables["class_map"], None), _strategy_map=(tables["strategy_map"], None), mart=tables["mart"])
     return tables["mart"]
 
 

@@ -7,17 +7,17 @@ offending values are grouped aggregates. Schema checks read no data.
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.operators import checks as q
-from masterbridge.operators.suite import run_suite
+from masterbridge.operators.suite import run_suite, run_suites
 from masterbridge.plans import validation as v
-from masterbridge.plans.layers import build_layers
-from masterbridge.plans.mart import DEFAULT_RUN_TS
+from masterbridge.plans.layers import Layers, build_layers
 from masterbridge.plans.staging import stage_securities
-from masterbridge.sources import read_source
+from masterbridge.sources import read_as_delivered, read_source
 from masterbridge.sources.schemas import (
     ACCEPTED_CLASS_CODES,
     ACCEPTED_SECURITY_TYPES,
@@ -49,7 +49,7 @@ def check_columns_exist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw columns present, names compared ignoring case (schema only)."""
     rows = []
     for table, cols in REQUIRED_RAW_COLUMNS.items():
-        df = read_source(spark, table, source_dir)
+        df = read_as_delivered(spark, table, source_dir)
         for c in cols:
             present = q.column_exists(df, c)
             rows.append((table, c, present, "pass" if present else "fail"))
@@ -234,6 +234,8 @@ def custom_sql_check(spark: SparkSession, source_dir: str, query: str | None = N
     try:
         first = spark.sql(sql).limit(1).collect()
         value = None if not first else first[0][0]
+        if isinstance(value, str):
+            raise ValueError(f"the check returned text: {value[:100]}")
         status = "error" if not first else ("pass" if value == 0 else "fail")
         error = None
     except Exception as exc:
@@ -309,12 +311,12 @@ def mart_width_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def suite_raw_securities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw securities suite (eleven checks)."""
-    return run_suite(spark, "raw_securities", v.raw_securities_checks(read_source(spark, "securities", source_dir)))
+    return run_suite(spark, "raw_securities", v.raw_securities_checks(read_as_delivered(spark, "securities", source_dir)))
 
 
 def suite_raw_asset_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw asset-class suite (seven checks)."""
-    return run_suite(spark, "raw_asset_classes", v.raw_asset_class_checks(read_source(spark, "asset_classes", source_dir)))
+    return run_suite(spark, "raw_asset_classes", v.raw_asset_class_checks(read_as_delivered(spark, "asset_classes", source_dir)))
 
 
 def suite_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,9 +359,19 @@ def declared_schema_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_all_layers(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
-    """Every declared test and every suite check, in the results-history shape."""
+    """Every declared test and every suite check, in the results-history shape.
+    Each run gets an id of its own (the time in milliseconds) unless one is given."""
     lay = build_layers(spark, source_dir)
-    rid = run_id if run_id is not None else int(DEFAULT_RUN_TS.timestamp())
-    return v.validate_layers(spark, lay, rid, DEFAULT_RUN_TS)
+    started = datetime.now(timezone.utc)
+    return v.validate_layers(spark, lay, run_id if run_id is not None else int(started.timestamp() * 1000), started)
+
+
+def validate_published_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All seven suites over the raw tables and the maps and mart as they were
+    published (`published_*` tables in the same folder); nothing is rebuilt."""
+    raw = read_as_delivered(spark, "securities", source_dir)
+    published = {name: read_as_delivered(spark, f"published_{name}", source_dir) for name in ("class_map", "strategy_map", "mart")}
+    lay = Layers(spark, source_dir, securities=raw, **published)
+    return run_suites(spark, v.suites(lay)).select("suite", "check_name", "category", "status", "observed")
 
 

@@ -1,62 +1,118 @@
-"""The layers of one build (raw, staged, mapped, mart), built once per session.
+"""The layers of one build (raw, staged, mapped, mart), each built when first asked for.
 
-Checks, reports and reconciliations all read the same layers. Within one
-Spark application the written maps and mart of a source folder are reused,
-so a series of checks does not rebuild them; each build writes into its own
-folder below the checkpoint root.
+Checks, reports and reconciliations read the same layers. Within one Spark
+application the written maps and mart of a source folder are reused as long as
+its tables are unchanged; a new delivery or an edited crosswalk leads to a new
+build, and a refresh replaces what later checks read. Every build writes into
+its own folder below the checkpoint root, so a failed one leaves the last
+finished tables alone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterbridge.plans import mapping, staging
 from masterbridge.plans.mapping import FALLBACK_LABEL
-from masterbridge.plans.mart import DEFAULT_RUN_TS, build_all
-from masterbridge.sources import read_source, workspace
+from masterbridge.plans.mart import DEFAULT_RUN_TS, build_mart
+from masterbridge.sources import (
+    load_class_crosswalk,
+    load_strategy_crosswalk,
+    publish_counted,
+    publish_table,
+    publish_view,
+    read_as_delivered,
+    read_source,
+    table_state,
+    workspace,
+)
+
+SOURCE_TABLES = ("securities", "asset_classes", "security_classifications", "class_crosswalk", "strategy_crosswalk")
 
 
-@dataclass
 class Layers:
-    securities: DataFrame
-    asset_classes: DataFrame
-    classifications: DataFrame
-    class_crosswalk: DataFrame
-    strategy_crosswalk: DataFrame
-    staged_securities: DataFrame
-    staged_classes: DataFrame
-    class_map: DataFrame
-    strategy_map: DataFrame
-    mart: DataFrame
-    target: str
+    """The layers of one source folder. Asking for a layer builds it and the
+    ones it needs, no others. A layer that is set beforehand is taken as it is."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                 fallback_label: str = FALLBACK_LABEL, target: str | None = None, **given: DataFrame):
+        self.spark, self.source_dir, self.run_ts, self.fallback_label = spark, source_dir, run_ts, fallback_label
+        self.target = target or workspace(spark, "build")
+        self.__dict__.update(given)
+
+    @cached_property
+    def securities(self) -> DataFrame:
+        return read_as_delivered(self.spark, "securities", self.source_dir)
+
+    @cached_property
+    def asset_classes(self) -> DataFrame:
+        return read_as_delivered(self.spark, "asset_classes", self.source_dir)
+
+    @cached_property
+    def classifications(self) -> DataFrame:
+        return read_as_delivered(self.spark, "security_classifications", self.source_dir)
+
+    @cached_property
+    def class_crosswalk(self) -> DataFrame:
+        return load_class_crosswalk(self.spark, self.source_dir)
+
+    @cached_property
+    def strategy_crosswalk(self) -> DataFrame:
+        return load_strategy_crosswalk(self.spark, self.source_dir)
+
+    @cached_property
+    def staged_securities(self) -> DataFrame:
+        raw = read_source(self.spark, "securities", self.source_dir)
+        return publish_view(staging.stage_securities(raw), "stg_securities", self.source_dir)
+
+    @cached_property
+    def staged_classes(self) -> DataFrame:
+        raw = read_source(self.spark, "asset_classes", self.source_dir)
+        return publish_view(staging.stage_asset_classes(raw), "stg_asset_classes", self.source_dir)
+
+    @cached_property
+    def _class_map(self) -> tuple[DataFrame, int | None]:
+        made = mapping.map_asset_class(self.staged_classes, self.class_crosswalk, self.run_ts, self.fallback_label)
+        return publish_counted(made, f"{self.target}/class_map")
+
+    @cached_property
+    def class_map(self) -> DataFrame:
+        return self._class_map[0]
+
+    @cached_property
+    def _strategy_map(self) -> tuple[DataFrame, int | None]:
+        class_map, rows = self._class_map
+        made = mapping.map_strategy(self.staged_securities, class_map, self.strategy_crosswalk, self.run_ts, False, rows)
+        return publish_counted(made, f"{self.target}/strategy_map")
+
+    @cached_property
+    def strategy_map(self) -> DataFrame:
+        return self._strategy_map[0]
+
+    @cached_property
+    def mart(self) -> DataFrame:
+        (class_map, class_rows), (strategy_map, strategy_rows) = self._class_map, self._strategy_map
+        return publish_table(build_mart(self.staged_securities, class_map, strategy_map, self.run_ts, False,
+                                        self.fallback_label, class_rows, strategy_rows), f"{self.target}/mart")
 
 
-_BUILT: dict[tuple, Layers] = {}
+# By application, folder and settings: the state of the tables, and their layers.
+_BUILT: dict[tuple, tuple[tuple, Layers]] = {}
 
 
 def build_layers(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                 fallback_label: str = FALLBACK_LABEL, reuse: bool = True, target: str | None = None) -> Layers:
-    """Build (or reuse, within this application) every layer of `source_dir`.
-    With reuse=False the layers are rebuilt and replace the remembered ones."""
+                 fallback_label: str = FALLBACK_LABEL, reuse: bool = True, target: str | None = None,
+                 **given: DataFrame) -> Layers:
+    """The layers of `source_dir`: the remembered ones if its tables haven't
+    changed since, else new ones. With reuse=False they are built anew and
+    replace the remembered ones; `given` layers are taken as they are."""
     key = (spark.sparkContext.applicationId, source_dir, run_ts, fallback_label)
-    if reuse and key in _BUILT:
-        return _BUILT[key]
-    target = target or workspace(spark, "build")
-    out = build_all(spark, source_dir, target, run_ts, fallback_label)
-    layers = Layers(
-        securities=read_source(spark, "securities", source_dir),
-        asset_classes=read_source(spark, "asset_classes", source_dir),
-        classifications=read_source(spark, "security_classifications", source_dir),
-        class_crosswalk=out["class_crosswalk"],
-        strategy_crosswalk=out["strategy_crosswalk"],
-        staged_securities=out["staged_securities"],
-        staged_classes=out["staged_classes"],
-        class_map=out["class_map"],
-        strategy_map=out["strategy_map"],
-        mart=out["mart"],
-        target=target,
-    )
-    _BUILT[key] = layers
+    state = tuple(table_state(spark, source_dir, name) for name in SOURCE_TABLES)
+    if reuse and key in _BUILT and _BUILT[key][0] == state:
+        return _BUILT[key][1]
+    layers = Layers(spark, source_dir, run_ts, fallback_label, target, **given)
+    _BUILT[key] = (state, layers)
     return layers

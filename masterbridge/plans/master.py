@@ -6,6 +6,10 @@ under a name fixed by its batch id, and a folder counts only once its write
 has committed, so a retried or replayed write leaves the same master.
 Folding is associative and order-free (newest version per id), so the result
 does not depend on how deliveries were split into batches.
+
+Rows merged outside the stream are kept apart, in folds with their own
+numbers of which each holds all earlier ones. So a stream and batch jobs can
+feed the same master in any order.
 """
 
 from __future__ import annotations
@@ -78,13 +82,15 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_master(spark: SparkSession, master_path: str) -> DataFrame:
-    """The current master: the newest completed base folded with every
-    committed batch delta written after it (newest version per sec_id)."""
+    """The current master: the newest completed base, every committed batch
+    delta written after it, and the rows merged outside the stream (newest
+    version per sec_id)."""
     base_dir, delta_dir = _layout(master_path)
     bases = committed_batches(spark, base_dir, "v")
     latest = bases[-1] if bases else -1
     paths = [batch_dir(base_dir, latest, "v")] if bases else []
     paths += [batch_dir(delta_dir, b) for b in committed_batches(spark, delta_dir) if b > latest]
+    paths += _newest_fold(spark, master_path)
     return current_master(_read(spark, paths))
 
 
@@ -107,19 +113,16 @@ def merge_batch(batch: DataFrame, batch_id: int, master_path: str, compact_every
         folded.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(base_dir, batch_id, "v"))
 
 
+def _newest_fold(spark: SparkSession, master_path: str) -> list[str]:
+    folds = committed_batches(spark, f"{master_path}/folds", "f")
+    return [batch_dir(f"{master_path}/folds", folds[-1], "f")] if folds else []
+
+
 def fold_into_master(rows: DataFrame, master_path: str) -> DataFrame:
-    """Fold deliveries straight into a new base of the master (the current
-    master and the new rows, newest version per id) and return the master."""
+    """Merge deliveries into the master outside its stream and return the master."""
     spark = rows.sparkSession
-    base_dir, _ = _layout(master_path)
-    version = next_batch_id(spark, master_path)
-    merged = current_master(read_master(spark, master_path).unionByName(rows.select(*SECURITIES_COLUMNS)))
-    merged.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(base_dir, version, "v"))
+    earlier = _newest_fold(spark, master_path)
+    number = committed_batches(spark, f"{master_path}/folds", "f")[-1] + 1 if earlier else 0
+    merged = current_master(_read(spark, earlier).unionByName(rows.select(*SECURITIES_COLUMNS)))
+    merged.repartition("sec_id").write.mode("overwrite").parquet(batch_dir(f"{master_path}/folds", number, "f"))
     return read_master(spark, master_path)
-
-
-def next_batch_id(spark: SparkSession, master_path: str) -> int:
-    """The id after every batch already written to the master."""
-    base_dir, delta_dir = _layout(master_path)
-    seen = committed_batches(spark, base_dir, "v") + committed_batches(spark, delta_dir)
-    return max(seen) + 1 if seen else 0

@@ -5,11 +5,13 @@ from masterbridge.sources.readers import (
     load_class_crosswalk,
     load_crosswalk,
     load_strategy_crosswalk,
+    read_as_delivered,
     read_crosswalk_csv,
     read_csv_feed,
     read_extract_source,
     read_source,
     table_path,
+    table_state,
 )
 from masterbridge.sources.sinks import (
     checkpoint_root,
@@ -35,11 +37,13 @@ __all__ = [
     "publish_counted",
     "publish_table",
     "publish_view",
+    "read_as_delivered",
     "read_crosswalk_csv",
     "read_csv_feed",
     "read_extract_source",
     "read_source",
     "table_path",
+    "table_state",
     "workspace",
     "write_results",
 ]

@@ -53,6 +53,27 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def read_as_delivered(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """One raw table with the columns it came with, for checks of its schema."""
+    return spark.read.parquet(table_path(location, name))
+
+
+def table_state(spark: SparkSession, location: str, name: str) -> tuple:
+    """What tells one state of a table from another: its files' number, total
+    size and latest change. Empty if there is no such table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(table_path(location, name))
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return ()
+    files = fs.listFiles(path, True)
+    count, size, latest = 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        count, size, latest = count + 1, size + status.getLen(), max(latest, status.getModificationTime())
+    return count, size, latest
+
+
 # Editable mapping seeds: a few dozen rows that do not grow with the feed.
 FIXED_SIZE_TABLES = {"class_crosswalk", "strategy_crosswalk"}
 
@@ -65,6 +86,10 @@ def read_source(spark: SparkSession, name: str, location: str | None = None) ->
     are read, and filters reach the scan.
     """
     schema = RAW_SCHEMAS[name]
+    if location is not None:
+        delivered = {c.lower() for c in read_as_delivered(spark, name, location).columns}
+        if missing := [c for c in schema.fieldNames() if c.lower() not in delivered]:
+            raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
     grows = name not in FIXED_SIZE_TABLES
     if location is None:
         df = spark.table(name)

@@ -23,11 +23,15 @@ from masterbridge.sources.schemas import RAW_SCHEMAS
 
 def read_feed_stream(spark: SparkSession, source_dir: str, pattern: str = "securities*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivery files in `source_dir` matching `pattern`, as a stream of raw rows."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["securities"]).option("pathGlobFilter", pattern)
+    """Deliveries in `source_dir` matching `pattern`, as a stream of raw rows.
+    Each delivery is a file or a folder of part files. None at all is an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{pattern}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise FileNotFoundError(f"nothing matches {source_dir}/{pattern}")
+    reader = spark.readStream.schema(RAW_SCHEMAS["securities"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{pattern}")
 
 
 def _run(stream: DataFrame, merge, checkpoint: str) -> None:
