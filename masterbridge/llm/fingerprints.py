@@ -76,7 +76,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     firsts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 100 * ranges)
                       if ranges > 1 else F.array()).first()
     firsts = sorted({firsts[0], *(firsts[1] or [])} - {None})
-    bounds = F.split(F.lit(" ".join(map(str, firsts))), " ").cast("array<bigint>")
+    bounds = F.filter(F.split(F.lit(" ".join(map(str, firsts))), " "), lambda b: b != "").cast("array<bigint>")
     own = F.greatest(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))) - 1, F.lit(0))
     guest_of = F.when(F.col("doc_id") == F.get(bounds, F.col("_range")), F.pmod(F.col("_range") - 1, F.lit(max(1, len(firsts)))))
     at = Window.partitionBy("_place.range").orderBy("_place.guest", "doc_id")
