@@ -96,35 +96,40 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[int]:
-    """For each set the smallest id in its component of similar sets."""
+    """For each set the smallest id in its component of similar sets.
+
+    A set is only compared with those that share a shingle of its prefix, under
+    the order of the shingles' numbers in these sets."""
     sizes = np.array([len(s) for s in sets])
-    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1].ravel()
-    ends = np.cumsum(sizes)
-    own = np.split(shingles, ends[:-1])
-    marked = np.zeros(len(shingles) + 1, np.int32)
-    root = np.full(len(ids), -1)
-    left = np.argsort(ids)  # not reached yet
-    flat, starts = None, None
-    while len(left):
-        queue, smallest = [left[0]], ids[left[0]]
-        root[left[0]] = smallest
-        left, flat = left[1:], None
-        while queue and len(left):
+    shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
+    count = np.bincount(number.ravel(), minlength=len(shingles))
+    rarity = np.empty(len(shingles), np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(shingles))
+    own = [np.sort(x) for x in np.split(rarity[number.ravel()], np.cumsum(sizes)[:-1])]
+    first = [x[:prefix_length(len(x))] for x in own]
+    shingle, of = np.concatenate(first), np.repeat(np.arange(len(sets)), [len(x) for x in first])
+    by_shingle = np.argsort(shingle, kind="stable")
+    of, starts = of[by_shingle], np.searchsorted(shingle[by_shingle], np.arange(len(shingles) + 1))
+    marked = np.zeros(len(shingles), np.int32)
+    reached = np.zeros(len(sets), bool)
+    root = np.empty(len(sets), np.int64)
+    for begin in np.argsort(ids):
+        if reached[begin]:
+            continue
+        queue, reached[begin], root[begin] = [begin], True, ids[begin]
+        while queue:
             at = queue.pop()
-            if flat is None:
-                flat = np.concatenate([own[i] for i in left])
-                starts = np.concatenate([[0], np.cumsum(sizes[left])[:-1]])
-                here = np.arange(len(left))
+            near = np.unique(np.concatenate([of[starts[s]:starts[s + 1]] for s in first[at]]))
+            near = near[~reached[near]]
+            near = near[(100 * sizes[near] >= SIMILAR_PERCENT * sizes[at]) & (100 * sizes[at] >= SIMILAR_PERCENT * sizes[near])]
+            if not len(near):
+                continue
             marked[own[at]] = 1
-            shared = np.add.reduceat(marked[flat], starts)[here]
+            shared = np.add.reduceat(marked[np.concatenate([own[i] for i in near])], np.concatenate([[0], np.cumsum(sizes[near])[:-1]]))
             marked[own[at]] = 0
-            links = 100 * shared >= SIMILAR_PERCENT * (sizes[at] + sizes[left] - shared)
-            if links.any():
-                root[left[links]] = smallest
-                queue.extend(left[links])
-                left, here = left[~links], here[~links]
-                if len(here) < 0.7 * len(starts):
-                    flat = None
+            links = near[100 * shared >= SIMILAR_PERCENT * (sizes[at] + sizes[near] - shared)]
+            reached[links], root[links] = True, ids[begin]
+            queue.extend(links.tolist())
     return root.tolist()
 
 

@@ -31,7 +31,7 @@ from masterbridge.llm.hashing import run_hashes, window_hashes
 WINDOW = 50
 # Anchors in one group when shared ones are looked for, and symbols in one shard's index; on average.
 GROUP_ANCHORS = 2_000_000
-SHARD_SYMBOLS = 1_000_000
+SHARD_SYMBOLS = 500_000
 
 # For a block of texts: a code for each symbol, and each text's first symbol.
 Coder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -106,6 +106,26 @@ def shared_anchors(docs: DataFrame, what: Passages, groups: int) -> DataFrame:
     return found.groupBy("group").applyInArrow(share, "doc_id long, places binary")
 
 
+def smallest_owners(segments: list[np.ndarray], owners: np.ndarray, index: Index) -> list[np.ndarray]:
+    """By segment, the smallest document of the window at each place.
+
+    Only segments with a window whose hash another one has too are indexed; in
+    all others, each window belongs to the segment's own documents alone."""
+    sizes = np.array([len(s) for s in segments])
+    ends = np.cumsum(sizes)
+    hashes = window_hashes(np.concatenate(segments), WINDOW)
+    of = np.repeat(np.arange(len(segments)), sizes)[:len(hashes)]
+    whole = np.arange(len(hashes)) + WINDOW <= ends[of]
+    of = of[whole]
+    _, number, count = np.unique(hashes[whole], return_inverse=True, return_counts=True)
+    least = [np.full(max(0, n - WINDOW + 1), owner) for n, owner in zip(sizes, owners, strict=True)]
+    some = np.unique(of[count[number.ravel()] > 1])
+    if len(some):
+        for i, found in zip(some, index([segments[i] for i in some], owners[some]), strict=True):
+            least[i] = found
+    return least
+
+
 def earlier_windows(candidates: DataFrame, what: Passages, shards: int) -> DataFrame:
     """`doc_id` and `starts` (one or more rows for each document): the windows
     that a document with a smaller id has too."""
@@ -153,7 +173,7 @@ def earlier_windows(candidates: DataFrame, what: Passages, shards: int) -> DataF
         keys, ids, starts = keys[order], ids[order], starts[order]
         distinct, cuts = np.unique(keys, return_index=True)
         owners = np.minimum.reduceat(ids, cuts)
-        least = what.index([np.frombuffer(contents[k], np.uint64) for k in distinct.tolist()], owners)
+        least = smallest_owners([np.frombuffer(contents[k], np.uint64) for k in distinct.tolist()], owners, what.index)
         found_ids, found = [], []
         for smallest, a, b in zip(least, cuts, [*cuts[1:], len(keys)], strict=True):
             earlier = smallest[None, :] < ids[a:b, None]
