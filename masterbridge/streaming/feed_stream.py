@@ -21,7 +21,11 @@ from masterbridge.sources import checkpoint_root, workspace
 from masterbridge.sources.schemas import RAW_SCHEMAS
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, pattern: str = "securities*.parquet",
+# The feed as one table, or as numbered deliveries; other tables' names begin alike.
+DELIVERIES = "{securities,securities_[0-9]*}.parquet"
+
+
+def read_feed_stream(spark: SparkSession, source_dir: str, pattern: str = DELIVERIES,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries in `source_dir` matching `pattern`, as a stream of raw rows.
     Each delivery is a file or a folder of part files. None at all is an error."""
@@ -55,7 +59,7 @@ def stream_master(spark: SparkSession, stream: DataFrame, master_path: str, chec
 
 
 def stream_security_master(spark: SparkSession, source_dir: str, target: str | None = None,
-                           pattern: str = "securities*.parquet") -> DataFrame:
+                           pattern: str = DELIVERIES) -> DataFrame:
     """Keep a current master of the newest version per security from the
     feed read as a stream; rerunning with the same `target` resumes."""
     checkpoint_root(spark)
@@ -120,7 +124,7 @@ def stream_load_counts(spark: SparkSession, stream: DataFrame, partials_path: st
 
 
 def stream_feed_load_counts(spark: SparkSession, source_dir: str, target: str | None = None,
-                            pattern: str = "securities*.parquet") -> DataFrame:
+                            pattern: str = DELIVERIES) -> DataFrame:
     """Rows delivered per load hour, late deliveries counted in the hour they
     were loaded; rerunning with the same `target` resumes."""
     checkpoint_root(spark)
