@@ -19,23 +19,22 @@ from pyspark.sql import functions as F
 
 from masterbridge.llm.common import read_table
 from masterbridge.llm.passages import WINDOW, Passages, covered, with_earlier_windows
-from masterbridge.llm.suffixes import common_prefix_groups, joined, suffix_order
+from masterbridge.llm.suffixes import common_prefix_groups, joined, suffix_ranks
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data.astype(np.uint64), offsets
 
 
-def smallest_by_prefix(segments: list[np.ndarray], owners: np.ndarray) -> list[np.ndarray]:
-    """By segment, the smallest owner of the window at each place."""
-    text, starts = joined(segments)
-    order = suffix_order(text)
+def smallest_by_prefix(symbols: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The smallest owner of the window at each place."""
+    text, inside = joined(symbols, sizes)
+    order = np.argsort(suffix_ranks(text, WINDOW), kind="stable")
     group = common_prefix_groups(text, order, WINDOW)
-    owner = owners[np.searchsorted(starts, order, "right") - 1]
-    least = np.minimum.reduceat(owner, np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])))
-    by_place = np.empty(len(text), np.int64)
-    by_place[order] = least[group]
-    return [by_place[s:s + max(0, len(x) - WINDOW + 1)] for s, x in zip(starts, segments, strict=True)]
+    owner = np.repeat(owners, sizes + 1)[order]
+    least = np.empty(len(text), np.int64)
+    least[order] = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))[group]
+    return least[inside]
 
 
 def remove_byte_passages(docs: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def remove_byte_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             kept, sizes, removed, spans = [], [], [], []
-            for text, starts in zip(rows["text"], rows["starts"], strict=True):
+            for text, runs in zip(rows["text"], rows["runs"], strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                gone = covered(starts.as_py(), len(data))
+                gone = covered(runs.as_py(), len(data))
                 kept.append(data[~gone].tobytes())
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
@@ -56,7 +55,7 @@ def remove_byte_passages(docs: DataFrame) -> DataFrame:
                 [rows["doc_id"].cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = with_earlier_windows(docs, Passages(_codes, 16, smallest_by_prefix))
+    found = with_earlier_windows(docs, Passages(_codes, np.uint8, 16, smallest_by_prefix))
     return found.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

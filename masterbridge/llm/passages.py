@@ -7,7 +7,7 @@ that two or more documents have, and only at the symbols around them:
 
 1. anchors of all documents are dealt by hash, and shared ones are kept;
 2. the segments around shared anchors are cut out and dealt by anchor, equal
-   segments only once for each batch;
+   segments only once for each block of texts;
 3. an index over the segments of each shard finds the smallest document that
    contains each window. The two users of this module differ in that index.
 
@@ -26,24 +26,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterbridge.llm.common import stored, text_blocks
-from masterbridge.llm.hashing import run_hashes, window_hashes
+from masterbridge.llm.hashing import mixed, run_hashes, window_hashes
 
 WINDOW = 50
 # Anchors in one group when shared ones are looked for, and symbols in one shard's index; on average.
 GROUP_ANCHORS = 2_000_000
 SHARD_SYMBOLS = 500_000
+# Segments in documents that are compared with their windows' smallest documents at once.
+USES_AT_ONCE = 50_000
+# Greater than any doc_id that a window is compared with.
+NOBODY = 2 ** 63 - 1
 
 # For a block of texts: a code for each symbol, and each text's first symbol.
 Coder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-# For segments and their smallest documents: by segment, the smallest document of the window at each place.
-Index = Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]]
+# For the symbols of segments in a row, the segments' sizes and smallest documents:
+# the smallest document of the window at each place (anything where none is whole).
+Index = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Passages:
-    """What to look for: how texts become symbols, and an anchor's length."""
+    """What to look for: how texts become symbols of which type, and an anchor's length."""
 
     code: Coder
+    symbol: type
     anchor: int
     index: Index
 
@@ -106,104 +112,109 @@ def shared_anchors(docs: DataFrame, what: Passages, groups: int) -> DataFrame:
     return found.groupBy("group").applyInArrow(share, "doc_id long, places binary")
 
 
-def smallest_owners(segments: list[np.ndarray], owners: np.ndarray, index: Index) -> list[np.ndarray]:
-    """By segment, the smallest document of the window at each place.
+def smallest_owners(symbols: np.ndarray, sizes: np.ndarray, owners: np.ndarray, index: Index) -> np.ndarray:
+    """The smallest document of the window at each place; NOBODY where a segment has no whole one.
 
     Only segments with a window whose hash another one has too are indexed; in
     all others, each window belongs to the segment's own documents alone."""
-    sizes = np.array([len(s) for s in segments])
-    ends = np.cumsum(sizes)
-    hashes = window_hashes(np.concatenate(segments), WINDOW)
-    of = np.repeat(np.arange(len(segments)), sizes)[:len(hashes)]
-    whole = np.arange(len(hashes)) + WINDOW <= ends[of]
-    of = of[whole]
-    _, number, count = np.unique(hashes[whole], return_inverse=True, return_counts=True)
-    least = [np.full(max(0, n - WINDOW + 1), owner) for n, owner in zip(sizes, owners, strict=True)]
-    some = np.unique(of[count[number.ravel()] > 1])
-    if len(some):
-        for i, found in zip(some, index([segments[i] for i in some], owners[some]), strict=True):
-            least[i] = found
+    least = np.full(len(symbols), NOBODY)
+    hashes = window_hashes(symbols.astype(np.uint64), WINDOW)
+    of = np.repeat(np.arange(len(sizes)), sizes)[:len(hashes)]
+    at = np.flatnonzero(np.arange(len(hashes)) + WINDOW <= np.cumsum(sizes)[of])
+    of = of[at]
+    least[at] = owners[of]
+    _, number, count = np.unique(hashes[at], return_inverse=True, return_counts=True)
+    some = np.zeros(len(sizes), bool)
+    some[of[count[number.ravel()] > 1]] = True
+    if some.any():
+        inside = np.repeat(some, sizes)
+        least[inside] = np.where(least[inside] == NOBODY, NOBODY, index(symbols[inside], sizes[some], owners[some]))
     return least
 
 
+def pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of the runs that begin at `starts`, one run after the other."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def distinct_segments(keys: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys, sizes and symbols of segments, each key once and in ascending order."""
+    keys, first = np.unique(keys, return_index=True)
+    return keys, sizes[first], symbols[pieces(starts[first], sizes[first])]
+
+
 def earlier_windows(candidates: DataFrame, what: Passages, shards: int) -> DataFrame:
-    """`doc_id` and `starts` (one or more rows for each document): the windows
-    that a document with a smaller id has too."""
+    """`doc_id` and `runs` (one or more rows for each document): first symbol and
+    end of what is covered by windows that a document with a smaller id has too."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["shard", "keys", "ids", "starts", "segment_keys", "sizes", "symbols"]
         for rows in batches:
-            doc_ids, place_lists = rows["doc_id"].to_pylist(), rows["places"].to_pylist()
-            contents, uses = {}, []
+            ids, place_lists = rows["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), rows["places"].to_pylist()
             for first, data, offsets in text_blocks(rows["text"]):
                 codes, firsts = what.code(data, offsets)
-                for i, (start, end) in enumerate(zip(firsts[:-1], firsts[1:], strict=True)):
-                    places = np.sort(np.concatenate([np.frombuffer(b, np.int32) for b in place_lists[first + i]])).astype(np.int64) + start
-                    anchors = run_hashes(codes, places, places + what.anchor) % np.uint64(shards)
-                    low, high = np.maximum(start, places + what.anchor - WINDOW), np.minimum(end, places + WINDOW)
-                    keys = run_hashes(codes, low, high)
-                    for key, shard, a, b in zip(keys.tolist(), anchors.tolist(), low.tolist(), high.tolist(), strict=True):
-                        if key not in contents:
-                            contents[key] = (shard, codes[a:b].tobytes())
-                        uses.append((shard, key, doc_ids[first + i], a - start))
-            if uses:
-                by_shard: dict[int, list] = {}
-                for shard, key, doc_id, a in uses:
-                    by_shard.setdefault(shard, []).append((key, doc_id, a))
-                segments: dict[int, list] = {}
-                for key, (shard, content) in contents.items():
-                    segments.setdefault(shard, []).append((key, content))
-                names = ["shard", "keys", "ids", "starts", "segment_keys", "segments"]
-                columns = [[], [], [], [], [], []]
-                for shard, entries in by_shard.items():
-                    keys, ids, starts = zip(*entries, strict=True)
-                    own = segments.get(shard, [])
-                    for column, value in zip(columns, (shard, np.array(keys, np.uint64).tobytes(), np.array(ids, np.int64).tobytes(), np.array(starts, np.int64).tobytes(),
-                                                       np.array([k for k, _ in own], np.uint64).tobytes(), [c for _, c in own]), strict=True):
+                own = [b"".join(places) for places in place_lists[first:first + len(firsts) - 1]]
+                of = np.repeat(np.arange(len(own)), [len(b) // 4 for b in own])
+                places = np.frombuffer(b"".join(own), np.int32) + firsts[of]
+                anchors = run_hashes(codes, places, places + what.anchor)
+                low, high = np.maximum(firsts[of], places + what.anchor - WINDOW), np.minimum(firsts[of + 1], places + WINDOW)
+                # One segment can lie around two anchors and is then needed in both shards.
+                keys = mixed(run_hashes(codes, low, high) ^ anchors)
+                shard = anchors % np.uint64(shards)
+                by_shard = np.argsort(shard, kind="stable")
+                distinct, cuts = np.unique(shard[by_shard], return_index=True)
+                columns = [[] for _ in names]
+                for number, use in zip(distinct.tolist(), np.split(by_shard, cuts[1:]), strict=True):
+                    segments = distinct_segments(keys[use], (high - low)[use], codes, low[use])
+                    values = (keys[use], ids[first + of[use]], (low - firsts[of])[use], segments[0], segments[1], segments[2].astype(what.symbol))
+                    for column, value in zip(columns, (number, *(v.tobytes() for v in values)), strict=True):
                         column.append(value)
-                types = [pa.int64(), *[pa.binary()] * 4, pa.list_(pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.binary()] * 6], strict=True)], names)
 
     def look_up(table: pa.Table) -> pa.Table:
-        contents: dict[int, bytes] = {}
-        for keys, segments in zip(table["segment_keys"].to_pylist(), table["segments"].to_pylist(), strict=True):
-            contents.update(zip(np.frombuffer(keys, np.uint64).tolist(), segments, strict=True))
-        keys, ids, starts = (np.concatenate([np.frombuffer(b, t) for b in table[c].to_pylist()])
-                             for c, t in (("keys", np.uint64), ("ids", np.int64), ("starts", np.int64)))
-        order = np.argsort(keys, kind="stable")
-        keys, ids, starts = keys[order], ids[order], starts[order]
-        distinct, cuts = np.unique(keys, return_index=True)
-        owners = np.minimum.reduceat(ids, cuts)
-        least = smallest_owners([np.frombuffer(contents[k], np.uint64) for k in distinct.tolist()], owners, what.index)
+        keys, ids, starts, segment_keys, sizes, symbols = (
+            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
+                ("keys", np.uint64), ("ids", np.int64), ("starts", np.int64),
+                ("segment_keys", np.uint64), ("sizes", np.int64), ("symbols", what.symbol)))
+        segment_keys, sizes, symbols = distinct_segments(segment_keys, sizes, symbols, np.cumsum(sizes) - sizes)
+        segment = np.searchsorted(segment_keys, keys)
+        owners = np.full(len(sizes), NOBODY)
+        np.minimum.at(owners, segment, ids)
+        least = smallest_owners(symbols, sizes, owners, what.index)
+        begins = np.cumsum(sizes) - sizes
         found_ids, found = [], []
-        for smallest, a, b in zip(least, cuts, [*cuts[1:], len(keys)], strict=True):
-            earlier = smallest[None, :] < ids[a:b, None]
-            use, at = np.nonzero(earlier)
-            found_ids.append(ids[a:b][use])
-            found.append(starts[a:b][use] + at)
-        return pa.Table.from_batches([_blobs(["doc_id", "starts"], np.concatenate(found_ids), np.concatenate(found))])
+        for part in np.split(np.arange(len(keys)), range(USES_AT_ONCE, len(keys), USES_AT_ONCE)):
+            size = sizes[segment[part]]
+            earlier = np.zeros(int(size.sum()) + 1, bool)
+            earlier[1:] = least[pieces(begins[segment[part]], size)] < np.repeat(ids[part], size)
+            # No window starts at a segment's last place, so no run goes on into the next one.
+            edges = np.flatnonzero(earlier[1:] != earlier[:-1]).reshape(-1, 2)
+            use = np.searchsorted(np.cumsum(size), edges[:, 0], "right")
+            found_ids.append(ids[part][use])
+            found.append(edges + (starts[part] - np.cumsum(size) + size)[use][:, None] + [0, WINDOW - 1])
+        return pa.Table.from_batches([_blobs(["doc_id", "runs"], np.concatenate(found_ids), np.concatenate(found))])
 
-    names = "shard long, keys binary, ids binary, starts binary, segment_keys binary, segments array<binary>"
-    return candidates.mapInArrow(cut, names).groupBy("shard").applyInArrow(look_up, "doc_id long, starts binary")
+    names = "shard long, keys binary, ids binary, starts binary, segment_keys binary, sizes binary, symbols binary"
+    return candidates.mapInArrow(cut, names).groupBy("shard").applyInArrow(look_up, "doc_id long, runs binary")
 
 
 def with_earlier_windows(docs: DataFrame, what: Passages) -> DataFrame:
-    """`doc_id`, `text` and `starts` (null: none) of all documents: arrays of the
-    first symbols of windows that a document with a smaller id has too."""
+    """`doc_id`, `text` and `runs` (null: none) of all documents: first symbols and
+    ends of what is covered by windows that a document with a smaller id has too."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = stored(shared_anchors(docs, what, 1 + total // (20 * GROUP_ANCHORS)), "shared-anchors")
     anchors = shared.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
     places = shared.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     candidates = docs.join(places, "doc_id")
-    starts = earlier_windows(candidates, what, 1 + int(anchors * 2 * WINDOW / SHARD_SYMBOLS))
-    return docs.join(stored(starts.groupBy("doc_id").agg(F.collect_list("starts").alias("starts")), "earlier-windows"), "doc_id", "left")
+    runs = earlier_windows(candidates, what, 1 + int(anchors * 2 * WINDOW / SHARD_SYMBOLS))
+    return docs.join(stored(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")), "earlier-windows"), "doc_id", "left")
 
 
-def covered(starts: list[bytes] | None, size: int) -> np.ndarray:
-    """Which of a document's symbols lie in one of the windows."""
-    change = np.zeros(size + 1, np.int64)
-    if starts:
-        at = np.unique(np.concatenate([np.frombuffer(b, np.int64) for b in starts]))
-        np.add.at(change, at, 1)
-        np.add.at(change, at + WINDOW, -1)
+def covered(runs: list[bytes] | None, size: int) -> np.ndarray:
+    """Which of a document's symbols lie in one of the runs."""
+    if not runs:
+        return np.zeros(size, bool)
+    edges = np.frombuffer(b"".join(runs), np.int64).reshape(-1, 2)
+    change = np.bincount(edges[:, 0], minlength=size + 1) - np.bincount(edges[:, 1], minlength=size + 1)
     return np.cumsum(change[:-1]) > 0

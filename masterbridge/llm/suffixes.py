@@ -6,35 +6,29 @@ from __future__ import annotations
 import numpy as np
 
 
-def joined(segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All segments in one text of small numbers, each followed by a mark of its
-    own (0, 1, ...) so that no match crosses it; and where each one starts."""
-    sizes = np.array([len(s) for s in segments])
-    starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-    text = np.zeros(int(sizes.sum()) + len(sizes), np.int64)
-    symbols = np.unique(np.concatenate(segments), return_inverse=True)[1].ravel()
-    ends = starts + sizes
-    inside = np.ones(len(text), bool)
-    inside[ends] = False
-    text[inside] = symbols + len(segments)
-    text[ends] = np.arange(len(segments))
-    return text, starts
-
-
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """The places of the text's suffixes in ascending order, by doubling."""
-    n, reach = len(text), 1
-    rank = np.unique(text, return_inverse=True)[1].ravel().astype(np.int64)
-    while True:
-        following = np.zeros(n, np.int64)
-        following[:max(0, n - reach)] = rank[reach:] + 1
-        key = rank * (n + 1) + following
-        order = np.argsort(key, kind="stable")
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        rank, reach = new, 2 * reach
-        if n == 0 or rank[order[-1]] == n - 1:
-            return order
+def joined(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments in one text of small numbers, each followed by a mark of its own
+    (0, 1, ...) so that no match crosses it; and which places are no marks."""
+    marks = np.cumsum(sizes + 1) - 1
+    inside = np.ones(len(symbols) + len(sizes), bool)
+    inside[marks] = False
+    text = np.empty(len(inside), np.int64)
+    text[inside] = np.unique(symbols, return_inverse=True)[1].ravel() + len(sizes)
+    text[marks] = np.arange(len(sizes))
+    return text, inside
+
+
+def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
+    """Numbers all places by the order of the `depth` symbols from there on, by
+    doubling; equal strings have equal numbers."""
+    rank, reach = text.astype(np.int64), 1
+    while reach < depth:
+        step = min(reach, depth - reach)
+        following = np.zeros(len(text), np.int64)
+        following[:max(0, len(text) - step)] = rank[step:] + 1
+        rank = np.unique(rank * (int(rank.max(initial=0)) + 2) + following, return_inverse=True)[1].ravel()
+        reach += step
+    return rank
 
 
 def last_to_first(bwt: np.ndarray) -> np.ndarray:
@@ -77,11 +71,18 @@ def common_prefix_groups(text: np.ndarray, order: np.ndarray, least: int) -> np.
 
 
 class FmIndex:
-    """Counts and finds strings in a text by backward search; symbols are kept
-    in a wavelet matrix, one bit vector for each bit of a symbol."""
-
-    def __init__(self, text: np.ndarray):
-        self.order = suffix_order(text)
+    """Finds strings of up to `depth` symbols in a text by backward search; symbols
+    are kept in a wavelet matrix, one bit vector for each bit of a symbol.
+
+    Suffixes are in the order of their first `depth` symbols. `group` numbers the
+    rows so that those with all these symbols in common share a number, and
+    `edges` has each group's first row, then the number of rows."""
+
+    def __init__(self, text: np.ndarray, depth: int):
+        rank = suffix_ranks(text, depth)
+        self.order = np.argsort(rank, kind="stable")
+        self.group = rank[self.order]
+        self.edges = np.append(np.flatnonzero(np.diff(self.group, prepend=-1)), len(text))
         bwt = text[self.order - 1]
         self.before = np.concatenate([[0], np.cumsum(np.bincount(bwt))])  # rows of smaller symbols
         self.levels = []

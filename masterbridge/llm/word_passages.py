@@ -3,8 +3,8 @@
 Every word inside a run of 50 words that also starts in a document with a
 smaller doc_id is removed; runs are judged on the texts as given. Equal runs
 are found in shards (see `passages`): each shard has an FM-index, and the
-windows are matched against it by backward search, all at once, as long as
-more than one place matches. Kept words are joined by one blank. Null and empty
+segments are matched against it by backward search, which gives all places of
+each window. Kept words are joined by one blank. Null and empty
 texts have no words.
 """
 
@@ -26,27 +26,28 @@ from masterbridge.llm.suffixes import FmIndex, joined
 _WORDS = re.compile(WORD_PATTERN)
 
 
-def smallest_by_search(segments: list[np.ndarray], owners: np.ndarray) -> list[np.ndarray]:
-    """By segment, the smallest owner of the window at each place."""
-    text, starts = joined(segments)
-    index = FmIndex(text)
-    places = [np.arange(s, s + max(0, len(x) - WINDOW + 1)) for s, x in zip(starts, segments, strict=True)]
-    of = np.repeat(np.arange(len(segments)), [len(p) for p in places])
-    least, at = owners[of], np.concatenate(places)
-    low, high, open_ = np.zeros(len(at), np.int64), np.full(len(at), len(text)), np.arange(len(at))
-    for step in range(WINDOW - 1, -1, -1):
-        low, high = index.extend(text[at[open_] + step], low, high)
-        several = high - low > 1  # a window always matches itself
-        low, high, open_ = low[several], high[several], open_[several]
-    if len(open_):
-        owner = owners[np.searchsorted(starts, index.order, "right") - 1]
-        # Equal windows have equal intervals; each is looked up once.
-        rows, which = np.unique(low, return_inverse=True)
-        ends = np.zeros(len(rows), np.int64)
-        ends[which.ravel()] = high
-        smallest = np.minimum.reduceat(np.append(owner, 2 ** 63 - 1), np.stack([rows, ends], 1).ravel())[::2]
-        least[open_] = smallest[which.ravel()]
-    return np.split(least, np.cumsum([len(p) for p in places])[:-1])
+def smallest_by_search(symbols: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The smallest owner of the window at each place.
+
+    All segments are read side by side from their ends. Each further word extends
+    the match to the left; beyond a window's length, the match is widened to all
+    rows that share the window, which drops its last word."""
+    text, inside = joined(symbols, sizes)
+    index = FmIndex(text, WINDOW)
+    smallest = np.minimum.reduceat(np.repeat(owners, sizes + 1)[index.order], index.edges[:-1])
+    least = np.zeros(len(text), np.int64)
+    longest = np.argsort(-sizes, kind="stable")
+    ends, sizes = (np.cumsum(sizes + 1) - 1)[longest], sizes[longest]
+    low, high = np.zeros(len(sizes), np.int64), np.full(len(sizes), len(text))
+    for n in range(1, int(sizes[0]) + 1):
+        live = np.searchsorted(-sizes, -n, "right")
+        at = ends[:live] - n
+        low, high = index.extend(text[at], low[:live], high[:live])
+        if n >= WINDOW:
+            group = index.group[low]
+            least[at] = smallest[group]
+            low, high = index.edges[group], index.edges[group + 1]
+    return least[inside]
 
 
 def remove_word_passages(docs: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def remove_word_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             kept, sizes, removed = [], [], []
-            for text, starts in zip(rows["text"], rows["starts"], strict=True):
+            for text, runs in zip(rows["text"], rows["runs"], strict=True):
                 words = _WORDS.findall(text.as_py() or "")
-                gone = covered(starts.as_py(), len(words))
+                gone = covered(runs.as_py(), len(words))
                 sizes.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words))
@@ -66,7 +67,7 @@ def remove_word_passages(docs: DataFrame) -> DataFrame:
                 [rows["doc_id"].cast(pa.int64()), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
                 ["doc_id", "kept", "n_words", "n_removed"])
 
-    found = with_earlier_windows(docs, Passages(word_hashes, 8, smallest_by_search))
+    found = with_earlier_windows(docs, Passages(word_hashes, np.uint64, 8, smallest_by_search))
     return found.mapInArrow(run, "doc_id long, kept string, n_words long, n_removed long")
 
 
