@@ -1,12 +1,14 @@
 """Near copies: a Jaccard join of word n-gram sets by grouped prefixes.
 
 Two documents link if their sets of four-word shingles have a Jaccard
-similarity of at least 0.85. Such sets share one of their first shingles under
-any common order, if enough of them are taken (the prefix).
+similarity of at least 0.85. Sorted by any common order, such sets have a run of
+shingles in common near their beginning, if enough of it is taken (the prefix).
 
-1. Frequent shingles come last in that order, so prefixes hold rare ones.
+1. Frequent shingles come last in that order, so prefixes hold rare ones. Runs
+   of RUN shingles are compared, not single ones: documents that merely share a
+   passage have many of its shingles, but others in between.
 2. Documents with the same prefix and set size collapse into one group; groups
-   that share a prefix shingle form clusters, and only clusters go on.
+   that share a run of their prefixes form clusters, and only clusters go on.
 3. Clusters are expanded to their distinct sets. Starting from any set, those
    that link to it are found by exact counting and taken as the next starting
    points, until all components are known; a set that was reached is never
@@ -32,6 +34,8 @@ from masterbridge.llm.hashing import window_hashes, word_hashes
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
+# Neighbouring shingles of a prefix that similar sets share; with more than 3, small sets would have too few.
+RUN = 3
 # Shingles known as frequent, at most. Any number gives right results; more make prefixes rarer.
 MOST_FREQUENT = 200_000
 # Shingles in one block of a cluster.
@@ -70,8 +74,18 @@ def prefix_length(size: int) -> int:
     return size - -(-SIMILAR_PERCENT * size // 100) + 1
 
 
+def prefix_runs(ordered: np.ndarray) -> np.ndarray:
+    """Hashes of the runs in a set's prefix; similar sets share one.
+
+    Of the sets' common shingles, each shingle that only one set has separates
+    two neighbours at most. So of enough neighbours, RUN are not separated, and
+    the prefix is long enough for them and the separating ones before them."""
+    longest = (100 - SIMILAR_PERCENT) * RUN * len(ordered) // 100 + RUN
+    return window_hashes(ordered[:longest], min(RUN, len(ordered)))
+
+
 def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, a hash of the whole set, and its prefix."""
+    """Per document: set size, a hash of the whole set, and the runs of its prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.argsort(frequent)
@@ -85,7 +99,7 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     at = np.minimum(np.searchsorted(table, found), len(table) - 1)
                     common = table[at] == found
                     found = np.concatenate([found[~common], frequent[np.sort(known[at[common]])]])
-                first.append(found[:prefix_length(len(found))].view(np.int64) if len(found) else found.view(np.int64))
+                first.append(prefix_runs(found).view(np.int64) if len(found) else found.view(np.int64))
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -147,9 +161,9 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     group = ["n_shingles", F.xxhash64("prefix").alias("prefix_key")]
     groups = stored(some.groupBy(*group).agg(F.min("doc_id").alias("leader"), F.min_by("prefix", "doc_id").alias("prefix"),
                                              F.min("set_key").alias("low"), F.max("set_key").alias("high")), "prefix-groups")
-    members = groups.select("leader", F.explode("prefix").alias("shingle"))
-    pivots = members.groupBy("shingle").agg(F.min("leader").alias("pivot"), F.max("leader").alias("last")).where("pivot < last")
-    pairs = members.join(pivots.drop("last"), "shingle").where("leader <> pivot").select(F.col("leader").alias("a"), F.col("pivot").alias("b")).distinct()
+    members = groups.select("leader", F.explode("prefix").alias("run"))
+    pivots = members.groupBy("run").agg(F.min("leader").alias("pivot"), F.max("leader").alias("last")).where("pivot < last")
+    pairs = members.join(pivots.drop("last"), "run").where("leader <> pivot").select(F.col("leader").alias("a"), F.col("pivot").alias("b")).distinct()
     clusters = connected_components(pairs)
     # Groups that are alone are clusters too if their sets differ.
     clusters = groups.join(clusters, groups["leader"] == clusters["id"], "left").where("component is not null or low <> high").select(
