@@ -35,7 +35,7 @@ from masterbridge.llm.hashing import window_hashes, word_hashes
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 # Neighbouring shingles of a prefix that similar sets share; with more than 3, small sets would have too few.
-RUN = 3
+RUN = 2
 # Shingles known as frequent, at most. Any number gives right results; more make prefixes rarer.
 MOST_FREQUENT = 200_000
 # Shingles in one block of a cluster.
@@ -162,8 +162,8 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     groups = stored(some.groupBy(*group).agg(F.min("doc_id").alias("leader"), F.min_by("prefix", "doc_id").alias("prefix"),
                                              F.min("set_key").alias("low"), F.max("set_key").alias("high")), "prefix-groups")
     members = groups.select("leader", F.explode("prefix").alias("run"))
-    pivots = members.groupBy("run").agg(F.min("leader").alias("pivot"), F.max("leader").alias("last")).where("pivot < last")
-    pairs = members.join(pivots.drop("last"), "run").where("leader <> pivot").select(F.col("leader").alias("a"), F.col("pivot").alias("b")).distinct()
+    pivots = members.groupBy("run").agg(F.min("leader").alias("pivot"))
+    pairs = members.join(pivots, "run").where("leader <> pivot").select(F.col("leader").alias("a"), F.col("pivot").alias("b")).distinct()
     clusters = connected_components(pairs)
     # Groups that are alone are clusters too if their sets differ.
     clusters = groups.join(clusters, groups["leader"] == clusters["id"], "left").where("component is not null or low <> high").select(
