@@ -14,7 +14,7 @@ it like any other. Without URLs to learn from, everything undecided is allowed.
 from __future__ import annotations
 
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from math import log
 
@@ -22,12 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterbridge.llm.common import Remembered, read_table
+from masterbridge.llm.common import Remembered, read_table, stored
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 ORDER = 5
-# Contexts with their next character that a model keeps: the most frequent ones.
-MODEL_SIZE = 200_000
+VERDICTS = ("allow", "block")
+# Characters of URLs that are scored together, on average.
+BLOCK_CHARACTERS = 1_000_000
 # Partial counts that a task holds before it passes them on.
 HELD_COUNTS = 1_000_000
 # A fifth of the decided URLs sets the threshold, by a hash.
@@ -73,15 +74,32 @@ def _count_characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield flush(counts)
 
 
+def learn_models(decided: DataFrame) -> DataFrame:
+    """Both models as a table, from URLs with their verdicts.
+
+    Per string (`part`) and verdict: how often it occurs (`n`), how often any
+    character follows it (`seen`), and how many different ones do (`kinds`)."""
+    counts = decided.select("verdict", "url").mapInPandas(_count_characters, "verdict string, gram string, n long")
+    counts = counts.groupBy("verdict", "gram").agg(F.sum("n").alias("n"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    context = F.expr("substring(gram, 1, length(gram) - 1)")
+    both = counts.select("verdict", F.inline(F.array(
+        F.struct(F.col("gram").alias("part"), F.col("n"), none.alias("seen"), none.alias("kinds")),
+        F.struct(context.alias("part"), none.alias("n"), F.col("n").alias("seen"), one.alias("kinds")))))
+    return both.groupBy("part").agg(*[
+        F.sum(F.when(F.col("verdict") == verdict, F.col(what)).otherwise(0)).alias(f"{verdict}_{what}")
+        for verdict in VERDICTS for what in ("n", "seen", "kinds")])
+
+
 class UrlModel:
-    """A smoothed variable-order Markov model from counts of context + character."""
+    """A smoothed variable-order Markov model from the rows of its table."""
+
+    def __init__(self, rows: pd.DataFrame, verdict: str):
+        def column(what: str) -> dict[str, int]:
+            known = rows[rows[f"{verdict}_{what}"] > 0]
+            return dict(zip(known["part"], known[f"{verdict}_{what}"].tolist(), strict=True))
 
-    def __init__(self, counts: dict[str, int]):
-        self.counts = counts
-        self.seen, self.kinds = defaultdict(int), defaultdict(int)
-        for gram, n in counts.items():
-            self.seen[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
+        self.counts, self.seen, self.kinds = column("n"), column("seen"), column("kinds")
 
     def probability(self, gram: str) -> float:
         """That the last character follows the ones before it."""
@@ -95,24 +113,35 @@ class UrlModel:
         return p
 
 
-def score_urls(urls: DataFrame, allowed: dict[str, int], blocked: dict[str, int]) -> DataFrame:
-    """Replaces `url` by `score`: how much likelier it is as an allowed one, in
-    log units per character."""
-    columns = [c for c in urls.columns if c != "url"]
-    schema = ", ".join(f"`{n}` {t}" for n, t in urls.dtypes if n != "url") + ", score double"
+def _parts(rows: pd.DataFrame) -> pd.DataFrame:
+    """The different strings whose counts a block of URLs needs."""
+    parts = {""}
+    for url in map(_marked, rows["url"]):
+        parts.update(url[i:i + k] for i in range(len(url)) for k in range(1, ORDER + 2))
+    return pd.DataFrame({"block": rows["block"].iloc[0], "part": list(parts)})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        good, bad = UrlModel(allowed), UrlModel(blocked)
+
+def score_urls(urls: DataFrame, models: DataFrame) -> DataFrame:
+    """Adds `score`: how much likelier `url` is as an allowed one, in log units
+    per character.
+
+    The models grow with the URLs they are learned from, so no task holds them
+    whole: URLs are dealt to blocks, and each block gets the rows it needs."""
+    spread = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = urls.agg(F.sum(F.length("url"))).first()[0] or 0
+    blocks = spread + characters // BLOCK_CHARACTERS
+    columns = urls.columns
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in urls.dtypes) + ", score double"
+    urls = urls.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks)))
+    needed = urls.select("block", "url").groupBy("block").applyInPandas(_parts, "block long, part string").join(models, "part")
+
+    def run(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        good, bad = (UrlModel(known, verdict) for verdict in VERDICTS)
         ratio = Remembered(lambda gram: log(good.probability(gram) / bad.probability(gram)))
-        for rows in batches:
-            scores = []
-            for url in map(_marked, rows["url"]):
-                scores.append(sum(ratio[url[max(0, i - ORDER):i + 1]] for i in range(1, len(url))) / (len(url) - 1))
-            if len(ratio) > HELD_COUNTS:
-                ratio.clear()
-            yield rows[columns].assign(score=scores)
+        scores = [sum(ratio[url[max(0, i - ORDER):i + 1]] for i in range(1, len(url))) / (len(url) - 1) for url in map(_marked, rows["url"])]
+        return rows[columns].assign(score=pd.Series(scores, rows.index, float))
 
-    return urls.mapInPandas(run, schema)
+    return urls.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(run, schema)
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -121,23 +150,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     host, path = split_url(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     verdict_of = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    pages = pages.withColumn("url", F.concat("host", "path"))
-    decided = pages.where("rule is not null").select(
-        "url", verdict_of[F.col("rule")].alias("verdict"), (F.pmod(F.xxhash64("url"), F.lit(HELD_BACK)) == 0).alias("back"))
-    counts = decided.where("not back").select("verdict", "url").mapInPandas(_count_characters, "verdict string, gram string, n long")
-    counts = counts.groupBy("verdict", "gram").agg(F.sum("n").alias("n"))
-    models = {"allow": {}, "block": {}}
-    for verdict, model in models.items():
-        for row in counts.where(F.col("verdict") == verdict).orderBy(F.desc("n"), "gram").limit(MODEL_SIZE).toLocalIterator():
-            model[row["gram"]] = row["n"]
-    threshold = 0.0
-    if all(models.values()):
-        scored = score_urls(decided.where("back").select("verdict", "url"), models["allow"], models["block"])
-        threshold = best_threshold(scored)
-    scored = score_urls(pages, models["allow"], models["block"])
-    return scored.select("page_id", "host", "path", "rule", F.coalesce(
-        verdict_of[F.col("rule")], F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")
+    pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("url", F.concat("host", "path"))
+    decided, back = verdict_of[F.col("rule")], F.pmod(F.xxhash64("url"), F.lit(HELD_BACK)) == 0
+    models = learn_models(pages.where(F.col("rule").isNotNull() & ~back).withColumn("verdict", decided))
+    scored = stored(score_urls(pages, models), "url-scores")
+    threshold = best_threshold(scored.where(F.col("rule").isNotNull() & back).withColumn("verdict", decided))
+    judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    return scored.select("page_id", "host", "path", "rule", F.coalesce(decided, judged).alias("verdict"), "score")
 
 
 def best_threshold(scored: DataFrame) -> float:

@@ -3,6 +3,7 @@
 All texts are made up for the test."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -19,7 +20,7 @@ from masterbridge.llm.near_copies import drop_near_copies, near_copy_components
 from masterbridge.llm.packing import WINDOW, pack, pack_documents
 from masterbridge.llm.quality import fit_votes, judge, keep_good, text_counts, votes
 from masterbridge.llm.toxicity import score_toxicity
-from masterbridge.llm.url_filter import filter_urls
+from masterbridge.llm.url_filter import filter_urls, learn_models, score_urls
 from masterbridge.llm.word_passages import remove_word_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,6 +180,24 @@ def test_urls(spark):
     assert {got[i].verdict for i in range(40)} == {"allow"} == {got[205].verdict} and {got[100 + i].verdict for i in range(40)} == {"block"}
 
 
+def test_url_scores_equal_those_of_whole_models(spark):
+    urls = {v: [f"{v}{i}.example.org/{i % 7}" for i in range(50)] for v in ("allow", "block")}
+
+    def probability(verdict, context, character):
+        p = 1 / 256
+        for k in range(len(context) + 1):
+            after = [t[i] for t in (f"\x02{u}\x03" for u in urls[verdict]) for i in range(max(1, k), len(t)) if t[i - k:i] == context[len(context) - k:]]
+            p = (after.count(character) + len(set(after)) * p) / (len(after) + len(set(after))) if after else p
+        return p
+
+    models = learn_models(spark.createDataFrame([(v, u) for v in urls for u in urls[v]], "verdict string, url string"))
+    asked = ["allow7.example.org/0", "new.example.com/é", ""]
+    for row in score_urls(spark.createDataFrame([(u,) for u in asked], "url string"), models).collect():
+        text = f"\x02{row.url}\x03"
+        steps = [math.log(probability("allow", text[max(0, i - 5):i], text[i]) / probability("block", text[max(0, i - 5):i], text[i])) for i in range(1, len(text))]
+        assert row.score == pytest.approx(sum(steps) / len(steps))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
