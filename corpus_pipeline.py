@@ -31,8 +31,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return drop_near_copies(docs)
+    """The first document of each group of near copies: texts whose five-word
+    shingles have a Jaccard similarity of 0.8 or more."""
+    return drop_near_copies(docs, shingle_words=5, similar_percent=80)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Near copies: a Jaccard join of word n-gram sets by grouped prefixes.
 
-Two documents link if their sets of four-word shingles have a Jaccard
-similarity of at least 0.85. Sorted by any common order, such sets have a run of
-shingles in common near their beginning, if enough of it is taken (the prefix).
+Two documents link if their sets of word shingles have at least a given Jaccard
+similarity; callers choose it and the shingles' length (four words and 0.85 if
+they do not). Sorted by any common order, such sets have a run of shingles in
+common near their beginning, if enough of it is taken (the prefix).
 
 1. Frequent shingles come last in that order, so prefixes hold rare ones. Runs
    of RUN shingles are compared, not single ones: documents that merely share a
@@ -14,8 +15,8 @@ shingles in common near their beginning, if enough of it is taken (the prefix).
    points, until all components are known; a set that was reached is never
    compared again. Large clusters are handled in pairs of blocks.
 
-Texts are cut into words after A-Z is lower-cased. A text of fewer than four
-words is a single shingle; one without words (or null) has none and no links.
+Texts are cut into words after A-Z is lower-cased. A text with fewer words than
+a shingle is a single one; one without words (or null) has none and no links.
 """
 
 from __future__ import annotations
@@ -36,55 +37,58 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 # Neighbouring shingles of a prefix that similar sets share; with more than 3, small sets would have too few.
 RUN = 2
+# Up to this similarity, small sets can be similar without a run in common; single shingles are compared.
+NO_RUNS_PERCENT = 66
 # Shingles known as frequent, at most. Any number gives right results; more make prefixes rarer.
 MOST_FREQUENT = 200_000
 # Shingles in one block of a cluster.
 BLOCK_SHINGLES = 2_000_000
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its shingles."""
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its shingles of so many words."""
     for _, data, offsets in text_blocks(texts):
         hashes, firsts = word_hashes(data, offsets, lower=True)
-        shingles = window_hashes(hashes, SHINGLE_WORDS)
+        shingles = window_hashes(hashes, words)
         for first, end in zip(firsts[:-1], firsts[1:], strict=True):
-            if end - first >= SHINGLE_WORDS:
-                yield np.unique(shingles[first:end - SHINGLE_WORDS + 1])
+            if end - first >= words:
+                yield np.unique(shingles[first:end - words + 1])
             else:
                 yield window_hashes(hashes[first:end], end - first) if end > first else np.empty(0, np.uint64)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles in two or more documents of a batch, with their number."""
-    for rows in batches:
-        sets = list(shingle_sets(rows["text"]))
-        shingles, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
-        yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["shingle", "n"])
+def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """The most frequent shingles, the rarest of them first."""
 
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingles in two or more documents of a batch, with their number."""
+        for rows in batches:
+            sets = list(shingle_sets(rows["text"], words))
+            shingles, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["shingle", "n"])
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """The most frequent shingles, the rarest of them first."""
-    counts = docs.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.where("n > 3").orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas()
     return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
-def prefix_length(size: int) -> int:
+def prefix_length(size: int, percent: int) -> int:
     """Two similar sets of which one has this size share one of so many first shingles."""
-    return size - -(-SIMILAR_PERCENT * size // 100) + 1
+    return size - -(-percent * size // 100) + 1
 
 
-def prefix_runs(ordered: np.ndarray) -> np.ndarray:
+def prefix_runs(ordered: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the runs in a set's prefix; similar sets share one.
 
     Of the sets' common shingles, each shingle that only one set has separates
     two neighbours at most. So of enough neighbours, RUN are not separated, and
     the prefix is long enough for them and the separating ones before them."""
-    longest = (100 - SIMILAR_PERCENT) * RUN * len(ordered) // 100 + RUN
-    return window_hashes(ordered[:longest], min(RUN, len(ordered)))
+    run = RUN if percent > NO_RUNS_PERCENT else 1
+    longest = (100 - percent) * run * len(ordered) // 100 + run
+    return window_hashes(ordered[:longest], min(run, len(ordered)))
 
 
-def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
     """Per document: set size, a hash of the whole set, and the runs of its prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +96,14 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         table = frequent[known]
         for rows in batches:
             sizes, keys, first = [], [], []
-            for found in shingle_sets(rows["text"]):
+            for found in shingle_sets(rows["text"], words):
                 sizes.append(len(found))
                 keys.append(int(window_hashes(found, len(found))[0].view(np.int64)) if len(found) else 0)
                 if len(found) and len(table):
                     at = np.minimum(np.searchsorted(table, found), len(table) - 1)
                     common = table[at] == found
                     found = np.concatenate([found[~common], frequent[np.sort(known[at[common]])]])
-                first.append(prefix_runs(found).view(np.int64) if len(found) else found.view(np.int64))
+                first.append(prefix_runs(found, percent).view(np.int64) if len(found) else found.view(np.int64))
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -109,7 +113,7 @@ def prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long, prefix array<long>")
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[int]:
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set the smallest id in its component of similar sets.
 
     A set is only compared with those that share a shingle of its prefix, under
@@ -120,7 +124,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[int]:
     rarity = np.empty(len(shingles), np.int64)
     rarity[np.argsort(count, kind="stable")] = np.arange(len(shingles))
     own = [np.sort(x) for x in np.split(rarity[number.ravel()], np.cumsum(sizes)[:-1])]
-    first = [x[:prefix_length(len(x))] for x in own]
+    first = [x[:prefix_length(len(x), percent)] for x in own]
     shingle, of = np.concatenate(first), np.repeat(np.arange(len(sets)), [len(x) for x in first])
     by_shingle = np.argsort(shingle, kind="stable")
     of, starts = of[by_shingle], np.searchsorted(shingle[by_shingle], np.arange(len(shingles) + 1))
@@ -135,28 +139,28 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[int]:
             at = queue.pop()
             near = np.unique(np.concatenate([of[starts[s]:starts[s + 1]] for s in first[at]]))
             near = near[~reached[near]]
-            near = near[(100 * sizes[near] >= SIMILAR_PERCENT * sizes[at]) & (100 * sizes[at] >= SIMILAR_PERCENT * sizes[near])]
+            near = near[(100 * sizes[near] >= percent * sizes[at]) & (100 * sizes[at] >= percent * sizes[near])]
             if not len(near):
                 continue
             marked[own[at]] = 1
             shared = np.add.reduceat(marked[np.concatenate([own[i] for i in near])], np.concatenate([[0], np.cumsum(sizes[near])[:-1]]))
             marked[own[at]] = 0
-            links = near[100 * shared >= SIMILAR_PERCENT * (sizes[at] + sizes[near] - shared)]
+            links = near[100 * shared >= percent * (sizes[at] + sizes[near] - shared)]
             reached[links], root[links] = True, ids[begin]
             queue.extend(links.tolist())
     return root.tolist()
 
 
-def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    sets = list(shingle_sets(pa.array(rows["text"], pa.string())))
-    return pd.DataFrame({"a": rows["doc_id"], "b": link_sets(rows["doc_id"].to_numpy(), sets)})
-
-
-def near_copy_components(docs: DataFrame) -> DataFrame:
+def near_copy_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Per document: `n_shingles` and `component_id`, the smallest doc_id among
     the documents that links lead to, itself included."""
+
+    def link_block(rows: pd.DataFrame) -> pd.DataFrame:
+        block = list(shingle_sets(pa.array(rows["text"], pa.string()), shingle_words))
+        return pd.DataFrame({"a": rows["doc_id"], "b": link_sets(rows["doc_id"].to_numpy(), block, similar_percent)})
+
     docs = docs.select("doc_id", "text")
-    sets = stored(prefixes(docs, frequent_shingles(docs)), "prefixes")
+    sets = stored(prefixes(docs, frequent_shingles(docs, shingle_words), shingle_words, similar_percent), "prefixes")
     some = sets.where("n_shingles > 0")
     group = ["n_shingles", F.xxhash64("prefix").alias("prefix_key")]
     groups = stored(some.groupBy(*group).agg(F.min("doc_id").alias("leader"), F.min_by("prefix", "doc_id").alias("prefix"),
@@ -175,7 +179,7 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = distinct.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = docs.join(placed, "doc_id").groupBy("cluster", "i", "j").applyInPandas(_link_block, "a long, b long")
+    links = docs.join(placed, "doc_id").groupBy("cluster", "i", "j").applyInPandas(link_block, "a long, b long")
     roots = connected_components(links)
     by_set = some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("id"))
     by_set = by_set.join(roots, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component_id"))
@@ -187,7 +191,7 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_copy_components(read_table(spark, folder, "documents"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The first document of each component, with all its columns."""
-    kept = near_copy_components(docs).where("doc_id = component_id").select("doc_id")
+    kept = near_copy_components(docs, shingle_words, similar_percent).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")

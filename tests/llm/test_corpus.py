@@ -78,23 +78,35 @@ def test_byte_passages(docs, texts):
     assert {r.doc_id: list(r.kept) for r in remove_byte_passages(docs).collect()} == want
 
 
-def test_near_copies(docs, texts):
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (3, 50)])
+def test_near_copies(docs, texts, size, percent):
     sets = {}
     for doc_id, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[doc_id] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     component = {d: d for d in sets}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {d: low if c == high else c for d, c in component.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_components(docs, size, percent).collect()}
     assert got == {d: (len(sets[d]), component[d]) for d in sets}
-    kept = drop_near_copies(docs)
+    kept = drop_near_copies(docs, size, percent)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def test_pipeline_drops_copies_of_similarity_above_four_fifths(spark):
+    import corpus_pipeline
+
+    def text(*changed):
+        return " ".join(f"changed{i}" if i in changed else f"word{i}" for i in range(96))
+
+    # Of 102 five-word shingles, the second text shares 82 with the first; of 101 four-word ones it would be 85, of 107 the third shares 77.
+    table = spark.createDataFrame([(1, text()), (2, text(30, 60)), (3, text(10, 40, 80))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_encoding_equals_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
