@@ -169,6 +169,23 @@ def test_licenses(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_licenses_with_other_headings_line_ends_and_holders(spark):
+    full = {p.stem: p.read_text(encoding="utf-8") for p in LICENSES.glob("*.txt") if p.stem not in ("notices", "headings")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"} <= set(full)
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Example Works nor").replace("retain the above copyright", "retain the above\ncopyright")
+    more = {"MIT": full["MIT"].partition("\n")[2], "BSD-3-Clause": "BSD 3-Clause License\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "),
+            "GPL-2.0": full["GPL-2.0"].partition("END OF TERMS")[0]}
+    rows = [*full.items(), *more.items(), (None, full["Apache-2.0"].replace("(c) You must retain", "(c) You may drop")),
+            (None, "Some text.\nCopyright 2020 Example Works. All rights reserved.\n"), (None, "All rights reserved.")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r for r in scan_licenses(table).collect()}
+    assert [got[i].license for i in range(len(rows))] == [name for name, _ in rows]
+    assert got[len(rows) - 1].named_licenses == got[len(rows) - 2].named_licenses == ["All rights reserved"]
+    own = spark.createDataFrame([("Own-1.0", "Do as you like."), ("Own-1.1", "do as you like")], "license string, text string")
+    asked = spark.createDataFrame([(1, "DO AS YOU LIKE"), (2, full["MIT"]), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in scan_licenses(asked, own).collect()} == {1: "Own-1.0", 2: None, 3: None}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng, rows = random.Random(2), []
     for i in range(600):
