@@ -7,8 +7,9 @@ difference of their log-likelihoods per character is compared with a threshold
 that separates held-back allowed and blocked URLs best. Probabilities are
 smoothed by mixing each context with the next shorter one (Witten-Bell).
 
-A null URL, or one without `://`, has an empty host and path; the models judge
-it like any other. Without URLs to learn from, everything undecided is allowed.
+Rules see host and path only; the models read the whole URL, from its scheme to
+its query and fragment. A null URL, or one without `://`, has an empty host and
+path; the models judge it like any other, a null one as an empty text. Without URLs to learn from, everything undecided is allowed.
 """
 
 from __future__ import annotations
@@ -43,6 +44,13 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def whole_url(url: Column, host: Column) -> Column:
+    """The URL with its host in lower case, as the models read it; empty for null."""
+    start = F.instr(url, "://") + 3
+    spelled = F.concat(F.substring(url, 1, start - 1), host, F.substring(url, start + F.length(host), F.length(url)))
+    return F.coalesce(F.when(F.instr(url, "://") > 0, spelled).otherwise(url), F.lit(""))
+
+
 def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule for the host or a parent domain whose path begins the URL's."""
     fits = []
@@ -148,9 +156,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     """Per page: host, path, the rule that decided (or null) and the verdict."""
     rules = rules or RULES
     host, path = split_url(F.col("url"))
-    pages = pages.select("page_id", host.alias("host"), path.alias("path"))
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"), whole_url(F.col("url"), host).alias("url"))
     verdict_of = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("url", F.concat("host", "path"))
+    pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     decided, back = verdict_of[F.col("rule")], F.pmod(F.xxhash64("url"), F.lit(HELD_BACK)) == 0
     models = learn_models(pages.where(F.col("rule").isNotNull() & ~back).withColumn("verdict", decided))
     scored = stored(score_urls(pages, models), "url-scores")

@@ -209,6 +209,14 @@ def test_urls(spark):
     assert {got[i].verdict for i in range(40)} == {"allow"} == {got[205].verdict} and {got[100 + i].verdict for i in range(40)} == {"block"}
 
 
+def test_urls_are_judged_by_their_queries_too(spark):
+    rows = [(i, f"https://a{i}.example.org/fr/x?view=reader{i}") for i in range(60)] + [(100 + i, f"https://a{i}.example.net/fr/x#click=banner{i}") for i in range(60)]
+    rows += [(200, "https://Other.com/x?view=reader7"), (201, "https://Other.com/x#click=banner7"), (202, "view=reader7"), (203, "click=banner7")]
+    got = {r.page_id: r for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert (got[200].host, got[200].path) == (got[201].host, got[201].path) == ("other.com", "/x")
+    assert [got[i].verdict for i in range(200, 204)] == ["allow", "block", "allow", "block"]
+
+
 def test_url_scores_equal_those_of_whole_models(spark):
     urls = {v: [f"{v}{i}.example.org/{i % 7}" for i in range(50)] for v in ("allow", "block")}
 
