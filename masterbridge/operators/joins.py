@@ -1,93 +1,46 @@
 """Lookup joins that stay fast when the lookup grows or a key is hot.
 
 A lookup side is broadcast only after its row count has been checked against
-a bound. Beyond the bound the join shuffles, and keys that carry a large share
-of the probe side (found in one pass by a frequent-items sketch) are split off
-first: their few lookup rows are broadcast, so no task receives a hot key's
-rows through the shuffle.
+a bound. Beyond the bound both sides are shuffled once. Adaptive execution then
+splits the partitions of keys that carry a large share of the rows, and rows
+without a key, which match nothing, are spread over all tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A lookup up to this many rows is broadcast.
 MAX_BROADCAST_ROWS = 500_000
-# Probe keys holding at least this share of the rows are treated as hot.
-HOT_KEY_SHARE = 0.01
+# Parts that rows without a key are dealt to, instead of meeting in one task.
+KEYLESS_PARTS = 10_000
 
 
 def _keys(on: str | list[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when the DataFrame has at most `limit` rows; reads at most limit+1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def hot_keys(df: DataFrame, on: str | list[str], share: float = HOT_KEY_SHARE) -> list[tuple]:
-    """Non-null keys that may hold at least `share` of the rows of `df`.
-
-    One pass of the frequent-items sketch: every key above the share is
-    returned, along with at most a few cold ones (which only take the
-    broadcast path; every row is still joined). The result has on the order
-    of 1/share keys, so it is safe to bring to the driver.
-    """
-    keys = _keys(on)
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    if len(keys) == 1:
-        items = df.select(*keys).where(present).stat.freqItems(keys, share).first()[0]
-        return [(v,) for v in items if v is not None]
-    packed = df.where(present).select(F.struct(*keys).alias("_key"))
-    items = packed.stat.freqItems(["_key"], share).first()[0]
-    return [tuple(v[k] for k in keys) for v in items if v is not None]
-
-
-def _key_in(keys: list[str], values: list[tuple]) -> Column:
-    if len(keys) == 1:
-        return F.coalesce(F.col(keys[0]).isin([v[0] for v in values]), F.lit(False))
-    conds = [
-        reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in zip(keys, vals)])
-        for vals in values
-    ]
-    return F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False))
-
-
 def lookup_join(probe: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
-                max_broadcast_rows: int | None = None, split_hot_keys: bool = True,
-                lookup_rows: int | None = None) -> DataFrame:
+                max_broadcast_rows: int | None = None, lookup_rows: int | None = None) -> DataFrame:
     """Equi-join a large probe side to a lookup that is near-unique per key.
 
     NULL keys never match. `how` is 'left' or 'inner'. Small lookups are
-    broadcast (size checked first, or taken from `lookup_rows` when the
-    caller already counted); larger ones are shuffled, with hot probe keys
-    split off and joined against a broadcast of their own lookup rows.
+    broadcast (counted first, unless the caller has: `lookup_rows`); with larger
+    ones both sides are read and shuffled once.
     """
     keys = _keys(on)
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    small = (lookup_rows <= limit) if lookup_rows is not None else row_count_at_most(lookup, limit)
-    if small:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
         return probe.join(F.broadcast(lookup), keys, how)
-    # Rows with a NULL key never match; keep them out of the shuffle, where
-    # they would all meet in one task.
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    keyed, unkeyed = probe.where(has_key), probe.where(~has_key)
-    hot = hot_keys(keyed, keys) if split_hot_keys else []
-    if not hot:
-        joined = keyed.join(lookup, keys, how)
-    else:
-        is_hot = _key_in(keys, hot)
-        hot_part = keyed.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-        cold_part = keyed.where(~is_hot).join(lookup.where(~is_hot), keys, how)
-        joined = hot_part.unionByName(cold_part)
     if how == "inner":
-        return joined
-    empty = lookup.where(F.lit(False))
-    return joined.unionByName(unkeyed.join(F.broadcast(empty), keys, how))
+        return probe.join(lookup, keys, how)
+    keyless = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    part = F.when(keyless, 1 + F.pmod(F.xxhash64(*probe.columns), F.lit(KEYLESS_PARTS))).otherwise(0)
+    return (probe.withColumn("_part", part)
+            .join(lookup.withColumn("_part", F.lit(0).cast("long")), [*keys, "_part"], how).drop("_part"))
 
 
 def anti_join(probe: DataFrame, keys_df: DataFrame, on: str | list[str],
@@ -97,6 +50,6 @@ def anti_join(probe: DataFrame, keys_df: DataFrame, on: str | list[str],
     keys = _keys(on)
     distinct_keys = keys_df.select(*keys).distinct()
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if row_count_at_most(distinct_keys, limit):
+    if distinct_keys.count() <= limit:
         return probe.join(F.broadcast(distinct_keys), keys, "left_anti")
     return probe.join(distinct_keys, keys, "left_anti")

@@ -15,14 +15,13 @@ from masterbridge.functions import SECURITY_TYPE_GROUPS, recognised_codes
 from masterbridge.operators.hierarchy import tree_anomalies
 from masterbridge.operators.joins import anti_join, lookup_join
 from masterbridge.plans import mapping as mp
-from masterbridge.plans.layers import build_layers
+from masterbridge.plans.layers import build_layers, sources_state, stage_as_view, staged_view
 from masterbridge.plans.mart import DEFAULT_RUN_TS, remap
 from masterbridge.plans.staging import clean_asset_classes
 from masterbridge.sources import (
     load_class_crosswalk as _load_class_crosswalk,
     load_strategy_crosswalk as _load_strategy_crosswalk,
-    exposed_view,
-    publish_view,
+    published_folder,
     read_source,
     workspace,
 )
@@ -31,14 +30,12 @@ from masterbridge.plans import staging
 
 def stage_securities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged feed, exposed as the view `stg_securities`."""
-    return publish_view(staging.stage_securities(read_source(spark, "securities", source_dir)), "stg_securities",
-                        source_dir)
+    return stage_as_view(spark, source_dir, "securities")
 
 
 def stage_asset_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flattened class tree, exposed as the view `stg_asset_classes`."""
-    return publish_view(staging.stage_asset_classes(read_source(spark, "asset_classes", source_dir)),
-                        "stg_asset_classes", source_dir)
+    return stage_as_view(spark, source_dir, "asset_classes")
 
 
 def load_class_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,26 +78,24 @@ def build_security_mart(spark: SparkSession, source_dir: str, run_ts: datetime =
 def refresh_after_crosswalk_edit(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                                  target: str | None = None) -> DataFrame:
     """Reload both crosswalk seeds and rebuild maps and mart from the staged
-    views already exposed, without restaging the feed; then validate the mart
-    and store the results in the run-partitioned history under the target."""
+    views already exposed, without restaging a table that hasn't changed; then
+    validate the mart and store the results in the run-partitioned history
+    under the target."""
     from masterbridge.operators.suite import run_checks
     from masterbridge.plans.validation import as_results, mart_checks
     from masterbridge.sources import write_results
 
-    staged_sec = exposed_view(spark, "stg_securities", source_dir)
-    if staged_sec is None:
-        staged_sec = stage_securities(spark, source_dir)
-    staged_cls = exposed_view(spark, "stg_asset_classes", source_dir)
-    if staged_cls is None:
-        staged_cls = stage_asset_classes(spark, source_dir)
-    out = target or workspace(spark, "refresh")
+    state = sources_state(spark, source_dir)
+    staged_sec, staged_cls = (staged_view(spark, source_dir, t) for t in ("securities", "asset_classes"))
+    out = target or published_folder(spark, source_dir)
     tables = remap(staged_sec, staged_cls,
                    _load_class_crosswalk(spark, source_dir), _load_strategy_crosswalk(spark, source_dir), out, run_ts)
     checks = as_results(run_checks(spark, "mart", mart_checks(tables["mart"])), "suite", int(run_ts.timestamp()), run_ts)
     write_results(checks, f"{out}/validation")
     # What later checks read.
-    build_layers(spark, source_dir, run_ts, reuse=False, target=out, staged_securities=staged_sec, staged_classes=staged_cls,
-                 _class_map=(tables["class_map"], None), _strategy_map=(tables["strategy_map"], None), mart=tables["mart"])
+    build_layers(spark, source_dir, run_ts, reuse=False, target=out, state=state, staged_securities=staged_sec,
+                 staged_classes=staged_cls, _class_map=(tables["class_map"], None), _strategy_map=(tables["strategy_map"], None),
+                 mart=tables["mart"])
     return tables["mart"]
 
 

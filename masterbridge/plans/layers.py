@@ -3,9 +3,9 @@
 Checks, reports and reconciliations read the same layers. Within one Spark
 application the written maps and mart of a source folder are reused as long as
 its tables are unchanged; a new delivery or an edited crosswalk leads to a new
-build, and a refresh replaces what later checks read. Every build writes into
-its own folder below the checkpoint root, so a failed one leaves the last
-finished tables alone.
+build, and a refresh replaces what later checks read. Maps and mart are
+published under names that stay the same (see `published_folder`), each
+replaced only by a complete new version.
 """
 
 from __future__ import annotations
@@ -19,20 +19,37 @@ from masterbridge.plans import mapping, staging
 from masterbridge.plans.mapping import FALLBACK_LABEL
 from masterbridge.plans.mart import DEFAULT_RUN_TS, build_mart
 from masterbridge.sources import (
+    exposed_view,
     load_class_crosswalk,
     load_strategy_crosswalk,
     publish_counted,
     publish_table,
     publish_view,
+    published_folder,
     read_as_delivered,
     read_source,
     table_state,
-    workspace,
 )
 
 SOURCE_TABLES = ("securities", "asset_classes", "security_classifications", "class_crosswalk", "strategy_crosswalk")
 
 
+def stage_as_view(spark: SparkSession, source_dir: str, table: str, read=read_source) -> DataFrame:
+    """Stage a raw table and expose it, noting the state of the table it was staged from."""
+    view, stage = STAGED[table]
+    origin = (source_dir, table_state(spark, source_dir, table))
+    return publish_view(stage(read(spark, table, source_dir)), view, origin)
+
+
+def staged_view(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The exposed staging of a raw table; staged anew if the table has changed since."""
+    ready = exposed_view(spark, STAGED[table][0], (source_dir, table_state(spark, source_dir, table)))
+    return stage_as_view(spark, source_dir, table) if ready is None else ready
+
+
+STAGED = {"securities": ("stg_securities", staging.stage_securities), "asset_classes": ("stg_asset_classes", staging.stage_asset_classes)}
+
+
 class Layers:
     """The layers of one source folder. Asking for a layer builds it and the
     ones it needs, no others. A layer that is set beforehand is taken as it is."""
@@ -40,7 +57,7 @@ class Layers:
     def __init__(self, spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                  fallback_label: str = FALLBACK_LABEL, target: str | None = None, **given: DataFrame):
         self.spark, self.source_dir, self.run_ts, self.fallback_label = spark, source_dir, run_ts, fallback_label
-        self.target = target or workspace(spark, "build")
+        self.target = target or published_folder(spark, source_dir)
         self.__dict__.update(given)
 
     @cached_property
@@ -65,13 +82,11 @@ class Layers:
 
     @cached_property
     def staged_securities(self) -> DataFrame:
-        raw = read_source(self.spark, "securities", self.source_dir)
-        return publish_view(staging.stage_securities(raw), "stg_securities", self.source_dir)
+        return stage_as_view(self.spark, self.source_dir, "securities")
 
     @cached_property
     def staged_classes(self) -> DataFrame:
-        raw = read_source(self.spark, "asset_classes", self.source_dir)
-        return publish_view(staging.stage_asset_classes(raw), "stg_asset_classes", self.source_dir)
+        return stage_as_view(self.spark, self.source_dir, "asset_classes")
 
     @cached_property
     def _class_map(self) -> tuple[DataFrame, int | None]:
@@ -103,14 +118,20 @@ class Layers:
 _BUILT: dict[tuple, tuple[tuple, Layers]] = {}
 
 
+def sources_state(spark: SparkSession, source_dir: str) -> tuple:
+    """What tells one state of all source tables from another."""
+    return tuple(table_state(spark, source_dir, name) for name in SOURCE_TABLES)
+
+
 def build_layers(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                  fallback_label: str = FALLBACK_LABEL, reuse: bool = True, target: str | None = None,
-                 **given: DataFrame) -> Layers:
+                 state: tuple | None = None, **given: DataFrame) -> Layers:
     """The layers of `source_dir`: the remembered ones if its tables haven't
     changed since, else new ones. With reuse=False they are built anew and
-    replace the remembered ones; `given` layers are taken as they are."""
+    replace the remembered ones; `given` layers are taken as they are, built
+    from the tables in the given `state`."""
     key = (spark.sparkContext.applicationId, source_dir, run_ts, fallback_label)
-    state = tuple(table_state(spark, source_dir, name) for name in SOURCE_TABLES)
+    state = state or sources_state(spark, source_dir)
     if reuse and key in _BUILT and _BUILT[key][0] == state:
         return _BUILT[key][1]
     layers = Layers(spark, source_dir, run_ts, fallback_label, target, **given)

@@ -123,10 +123,8 @@ def build_all(spark: SparkSession, source_dir: str, target: str, run_ts: datetim
     read = read or read_source
     class_cw = load_class_crosswalk(spark, source_dir, read)
     strategy_cw = load_strategy_crosswalk(spark, source_dir, read)
-    staged_sec = publish_view(stage_securities(read(spark, "securities", source_dir)), "stg_securities",
-                              source_dir)
-    staged_cls = publish_view(stage_asset_classes(read(spark, "asset_classes", source_dir)),
-                              "stg_asset_classes", source_dir)
+    staged_sec = publish_view(stage_securities(read(spark, "securities", source_dir)), "stg_securities")
+    staged_cls = publish_view(stage_asset_classes(read(spark, "asset_classes", source_dir)), "stg_asset_classes")
     tables = remap(staged_sec, staged_cls, class_cw, strategy_cw, target, run_ts, fallback_label, fill_unmapped)
     return {"staged_securities": staged_sec, "staged_classes": staged_cls,
             "class_crosswalk": class_cw, "strategy_crosswalk": strategy_cw} | tables

@@ -21,6 +21,9 @@ from masterbridge.sources.sinks import (
     publish_counted,
     publish_table,
     publish_view,
+    published_folder,
+    read_published,
+    table_versions,
     workspace,
     write_results,
 )
@@ -37,13 +40,16 @@ __all__ = [
     "publish_counted",
     "publish_table",
     "publish_view",
+    "published_folder",
     "read_as_delivered",
     "read_crosswalk_csv",
     "read_csv_feed",
     "read_extract_source",
+    "read_published",
     "read_source",
     "table_path",
     "table_state",
+    "table_versions",
     "workspace",
     "write_results",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,20 +32,20 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/masterbridge/{job}-{uuid.uuid4().hex[:12]}"
 
 
-# Which input each exposed view was built from, per application.
-_VIEW_ORIGINS: dict[tuple[str, str], str] = {}
+# Which state of which input each exposed view was built from, per application.
+_VIEW_ORIGINS: dict[tuple[str, str], object] = {}
 
 
-def publish_view(df: DataFrame, name: str, origin: str | None = None) -> DataFrame:
+def publish_view(df: DataFrame, name: str, origin: object = None) -> DataFrame:
     """Expose a lazy result as a temporary view (no data is stored),
-    remembering which input it was built from."""
+    remembering what it was built from."""
     df.createOrReplaceTempView(name)
     if origin is not None:
         _VIEW_ORIGINS[(df.sparkSession.sparkContext.applicationId, name)] = origin
     return df
 
 
-def exposed_view(spark: SparkSession, name: str, origin: str) -> DataFrame | None:
+def exposed_view(spark: SparkSession, name: str, origin: object) -> DataFrame | None:
     """The view `name` if it is exposed and was built from `origin`."""
     key = (spark.sparkContext.applicationId, name)
     if _VIEW_ORIGINS.get(key) == origin and spark.catalog.tableExists(name):
@@ -52,18 +53,50 @@ def exposed_view(spark: SparkSession, name: str, origin: str) -> DataFrame | Non
     return None
 
 
+def published_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the tables built from a source folder are published unless a job is
+    told otherwise: the same place in the shared warehouse for every application."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/masterbridge/{name}"
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the completely written versions of a published table, oldest
+    first. All but the last may be removed once nothing reads them."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "v*/_SUCCESS"))
+    return sorted(status.getPath().getParent().toString() for status in done or [])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table, from any application."""
+    versions = table_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return spark.read.parquet(versions[-1])
+
+
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Fully replace the table at `path` and return it read back from storage,
-    which also cuts the lineage for the jobs that read it next."""
+    which also cuts the lineage for the jobs that read it next.
+
+    Every version has a folder of its own below `path` and counts only once its
+    write has completed. So readers never see half a table, a failed write
+    leaves the table as it was, and who reads an old version can finish."""
     return publish_counted(df, path)[0]
 
 
 def publish_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """`publish_table`, also returning the number of rows written (an observed
     metric of the write itself, so no extra job)."""
+    spark = df.sparkSession
+    versions = table_versions(spark, path)
+    number = int(versions[-1].rpartition("/v")[2].partition("-")[0]) + 1 if versions else 1
+    version = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     obs = Observation("published")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(version)
+    return spark.read.parquet(version), int(obs.get["rows"])
 
 
 def write_results(results: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from masterbridge.functions import strict_cast
 from masterbridge.functions.casts import conversion_fails
 from masterbridge.plans import build_jobs, check_jobs
 from masterbridge.plans.master import fold_into_master, merge_batch, read_master
-from masterbridge.sources import read_source
+from masterbridge.plans.layers import build_layers
+from masterbridge.sources import published_folder, read_published, read_source, table_versions
 from masterbridge.sources.schemas import RAW_SCHEMAS
 from masterbridge.streaming.feed_stream import stream_feed_load_counts, stream_security_master
 
@@ -101,3 +102,31 @@ def test_dates_and_times_convert_as_a_whole(spark, value, kind, fails):
 
 def test_text_result_of_a_custom_check_is_an_error(spark, folder):
     assert check_jobs.custom_sql_check(spark, folder, "SELECT 'none'").first()["status"] == "error"
+
+
+def test_refresh_follows_a_changed_class_tree(spark, folder):
+    """A class delivered later is staged anew before the refresh, and later checks see it."""
+    build_jobs.stage_securities(spark, folder)
+    build_jobs.stage_asset_classes(spark, folder)
+    table(spark, "asset_classes", [{"asset_cls_code": "EQ", "asset_cls_name": "Equity", "hierarchy_level": "7"},
+                                   {"asset_cls_code": "BD", "asset_cls_name": "Bond", "hierarchy_level": "1"}]
+          ).write.mode("overwrite").parquet(f"{folder}/asset_classes.parquet")
+    build_jobs.refresh_after_crosswalk_edit(spark, folder)
+    assert [tuple(r) for r in build_jobs.hierarchy_level_mismatch(spark, folder).collect()] == [("EQ", 7, 1)]
+    assert build_layers(spark, folder).class_map.count() == 2
+
+
+def test_published_mart_is_found_by_name_and_survives_a_failed_build(spark, folder):
+    build_jobs.build_security_mart(spark, folder)
+    path = f"{published_folder(spark, folder)}/mart"
+    assert read_published(spark.newSession(), path).count() == 3
+    feed(spark, ("SX9", "nine", 1)).withColumn("price_amt", F.lit("no number")).write.mode("overwrite").parquet(f"{folder}/securities.parquet")
+    with pytest.raises(Exception, match="cannot convert"):
+        build_jobs.build_security_mart(spark, folder)
+    assert read_published(spark, path).count() == 3
+    feed(spark, ("SX9", "nine", 1)).write.mode("overwrite").parquet(f"{folder}/securities.parquet")
+    build_jobs.build_security_mart(spark, folder)
+    assert [r.SECURITY_ID for r in read_published(spark, path).collect()] == ["SX9"]
+    assert len(table_versions(spark, path)) == 2
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, f"{path}/none")

@@ -1,5 +1,5 @@
 """The build gives the same rows when no lookup may be broadcast, so every
-join shuffles and hot keys (one class holds a tenth of the feed) are split."""
+join shuffles (one class holds a tenth of the feed)."""
 
 from collections import Counter
 
@@ -28,19 +28,14 @@ def test_mart_without_broadcasts(spark, no_broadcast, scratch_dir):
     assert_same(out["strategy_map"], sf, statement("map_strategy"))
 
 
-def test_hot_class_is_detected(spark):
+def test_mart_reads_the_feed_once(spark, no_broadcast):
+    from masterbridge.plans.layers import build_layers
+    from masterbridge.plans.mart import DEFAULT_RUN_TS, build_mart
     from masterbridge.plans.staging import stage_securities
     from masterbridge.sources import read_source
 
-    staged = stage_securities(read_source(spark, "securities", f"{data_dir()}/sf0.01"))
-    assert ("EQTY_NA_LRG",) in joins.hot_keys(staged, "asset_class_code")
-
-
-def test_split_join_plan_uses_broadcast_only_for_hot_keys(spark, no_broadcast):
-    probe = spark.createDataFrame([("HOT", i) for i in range(2000)] + [(f"k{i}", i) for i in range(500)],
-                                  "k string, v long")
-    lookup = spark.createDataFrame([("HOT", "h")] + [(f"k{i}", "x") for i in range(500)], "k string, label string")
-    joined = joins.lookup_join(probe, lookup, "k")
-    text = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text and ("SortMergeJoin" in text or "ShuffledHashJoin" in text)
-    assert Counter(tuple(r) for r in joined.collect()) == Counter(tuple(r) for r in probe.join(lookup, "k", "left").collect())
+    sf = f"{data_dir()}/sf0.001"
+    layers = build_layers(spark, sf)
+    mart = build_mart(stage_securities(read_source(spark, "securities", sf)), layers.class_map, layers.strategy_map, DEFAULT_RUN_TS)
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("securities.parquet") == 1 and plan.count("SortMergeJoin") == 2
