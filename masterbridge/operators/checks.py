@@ -58,10 +58,15 @@ def rows_minus_distinct(c: Column | str) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(_col(c))
 
 
+def outside(c: Column | str, values: list[str]) -> Column:
+    """The value if it is outside the accepted set, else NULL."""
+    col = _col(c)
+    return F.when(~col.isin(values), col)
+
+
 def distinct_outside(c: Column | str, values: list[str]) -> Column:
     """Distinct non-null values outside the accepted set."""
-    col = _col(c)
-    return F.count_distinct(F.when(~col.isin(values), col))
+    return F.count_distinct(outside(c, values))
 
 
 def rows_outside(c: Column | str, values: list[str]) -> Column:
@@ -116,12 +121,16 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def missing_keys(source: DataFrame, target: DataFrame, source_key: str, target_key: str) -> DataFrame:
-    """Source rows whose key (as text) has no target row; NULL keys count
-    (and skip the join, so many NULLs never gather in one task)."""
-    ids = target.select(F.col(target_key).cast("string").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    key = source[source_key].cast("string")
-    keyed = source.where(key.isNotNull()).join(ids, key == ids["_k"], "left_anti")
-    return keyed.unionByName(source.where(key.isNull()))
+    """Keys of `source` (as text) that `target` lacks, with their `rows`; NULL is
+    one of them. Rows are counted per key first, so repeats never reach the join."""
+    per_key = source.groupBy(F.col(source_key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+    present = target.select(F.col(target_key).cast("string").alias("key")).where(F.col("key").isNotNull()).distinct()
+    return per_key.join(present, "key", "left_anti")
+
+
+def rows_missing() -> Column:
+    """All rows of `missing_keys`."""
+    return F.coalesce(F.sum("rows"), F.lit(0))
 
 
 def freshness(newest: str, as_of: datetime, warn_hours: float = 24, error_hours: float = 48) -> tuple[Column, Column]:

@@ -1,10 +1,11 @@
 """Check suites: many checks, one scan per table, one result row per check.
 
-Checks that read the same DataFrame are fused into one aggregate. Each check
-is analysed on its own first, so a check that cannot run (a missing column,
-say) gets status 'error' while the rest still run; if the fused aggregate
-fails at run time, its checks are rerun one by one. Only one value per check
-comes back to the driver.
+Checks that read the same DataFrame are fused into one aggregate, and its
+distinct counts into another: rows are turned into (check, value) pairs of the
+values to count, so no row is copied per count. Each check is analysed on its
+own first, so a check that cannot run (a missing column or table, say) gets
+status 'error' while the rest still run; if a fused aggregate fails at run time,
+its checks are rerun one by one. Only one value per check comes back to the driver.
 """
 
 from __future__ import annotations
@@ -45,9 +46,33 @@ def positive(v: int) -> bool:
     return v > 0
 
 
+class Lazily:
+    """A DataFrame that is made when first asked for. Failing to make it is an
+    error of the checks that need it, so it is remembered and raised for each."""
+
+    def __init__(self, make: Callable[[], DataFrame]):
+        self.make = make
+
+    def __call__(self) -> DataFrame:
+        if self.make is not None:
+            try:
+                self.frame, self.error = self.make(), None
+            except Exception as exc:
+                self.error = exc
+            self.make = None
+        if self.error is not None:
+            raise self.error
+        return self.frame
+
+
+def made(frame: DataFrame | Lazily) -> DataFrame:
+    return frame() if isinstance(frame, Lazily) else frame
+
+
 @dataclass
 class Check:
-    """One check: an aggregate over `frame`, or a value read off a schema.
+    """One check: an aggregate over `frame`, the number of distinct `values` in
+    it (NULLs left out), or a value read off a schema.
 
     `passes` decides on the observed value. A violated check with severity
     'warn' reports 'warn' instead of 'fail'.
@@ -55,8 +80,9 @@ class Check:
 
     name: str
     category: str
-    frame: DataFrame | None = None
+    frame: DataFrame | Lazily | None = None
     expr: Callable[[DataFrame], Column] | None = None
+    values: Callable[[], Column] | None = None
     schema_value: Callable[[], int] | None = None
     passes: Callable[[int], bool] = zero
     severity: str = "error"
@@ -66,18 +92,24 @@ class Check:
     combine: Callable[..., int] | None = None
 
 
-def row_count_check(frame: DataFrame) -> Check:
+def row_count_check(frame: DataFrame | Lazily) -> Check:
     """The row count of a frame, as an input for derived checks."""
     return Check("row count", "internal", frame=frame, expr=lambda d: F.count(F.lit(1)))
 
 
-def count_difference(name: str, category: str, a: DataFrame, b: DataFrame, severity: str = "error") -> Check:
+def count_difference(name: str, category: str, a: DataFrame | Lazily, b: DataFrame | Lazily, severity: str = "error") -> Check:
     """Absolute difference of two row counts, each taken from the fused
     aggregate of its own frame."""
     return Check(name, category, inputs=[row_count_check(a), row_count_check(b)],
                  combine=lambda x, y: abs(x - y), severity=severity)
 
 
+def without_repeats(name: str, category: str, frame: DataFrame | Lazily, column: str) -> Check:
+    """Rows minus distinct non-null values: each NULL and each repeat counts."""
+    distinct = Check("distinct values", "internal", frame=frame, values=lambda: F.col(column))
+    return Check(name, category, inputs=[row_count_check(frame), distinct], combine=lambda rows, values: rows - values)
+
+
 def _status(check: Check, observed: int | None, error: str | None) -> str:
     if error is not None or observed is None:
         return "error"
@@ -90,24 +122,29 @@ def _status(check: Check, observed: int | None, error: str | None) -> str:
 CONCURRENT_JOBS = 8
 
 
-def _run_group(frame: DataFrame, members: list) -> dict[int, tuple[int | None, str | None, float]]:
-    out = {}
+def _aggregates(frame: DataFrame, exprs: list[Column]) -> list[int | None]:
+    return list(frame.agg(*[e.alias(f"c{j}") for j, e in enumerate(exprs)]).collect()[0])
+
+
+def distinct_counts(frame: DataFrame, values: list[Column]) -> list[int]:
+    """The number of distinct non-null values of each column, exactly, in one pass."""
+    pairs = F.array(*[F.struct(F.lit(j).alias("at"), v.cast("string").alias("value")) for j, v in enumerate(values)])
+    distinct = frame.select(F.inline(pairs)).where("value is not null").distinct()
+    counts = {r["at"]: r["count"] for r in distinct.groupBy("at").count().collect()}
+    return [counts.get(j, 0) for j in range(len(values))]
+
+
+def _run_group(frame: DataFrame, members: list[tuple[int, Column]], run) -> dict[int, tuple[int | None, str | None, float]]:
+    """The results of some checks over one frame, together or, if that fails, one by one."""
     start = time.perf_counter()
     try:
-        row = frame.agg(*[e.alias(f"c{j}") for j, (_, _, e) in enumerate(members)]).collect()[0]
+        found = run(frame, [e for _, e in members])
         spent = (time.perf_counter() - start) / len(members)
-        for j, (i, _, _) in enumerate(members):
-            v = row[f"c{j}"]
-            out[i] = (None if v is None else int(v), None, spent)
-    except Exception:
-        for i, _, e in members:
-            start = time.perf_counter()
-            try:
-                v = frame.agg(e.alias("v")).collect()[0]["v"]
-                out[i] = (None if v is None else int(v), None, time.perf_counter() - start)
-            except Exception as exc:
-                out[i] = (None, str(exc).splitlines()[0], time.perf_counter() - start)
-    return out
+        return {i: (None if v is None else int(v), None, spent) for (i, _), v in zip(members, found, strict=True)}
+    except Exception as exc:
+        if len(members) == 1:
+            return {members[0][0]: (None, str(exc).splitlines()[0], time.perf_counter() - start)}
+        return {i: r for one in members for i, r in _run_group(frame, [one], run).items()}
 
 
 def _evaluate(checks: list[Check]) -> dict[int, tuple[int | None, str | None, float]]:
@@ -136,25 +173,23 @@ def _evaluate(checks: list[Check]) -> dict[int, tuple[int | None, str | None, fl
 
 def _evaluate_plain(checks: list[Check]) -> dict[int, tuple[int | None, str | None, float]]:
     out: dict[int, tuple[int | None, str | None, float]] = {}
-    groups: dict[int, list[tuple[int, Check, Column]]] = {}
+    groups: dict[tuple, list[tuple[int, Column]]] = {}
     frames: dict[int, DataFrame] = {}
     for i, chk in enumerate(checks):
-        if chk.schema_value is not None:
-            try:
-                out[i] = (int(chk.schema_value()), None, 0.0)
-            except Exception as exc:  # the check cannot run; the rest still do
-                out[i] = (None, str(exc), 0.0)
-            continue
         try:
-            expr = chk.expr(chk.frame)
-            chk.frame.select(expr.alias("v")).schema  # analysis only, no scan
-        except Exception as exc:
+            if chk.schema_value is not None:
+                out[i] = (int(chk.schema_value()), None, 0.0)
+                continue
+            frame = made(chk.frame)
+            expr = chk.expr(frame) if chk.values is None else chk.values()
+            frame.select(expr.alias("v")).schema  # analysis only, no scan
+        except Exception as exc:  # the check cannot run; the rest still do
             out[i] = (None, str(exc).splitlines()[0], 0.0)
             continue
-        groups.setdefault(id(chk.frame), []).append((i, chk, expr))
-        frames[id(chk.frame)] = chk.frame
+        frames[id(frame)] = frame
+        groups.setdefault((id(frame), _aggregates if chk.values is None else distinct_counts), []).append((i, expr))
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        for result in pool.map(lambda key: _run_group(frames[key], groups[key]), list(groups)):
+        for result in pool.map(lambda group: _run_group(frames[group[0]], groups[group], group[1]), list(groups)):
             out.update(result)
     return out
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from masterbridge.operators import checks as q
 from masterbridge.operators.suite import run_suite, run_suites
 from masterbridge.plans import validation as v
-from masterbridge.plans.layers import Layers, build_layers
-from masterbridge.plans.staging import stage_securities
+from masterbridge.plans.layers import PublishedLayers, build_layers
+from masterbridge.plans.staging import stage_delivered, stage_securities
 from masterbridge.sources import read_as_delivered, read_source
 from masterbridge.sources.schemas import (
     ACCEPTED_CLASS_CODES,
@@ -278,14 +278,14 @@ def fallback_share_check(spark: SparkSession, source_dir: str, limit: float = v.
 def source_missing_from_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows with no mart row of the same id (NULL ids count)."""
     lay = build_layers(spark, source_dir)
-    agg = q.missing_keys(lay.securities, lay.mart, "sec_id", "SECURITY_ID").agg(q.row_count().alias("violations"))
+    agg = q.missing_keys(lay.securities, lay.mart, "sec_id", "SECURITY_ID").agg(q.rows_missing().alias("violations"))
     return agg.select("violations", _status(F.col("violations") == 0).alias("status"))
 
 
 def mart_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart rows with no raw row of the same id (NULL ids count)."""
     lay = build_layers(spark, source_dir)
-    agg = q.missing_keys(lay.mart, lay.securities, "SECURITY_ID", "sec_id").agg(q.row_count().alias("violations"))
+    agg = q.missing_keys(lay.mart, lay.securities, "SECURITY_ID", "sec_id").agg(q.rows_missing().alias("violations"))
     return agg.select("violations", _status(F.col("violations") == 0).alias("status"))
 
 
@@ -321,29 +321,28 @@ def suite_raw_asset_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def suite_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged securities suite (seven checks)."""
-    raw = read_source(spark, "securities", source_dir)
-    return run_suite(spark, "staging", v.staging_checks(stage_securities(raw), raw))
+    raw = read_as_delivered(spark, "securities", source_dir)
+    return run_suite(spark, "staging", v.staging_checks(stage_delivered(raw), raw))
 
 
 def suite_class_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The level-1 class map suite (six checks)."""
-    return run_suite(spark, "class_map", v.class_map_checks(build_layers(spark, source_dir).class_map))
+    return run_suite(spark, "class_map", v.suites(build_layers(spark, source_dir))["class_map"])
 
 
 def suite_strategy_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The level-2 strategy map suite (five checks)."""
-    return run_suite(spark, "strategy_map", v.strategy_map_checks(build_layers(spark, source_dir).strategy_map))
+    return run_suite(spark, "strategy_map", v.suites(build_layers(spark, source_dir))["strategy_map"])
 
 
 def suite_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart suite (nineteen checks)."""
-    return run_suite(spark, "mart", v.mart_checks(build_layers(spark, source_dir).mart))
+    return run_suite(spark, "mart", v.suites(build_layers(spark, source_dir))["mart"])
 
 
 def suite_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cross-layer reconciliation suite (four checks)."""
-    lay = build_layers(spark, source_dir)
-    return run_suite(spark, "reconciliation", v.reconciliation_checks(lay.mart, lay.securities, lay.staged_securities))
+    return run_suite(spark, "reconciliation", v.suites(build_layers(spark, source_dir))["reconciliation"])
 
 
 def source_schema_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,9 +368,4 @@ def validate_all_layers(spark: SparkSession, source_dir: str, run_id: int | None
 def validate_published_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """All seven suites over the raw tables and the maps and mart as they were
     published (`published_*` tables in the same folder); nothing is rebuilt."""
-    raw = read_as_delivered(spark, "securities", source_dir)
-    published = {name: read_as_delivered(spark, f"published_{name}", source_dir) for name in ("class_map", "strategy_map", "mart")}
-    lay = Layers(spark, source_dir, securities=raw, **published)
-    return run_suites(spark, v.suites(lay)).select("suite", "check_name", "category", "status", "observed")
-
-
+    return run_suites(spark, v.suites(PublishedLayers(spark, source_dir))).select("suite", "check_name", "category", "status", "observed")

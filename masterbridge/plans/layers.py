@@ -84,6 +84,11 @@ class Layers:
     def staged_securities(self) -> DataFrame:
         return stage_as_view(self.spark, self.source_dir, "securities")
 
+    @cached_property
+    def delivered_securities(self) -> DataFrame:
+        """Staged securities for checks, with the columns that the delivery allows."""
+        return staging.stage_delivered(self.securities)
+
     @cached_property
     def staged_classes(self) -> DataFrame:
         return stage_as_view(self.spark, self.source_dir, "asset_classes")
@@ -114,6 +119,14 @@ class Layers:
                                         self.fallback_label, class_rows, strategy_rows), f"{self.target}/mart")
 
 
+class PublishedLayers(Layers):
+    """Raw tables with the maps and mart that a past build published in the same folder; nothing is built."""
+
+    class_map = property(lambda self: read_as_delivered(self.spark, "published_class_map", self.source_dir))
+    strategy_map = property(lambda self: read_as_delivered(self.spark, "published_strategy_map", self.source_dir))
+    mart = property(lambda self: read_as_delivered(self.spark, "published_mart", self.source_dir))
+
+
 # By application, folder and settings: the state of the tables, and their layers.
 _BUILT: dict[tuple, tuple[tuple, Layers]] = {}
 

@@ -7,6 +7,7 @@ codegen stage. Staging is exposed as views, never stored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,19 @@ def stage_securities(raw: DataFrame) -> DataFrame:
     return raw.select(*stage_security_columns())
 
 
+def stage_delivered(raw: DataFrame) -> DataFrame:
+    """Staging for checks of a feed that may lack columns: staged columns that
+    need a missing one are left out instead of failing the whole."""
+    def possible(column) -> bool:
+        try:
+            raw.select(column)
+            return True
+        except AnalysisException:
+            return False
+
+    return raw.select(*[c for c in stage_security_columns() if possible(c)])
+
+
 def clean_asset_classes(raw: DataFrame) -> DataFrame:
     """The class tree's rows cleaned and typed, before flattening."""
     return raw.select(

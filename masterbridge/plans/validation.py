@@ -10,12 +10,13 @@ returned in the shape of the results history (one row per check per run).
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.operators import checks as q
-from masterbridge.operators.suite import Check, between, count_difference, positive, run_checks, run_suites
+from masterbridge.operators.suite import Check, Lazily, between, count_difference, made, positive, run_checks, run_suites, without_repeats
 from masterbridge.plans.layers import Layers
 from masterbridge.sources.schemas import (
     ACCEPTED_CLASS_CODES,
@@ -33,7 +34,7 @@ TYPE_LEAK_PATTERNS = ["EQ", "FI", "ALT", "BOND", "STK"]
 
 
 def _present(df: DataFrame, col: str) -> Check:
-    return Check(f"{col} present", "Schema", schema_value=lambda: int(q.column_exists(df, col)),
+    return Check(f"{col} present", "Schema", schema_value=lambda: int(q.column_exists(made(df), col)),
                  passes=positive)
 
 
@@ -41,13 +42,18 @@ def _agg(name: str, category: str, df: DataFrame, expr, **kw) -> Check:
     return Check(name, category, frame=df, expr=lambda _df: expr(), **kw)
 
 
+def _accepted(name: str, category: str, df: DataFrame, col: str, values: list[str]) -> Check:
+    """Distinct non-null values outside the accepted set."""
+    return Check(name, category, frame=df, values=lambda: q.outside(col, values))
+
+
 def raw_securities_checks(raw: DataFrame, bounds: tuple[int, int] = VOLUME_BOUNDS) -> list[Check]:
     cols = ["sec_id", "sec_name", "asset_cls_code", "cusip_num", "isin_code", "sub_asset_cls_code", "status_flag"]
     return [_present(raw, c) for c in cols] + [
         _agg("sec_id has no nulls", "Completeness", raw, lambda: q.null_count("sec_id")),
-        _agg("sec_id has no repeats", "Uniqueness", raw, lambda: q.rows_minus_distinct("sec_id")),
+        without_repeats("sec_id has no repeats", "Uniqueness", raw, "sec_id"),
         _agg("volume within bounds", "Volume", raw, q.row_count, passes=between(*bounds)),
-        _agg("status_flag within A or I", "Validity", raw, lambda: q.distinct_outside("status_flag", ["A", "I"])),
+        _accepted("status_flag within A or I", "Validity", raw, "status_flag", ["A", "I"]),
     ]
 
 
@@ -55,15 +61,15 @@ def raw_asset_class_checks(raw: DataFrame) -> list[Check]:
     cols = ["asset_cls_code", "asset_cls_name", "parent_cls_code", "hierarchy_level"]
     return [_present(raw, c) for c in cols] + [
         _agg("asset_cls_code has no nulls", "Completeness", raw, lambda: q.null_count("asset_cls_code")),
-        _agg("asset_cls_code has no repeats", "Uniqueness", raw, lambda: q.rows_minus_distinct("asset_cls_code")),
-        _agg("is_active within Y or N", "Validity", raw, lambda: q.distinct_outside("is_active", ["Y", "N"])),
+        without_repeats("asset_cls_code has no repeats", "Uniqueness", raw, "asset_cls_code"),
+        _accepted("is_active within Y or N", "Validity", raw, "is_active", ["Y", "N"]),
     ]
 
 
 def staging_checks(staged: DataFrame, raw: DataFrame) -> list[Check]:
     return [
         _agg("security_id has no nulls", "Completeness", staged, lambda: q.null_count("security_id")),
-        _agg("security_id has no repeats", "Uniqueness", staged, lambda: q.rows_minus_distinct("security_id")),
+        without_repeats("security_id has no repeats", "Uniqueness", staged, "security_id"),
         _agg("asset_class_code has no nulls", "Completeness", staged, lambda: q.null_count("asset_class_code")),
         _agg("currency is three letters", "Format", staged, lambda: q.length_mismatch("currency_iso", 3)),
         _agg("country is two letters", "Format", staged, lambda: q.length_mismatch("country_iso", 2)),
@@ -76,10 +82,10 @@ def class_map_checks(class_map: DataFrame, limit: float = FALLBACK_LIMIT) -> lis
     m = class_map
     return [
         _agg("source code has no nulls", "Completeness", m, lambda: q.null_count("source_asset_class_code")),
-        _agg("source code has no repeats", "Uniqueness", m, lambda: q.rows_minus_distinct("source_asset_class_code")),
+        without_repeats("source code has no repeats", "Uniqueness", m, "source_asset_class_code"),
         _agg("target class has no nulls", "Completeness", m, lambda: q.null_count("target_asset_class")),
         _agg("target code has no nulls", "Completeness", m, lambda: q.null_count("target_asset_class_code")),
-        _agg("method within known set", "Validity", m, lambda: q.distinct_outside("mapping_method", L1_METHODS)),
+        _accepted("method within known set", "Validity", m, "mapping_method", L1_METHODS),
         _agg("fallback share at most a fifth", "Business Rule", m,
              lambda: q.share_exceeds(F.col("mapping_method") == "FALLBACK", limit)),
     ]
@@ -89,11 +95,10 @@ def strategy_map_checks(strategy_map: DataFrame) -> list[Check]:
     m = strategy_map
     return [
         _agg("security_id has no nulls", "Completeness", m, lambda: q.null_count("security_id")),
-        _agg("security_id has no repeats", "Uniqueness", m, lambda: q.rows_minus_distinct("security_id")),
+        without_repeats("security_id has no repeats", "Uniqueness", m, "security_id"),
         _agg("target strategy has no nulls", "Completeness", m, lambda: q.null_count("target_strategy_code")),
         _agg("target description has no nulls", "Completeness", m, lambda: q.null_count("target_strategy_desc")),
-        _agg("method within known set", "Validity", m,
-             lambda: q.distinct_outside("strategy_mapping_method", L2_METHODS)),
+        _accepted("method within known set", "Validity", m, "strategy_mapping_method", L2_METHODS),
     ]
 
 
@@ -104,12 +109,10 @@ def mart_checks(mart: DataFrame, accepted_classes: list[str] = ACCEPTED_CLASS_CO
     out = [_present(mart, c) for c in present]
     out += [_agg(f"{c} has no nulls", "Completeness", mart, (lambda c=c: q.null_count(c))) for c in required]
     out += [
-        _agg("SECURITY_ID has no repeats", "Uniqueness", mart, lambda: q.rows_minus_distinct("SECURITY_ID")),
-        _agg("ASSET_CLASS_CODE accepted", "Validity", mart,
-             lambda: q.distinct_outside("ASSET_CLASS_CODE", accepted_classes)),
-        _agg("SECURITY_TYPE accepted", "Validity", mart,
-             lambda: q.distinct_outside("SECURITY_TYPE", ACCEPTED_SECURITY_TYPES)),
-        _agg("STATUS accepted", "Validity", mart, lambda: q.distinct_outside("STATUS", ACCEPTED_STATUSES)),
+        without_repeats("SECURITY_ID has no repeats", "Uniqueness", mart, "SECURITY_ID"),
+        _accepted("ASSET_CLASS_CODE accepted", "Validity", mart, "ASSET_CLASS_CODE", accepted_classes),
+        _accepted("SECURITY_TYPE accepted", "Validity", mart, "SECURITY_TYPE", ACCEPTED_SECURITY_TYPES),
+        _accepted("STATUS accepted", "Validity", mart, "STATUS", ACCEPTED_STATUSES),
         _agg("no source naming in ASSET_CLASS", "Business Rule", mart,
              lambda: q.pattern_hits("ASSET_CLASS", CLASS_LEAK_PATTERNS)),
         _agg("no source naming in SECURITY_TYPE", "Business Rule", mart,
@@ -119,37 +122,46 @@ def mart_checks(mart: DataFrame, accepted_classes: list[str] = ACCEPTED_CLASS_CO
 
 
 def reconciliation_checks(mart: DataFrame, raw: DataFrame, staged: DataFrame) -> list[Check]:
-    missing = q.missing_keys(raw, mart, "sec_id", "SECURITY_ID")
-    orphans = q.missing_keys(mart, raw, "SECURITY_ID", "sec_id")
+    missing = Lazily(lambda: q.missing_keys(made(raw), made(mart), "sec_id", "SECURITY_ID"))
+    orphans = Lazily(lambda: q.missing_keys(made(mart), made(raw), "SECURITY_ID", "sec_id"))
     return [
         count_difference("mart rows equal source rows", "Reconciliation", mart, raw),
         count_difference("mart rows equal staged rows", "Reconciliation", mart, staged),
-        _agg("no source security missing from mart", "Reconciliation", missing, q.row_count),
-        _agg("no mart security without a source", "Reconciliation", orphans, q.row_count),
+        _agg("no source security missing from mart", "Reconciliation", missing, q.rows_missing),
+        _agg("no mart security without a source", "Reconciliation", orphans, q.rows_missing),
     ]
 
 
-def suites(layers: Layers) -> dict[str, list[Check]]:
+def frames(layers: Layers) -> dict[str, Lazily]:
+    """The layers as the checks read them. One that can't be read or built is an
+    error of its own checks only."""
+    names = ["securities", "asset_classes", "classifications", "delivered_securities", "staged_classes", "class_map", "strategy_map", "mart"]
+    return {name: Lazily(partial(getattr, layers, name)) for name in names}
+
+
+def suites(layers: Layers, given: dict[str, Lazily] | None = None) -> dict[str, list[Check]]:
     """The seven standard suites over one build."""
+    f = given or frames(layers)
     return {
-        "raw_securities": raw_securities_checks(layers.securities),
-        "raw_asset_classes": raw_asset_class_checks(layers.asset_classes),
-        "staging": staging_checks(layers.staged_securities, layers.securities),
-        "class_map": class_map_checks(layers.class_map),
-        "strategy_map": strategy_map_checks(layers.strategy_map),
-        "mart": mart_checks(layers.mart),
-        "reconciliation": reconciliation_checks(layers.mart, layers.securities, layers.staged_securities),
+        "raw_securities": raw_securities_checks(f["securities"]),
+        "raw_asset_classes": raw_asset_class_checks(f["asset_classes"]),
+        "staging": staging_checks(f["delivered_securities"], f["securities"]),
+        "class_map": class_map_checks(f["class_map"]),
+        "strategy_map": strategy_map_checks(f["strategy_map"]),
+        "mart": mart_checks(f["mart"]),
+        "reconciliation": reconciliation_checks(f["mart"], f["securities"], f["delivered_securities"]),
     }
 
 
-def _repeated_values(df: DataFrame, col: str) -> DataFrame:
+def _repeated_values(df: DataFrame | Lazily, col: str) -> Lazily:
     """One row per non-null value seen more than once."""
-    return q.duplicate_keys(df, col)
+    return Lazily(lambda: q.duplicate_keys(made(df), col))
 
 
-def source_tests(layers: Layers) -> list[Check]:
+def source_tests(layers: Layers, given: dict[str, Lazily] | None = None) -> list[Check]:
     """Declared tests of the three raw sources."""
-    s, a, c = layers.securities, layers.asset_classes, layers.classifications
+    f = given or frames(layers)
+    s, a, c = f["securities"], f["asset_classes"], f["classifications"]
     return [
         Check("unique_securities_sec_id", "declared", frame=_repeated_values(s, "sec_id"), expr=lambda d: q.row_count()),
         Check("not_null_securities_sec_id", "declared", frame=s, expr=lambda d: q.null_count("sec_id")),
@@ -160,10 +172,12 @@ def source_tests(layers: Layers) -> list[Check]:
     ]
 
 
-def model_tests(layers: Layers, accepted_classes: list[str] = ACCEPTED_CLASS_CODES) -> list[Check]:
+def model_tests(layers: Layers, accepted_classes: list[str] = ACCEPTED_CLASS_CODES,
+                given: dict[str, Lazily] | None = None) -> list[Check]:
     """Declared tests of the staged, mapped and mart models, including the
     severity-tagged expression rules and the equal-row-count rule."""
-    ss, sc, l1, mart = layers.staged_securities, layers.staged_classes, layers.class_map, layers.mart
+    f = given or frames(layers)
+    ss, sc, l1, mart = f["delivered_securities"], f["staged_classes"], f["class_map"], f["mart"]
 
     def unique(model, df, col):
         return Check(f"unique_{model}_{col.lower()}", "declared", frame=_repeated_values(df, col),
@@ -173,8 +187,7 @@ def model_tests(layers: Layers, accepted_classes: list[str] = ACCEPTED_CLASS_COD
         return Check(f"not_null_{model}_{col.lower()}", "declared", frame=df, expr=lambda d: q.null_count(col))
 
     def accepted(model, df, col, values):
-        return Check(f"accepted_values_{model}_{col.lower()}", "declared", frame=df,
-                     expr=lambda d: q.distinct_outside(col, values))
+        return _accepted(f"accepted_values_{model}_{col.lower()}", "declared", df, col, values)
 
     return [
         unique("stg_securities", ss, "security_id"),
@@ -210,7 +223,8 @@ def model_tests(layers: Layers, accepted_classes: list[str] = ACCEPTED_CLASS_COD
 
 def declared_tests(spark: SparkSession, layers: Layers) -> DataFrame:
     """All thirty declared tests: test_name, failures, severity, status."""
-    res = run_checks(spark, "declared", source_tests(layers) + model_tests(layers))
+    f = frames(layers)
+    res = run_checks(spark, "declared", source_tests(layers, f) + model_tests(layers, given=f))
     return res.select(F.col("check_name").alias("test_name"), F.col("observed").alias("failures"),
                       "severity", "status")
 
@@ -236,7 +250,8 @@ def as_results(res: DataFrame, runner: str, run_id: int, run_started_at: datetim
 def validate_layers(spark: SparkSession, layers: Layers, run_id: int, run_started_at: datetime) -> DataFrame:
     """Every declared test and all seven suites, one history row per check.
     Checks on the same layer, declared or suite, share one scan."""
-    res = run_suites(spark, {"declared": source_tests(layers) + model_tests(layers)} | suites(layers))
+    f = frames(layers)
+    res = run_suites(spark, {"declared": source_tests(layers, f) + model_tests(layers, given=f)} | suites(layers, f))
     declared = as_results(res.where(F.col("suite") == "declared"), "declared", run_id, run_started_at)
     suite_rows = as_results(res.where(F.col("suite") != "declared"), "suite", run_id, run_started_at)
     return declared.unionByName(suite_rows)
