@@ -13,7 +13,7 @@ from masterbridge.operators.checks import freshness
 from masterbridge.operators.ordered import overlap_flags, prior_max
 from masterbridge.plans.master import fold_into_master
 from masterbridge.plans.staging import TYPED_SECURITY_COLUMNS, stage_securities
-from masterbridge.sources import read_source, workspace
+from masterbridge.sources import publish_table, read_source, workspace
 
 # Point in time for freshness and as-of views when the caller passes none.
 DEFAULT_AS_OF = datetime(2027, 1, 1)
@@ -73,17 +73,9 @@ def rejection_reason(feed: DataFrame) -> Column:
 def quarantine(feed: DataFrame, target: str) -> dict[str, DataFrame]:
     """Split the feed into staged valid rows and quarantined rows with their
     reason, writing both; every raw row lands in exactly one of them."""
-    tagged = feed.withColumn("reason", rejection_reason(feed)).persist()
-    try:
-        bad = tagged.where(F.col("reason").isNotNull())
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
-        bad.write.mode("overwrite").parquet(f"{target}/quarantined")
-        stage_securities(good).write.mode("overwrite").parquet(f"{target}/staged")
-    finally:
-        tagged.unpersist()
-    spark = feed.sparkSession
-    return {"quarantined": spark.read.parquet(f"{target}/quarantined"),
-            "staged": spark.read.parquet(f"{target}/staged")}
+    reason = rejection_reason(feed)
+    return {"quarantined": publish_table(feed.withColumn("reason", reason).where("reason is not null"), f"{target}/quarantined"),
+            "staged": publish_table(stage_securities(feed.where(reason.isNull())), f"{target}/staged")}
 
 
 def quarantine_invalid_securities(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -66,8 +66,12 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
     joined = lookup_join(securities, l1, "asset_class_code", lookup_rows=class_map_rows)
     if fill_unmapped:
         joined = with_fallback_class(joined, fallback_label)
-    joined = lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows)
-    out = joined.select(
+    return mart_rows(lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows), run_ts)
+
+
+def mart_rows(mapped: DataFrame, run_ts: datetime) -> DataFrame:
+    """Staged rows with their class (`_m_...`) and strategy (`_s_...`) as the contract wants them."""
+    out = mapped.select(
         F.col("security_id").alias("SECURITY_ID"),
         F.col("cusip").alias("CUSIP"),
         F.col("isin").alias("ISIN"),

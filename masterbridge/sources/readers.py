@@ -75,7 +75,7 @@ def table_state(spark: SparkSession, location: str, name: str) -> tuple:
 
 
 # Editable mapping seeds: a few dozen rows that do not grow with the feed.
-FIXED_SIZE_TABLES = {"class_crosswalk", "strategy_crosswalk"}
+FIXED_SIZE_TABLES = {"class_crosswalk", "strategy_crosswalk", "class_crosswalk_edited", "strategy_crosswalk_edited"}
 
 
 def read_source(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
@@ -153,14 +153,14 @@ def load_crosswalk(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return apply_declared_types(df, types)
 
 
-def load_class_crosswalk(spark: SparkSession, location: str, read=None) -> DataFrame:
+def load_class_crosswalk(spark: SparkSession, location: str, read=None, name: str = "class_crosswalk") -> DataFrame:
     """The class crosswalk seed with declared column types."""
-    return load_crosswalk((read or read_source)(spark, "class_crosswalk", location), CLASS_CROSSWALK_TYPES)
+    return load_crosswalk((read or read_source)(spark, name, location), CLASS_CROSSWALK_TYPES)
 
 
-def load_strategy_crosswalk(spark: SparkSession, location: str, read=None) -> DataFrame:
+def load_strategy_crosswalk(spark: SparkSession, location: str, read=None, name: str = "strategy_crosswalk") -> DataFrame:
     """The strategy crosswalk seed with declared column types."""
-    return load_crosswalk((read or read_source)(spark, "strategy_crosswalk", location), STRATEGY_CROSSWALK_TYPES)
+    return load_crosswalk((read or read_source)(spark, name, location), STRATEGY_CROSSWALK_TYPES)
 
 
 def read_crosswalk_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:

@@ -44,6 +44,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "strategy_crosswalk": all_strings(STRATEGY_CROSSWALK_COLUMNS),
 }
 
+# Rows that were sent again, and crosswalks after an edit, look like the first ones.
+RAW_SCHEMAS |= {"securities_resent": RAW_SCHEMAS["securities"], "class_crosswalk_edited": RAW_SCHEMAS["class_crosswalk"],
+                "strategy_crosswalk_edited": RAW_SCHEMAS["strategy_crosswalk"]}
+
 # Typed crosswalks as the seeds declare them: text kept exactly, priority int.
 CLASS_CROSSWALK_TYPES = {c: "string" for c in CLASS_CROSSWALK_COLUMNS} | {"mapping_priority": "int"}
 STRATEGY_CROSSWALK_TYPES = {c: "string" for c in STRATEGY_CROSSWALK_COLUMNS} | {"mapping_priority": "int"}
