@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from masterbridge.functions import SECURITY_TYPE_GROUPS, recognised_codes
 from masterbridge.operators.hierarchy import tree_anomalies
 from masterbridge.operators.joins import anti_join, lookup_join
+from masterbridge.operators.ranking import asc, best_per_key, sort_key
 from masterbridge.plans import mapping as mp
 from masterbridge.plans.layers import build_layers, sources_state, stage_as_view, staged_view
-from masterbridge.plans.mart import DEFAULT_RUN_TS, remap
+from masterbridge.plans.mart import DEFAULT_RUN_TS, remap, with_maps
 from masterbridge.plans.staging import clean_asset_classes
 from masterbridge.sources import (
     load_class_crosswalk as _load_class_crosswalk,
     load_strategy_crosswalk as _load_strategy_crosswalk,
+    publish_table,
     published_folder,
     read_source,
     workspace,
@@ -187,36 +189,87 @@ def edit_impact(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     return out
 
 
+def affected_by_edit(staged: DataFrame, old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Staged rows of the securities that an edit may change. `old` and `new` are
+    a class map and a strategy crosswalk each.
+
+    The feed has few different pairs of class and strategy code. They are mapped both
+    ways, and only securities with a pair that comes out differently are passed on."""
+    codes = ["asset_class_code", "sub_asset_class_code"]
+    named = staged.withColumn("_pair", F.to_json(F.struct(*codes)))
+    pairs = named.select(F.col("_pair").alias("security_id"), *codes).distinct()
+
+    def outcome(class_map: DataFrame, crosswalk: DataFrame) -> DataFrame:
+        best = mp.map_strategy(pairs, class_map, crosswalk, DEFAULT_RUN_TS).drop("mapped_at")
+        best = best.select("security_id", F.struct(*[c for c in best.columns if c != "security_id"]).alias("_strategy"))
+        classed = lookup_join(pairs, mp.class_lookup(class_map), "asset_class_code")
+        return lookup_join(classed, best, "security_id").select("security_id", F.struct("_m_code", "_m_class", "_m_method", "_strategy").alias("outcome"))
+
+    before, after = outcome(*old), outcome(*new).withColumnRenamed("outcome", "new_outcome")
+    changed = before.join(after, "security_id").where(~F.col("outcome").eqNullSafe(F.col("new_outcome"))).select(F.col("security_id").alias("_pair"))
+    hit = lookup_join(named, changed, "_pair", "inner")
+    known = lookup_join(staged, hit.where("security_id is not null").select("security_id").distinct(), "security_id", "inner")
+    return known.unionByName(hit.where("security_id is null").drop("_pair"))
+
+
 def crosswalk_edit_impact(spark: SparkSession, source_dir: str, class_crosswalk: DataFrame | None = None,
                           strategy_crosswalk: DataFrame | None = None) -> DataFrame:
-    """Securities whose target class, strategy or rule changes when the
-    crosswalks are replaced by edited versions. Without edits given, the
-    edit applied is: every key's winning row removed from the class
-    crosswalk, so those codes fall to their next-best row or a lower tier."""
+    """Securities whose target class, strategy or rule changes when the crosswalks
+    are replaced by edited versions: those given, or else the files after an
+    edit, `class_crosswalk_edited` and `strategy_crosswalk_edited`. Nothing is published."""
+    lay = build_layers(spark, source_dir)
+    if class_crosswalk is None and strategy_crosswalk is None:
+        class_crosswalk = _load_class_crosswalk(spark, source_dir, name="class_crosswalk_edited")
+        strategy_crosswalk = _load_strategy_crosswalk(spark, source_dir, name="strategy_crosswalk_edited")
+    edited_map = lay.class_map if class_crosswalk is None else publish_table(
+        mp.map_asset_class(lay.staged_classes, class_crosswalk, DEFAULT_RUN_TS), workspace(spark, "edited-class-map"))
+    old, new = (lay.class_map, lay.strategy_crosswalk), (edited_map, strategy_crosswalk or lay.strategy_crosswalk)
+    rows = affected_by_edit(lay.staged_securities.select("security_id", "asset_class_code", "sub_asset_class_code"), old, new)
+    rows = publish_table(rows, workspace(spark, "edited-securities"))
+
+    def mapped(class_map: DataFrame, crosswalk: DataFrame) -> DataFrame:
+        strategies = mp.map_strategy(rows, class_map, crosswalk, DEFAULT_RUN_TS)
+        return with_maps(rows, class_map, strategies).select(
+            F.col("security_id").alias("SECURITY_ID"), F.col("_m_code").alias("ASSET_CLASS_CODE"), F.col("_m_class").alias("ASSET_CLASS"),
+            F.col("_s_code").alias("STRATEGY_CODE"), F.col("_s_desc").alias("STRATEGY_DESCRIPTION"), F.col("_m_method").alias("_L1_MAPPING_METHOD"),
+            F.col("_s_method").alias("_L2_MAPPING_METHOD"), F.col("asset_class_code").alias("_SOURCE_ASSET_CLASS_CODE"))
+
+    return edit_impact(mapped(*old), mapped(*new))
+
+
+def propose_class_crosswalk_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A target class for each unmapped class code: the one that the strategies of
+    most of its securities belong to (`backing`; ties go to the lowest code)."""
     lay = build_layers(spark, source_dir)
-    if class_crosswalk is None:
-        winners = mp.winning_class_rows(lay.class_crosswalk).drop("duplicates")
-        class_crosswalk = lay.class_crosswalk.exceptAll(winners)
-    if strategy_crosswalk is None:
-        strategy_crosswalk = lay.strategy_crosswalk
-    tables = remap(lay.staged_securities, lay.staged_classes, class_crosswalk, strategy_crosswalk,
-                   workspace(spark, "edit"), DEFAULT_RUN_TS)
-    return edit_impact(lay.mart, tables["mart"])
+    unmapped = unmapped_class_codes(spark, source_dir).where("source_asset_class_code is not null").drop("securities")
+    order = sort_key(asc("mapping_priority"), asc("target_strategy_code"), asc("target_asset_class_code"))
+    owners = best_per_key(lay.strategy_crosswalk.where("source_strategy_code is not null").select(
+        F.col("source_strategy_code").alias("sub_asset_class_code"), "target_asset_class_code", "target_strategy_code", "mapping_priority"),
+        ["sub_asset_class_code"], order).where("target_asset_class_code is not null").select("sub_asset_class_code", "target_asset_class_code")
+    staged = lay.staged_securities.where("security_id is not null").select(
+        "security_id", F.col("asset_class_code").alias("source_asset_class_code"), "sub_asset_class_code")
+    # One vote per security and class, however often it was delivered.
+    votes = lookup_join(lookup_join(staged, unmapped.select("source_asset_class_code"), "source_asset_class_code", "inner"),
+                        owners, "sub_asset_class_code", "inner").drop("sub_asset_class_code").distinct()
+    counts = votes.groupBy("source_asset_class_code", "target_asset_class_code").agg(F.count(F.lit(1)).alias("backing"))
+    winner = best_per_key(counts, ["source_asset_class_code"], sort_key(asc(-F.col("backing")), asc("target_asset_class_code")))
+    voters = votes.select("source_asset_class_code", "security_id").distinct().groupBy("source_asset_class_code").agg(F.count(F.lit(1)).alias("with_strategy"))
+    return lookup_join(lookup_join(unmapped, winner, "source_asset_class_code"), voters, "source_asset_class_code").select(
+        "source_asset_class_code", "reason", F.col("target_asset_class_code").alias("proposed_target_code"),
+        F.coalesce("backing", F.lit(0)).alias("backing"), F.coalesce("with_strategy", F.lit(0)).alias("with_strategy"))
 
 
 def strategy_class_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mart securities whose direct strategy belongs to another target class
-    than their level-1 class, counted per (class, strategy's class, strategy):
+    """Mart securities whose direct strategy belongs to other target classes
+    than their level-1 class, counted per (class, strategy's classes, strategy):
     the mapping keeps them DIRECT, so the target system receives a strategy
-    outside the security's class."""
+    outside the security's class. A strategy may belong to several classes."""
     lay = build_layers(spark, source_dir)
     owners = lay.strategy_crosswalk.where(F.col("target_strategy_code").isNotNull()).groupBy(
-        "target_strategy_code").agg(F.min("target_asset_class_code").alias("strategy_class_code"))
-    direct = lay.mart.where(F.col("_L2_MAPPING_METHOD") == "DIRECT").select(
-        "ASSET_CLASS_CODE", F.col("STRATEGY_CODE").alias("target_strategy_code"))
+        "target_strategy_code").agg(F.array_sort(F.collect_set("target_asset_class_code")).alias("strategy_class_codes"))
+    direct = lay.mart.where(F.col("_L2_MAPPING_METHOD") == "DIRECT").groupBy(
+        F.col("ASSET_CLASS_CODE").alias("asset_class_code"), F.col("STRATEGY_CODE").alias("target_strategy_code")).agg(F.count(F.lit(1)).alias("securities"))
     joined = lookup_join(direct, owners, "target_strategy_code")
-    clash = ~F.col("ASSET_CLASS_CODE").eqNullSafe(F.col("strategy_class_code"))
-    return (joined.where(clash)
-            .groupBy(F.col("ASSET_CLASS_CODE").alias("asset_class_code"), "strategy_class_code",
-                     F.col("target_strategy_code").alias("strategy_code"))
-            .agg(F.count(F.lit(1)).alias("securities")))
+    belongs = F.coalesce(F.array_contains("strategy_class_codes", F.col("asset_class_code")), F.lit(False))
+    return joined.where(~belongs).select("asset_class_code", F.array_join("strategy_class_codes", ", ").alias("strategy_class_code"),
+                                         F.col("target_strategy_code").alias("strategy_code"), "securities")

@@ -4,12 +4,14 @@ profiling, freshness and classification history."""
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masterbridge.functions import conversion_fails, epoch_micros, from_epoch_micros, normalize_code, strict_cast
+from masterbridge.functions import conversion_fails, epoch_micros, from_epoch_micros, micros_between, normalize_code, strict_cast
 from masterbridge.operators.checks import freshness
+from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.ordered import overlap_flags, prior_max
 from masterbridge.plans.master import fold_into_master
 from masterbridge.plans.staging import TYPED_SECURITY_COLUMNS, stage_securities
@@ -141,6 +143,41 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime = DEF
     return out
 
 
+def load_gaps(loads: DataFrame, warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
+    """Times between neighbouring loads of a source that are longer than `warn_hours`
+    (a day or more). `loads` has `source_name` and `at`.
+
+    Such a gap never lies within a day, so only the first and last load of each day
+    matter: one row per source and day, however many rows were delivered."""
+    days = loads.where("at is not null").groupBy("source_name", F.to_date("at").alias("day")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    order = Window.partitionBy("source_name").orderBy("day")
+    gaps = days.select("source_name", F.lag("last").over(order).alias("last_load"), F.col("first").alias("next_load"))
+    hours = micros_between("last_load", "next_load") / 3.6e9
+    return gaps.withColumn("hours", hours).where(F.col("hours") > warn_hours).withColumn(
+        "status", F.when(F.col("hours") > error_hours, "error").otherwise("warn"))
+
+
+def feed_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every period in which a raw source delivered nothing for longer than its freshness limits."""
+    loads = [read_source(spark, name, source_dir).select(F.lit(name).alias("source_name"), strict_cast("_loaded_at", "timestamp_ntz", "_loaded_at as timestamp").alias("at"))
+             for name in FRESHNESS_SOURCES]
+    return load_gaps(reduce(DataFrame.unionByName, loads))
+
+
+def scheme_variants(classifications: DataFrame) -> DataFrame:
+    """Every raw spelling of each scheme with its rows, and how many spellings the scheme has."""
+    raw = classifications.where("classification_scheme is not null").groupBy(F.col("classification_scheme").alias("raw_scheme")).agg(F.count(F.lit(1)).alias("rows"))
+    named = raw.withColumn("classification_scheme", normalize_code("raw_scheme"))
+    spellings = named.groupBy("classification_scheme").agg(F.count(F.lit(1)).alias("spellings"))
+    return lookup_join(named, spellings, "classification_scheme", "inner").select(
+        "raw_scheme", "classification_scheme", "spellings", "rows", (F.col("raw_scheme") != F.col("classification_scheme")).alias("needs_fix"))
+
+
+def classification_scheme_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings of the classification schemes, to be mended in the feed."""
+    return scheme_variants(read_source(spark, "security_classifications", source_dir))
+
+
 def _classifications(spark: SparkSession, source_dir: str, current_only: bool = False) -> DataFrame:
     c = read_source(spark, "security_classifications", source_dir)
     if current_only:

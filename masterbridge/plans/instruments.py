@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterbridge.functions.text import SPACE_SEPARATORS
 from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.links import linked_groups
 from masterbridge.plans.staging import stage_securities
-from masterbridge.sources import read_source
+from masterbridge.plans.master import version_order
+from masterbridge.plans.versions import STATE_COLUMNS
+from masterbridge.sources import publish_table, published_folder, read_source
 
+# White space at the ends of identifiers: space separators, tabs and line ends.
+OUTER_SPACE = "".join(map(chr, SPACE_SEPARATORS)) + "\t\n\x0b\x0c\r\x85\u2028\u2029"
 IDENTIFIER_LENGTHS = {"cusip": 9, "isin": 12, "sedol": 7}
 
 
@@ -39,3 +44,47 @@ def link_duplicate_securities(spark: SparkSession, source_dir: str) -> DataFrame
     """Ids of the feed and of rows sent again that stand for the same instrument."""
     feed = read_source(spark, "securities", source_dir).unionByName(read_source(spark, "securities_resent", source_dir))
     return shared_identifiers(stage_securities(feed))
+
+
+def merged(feed: DataFrame, resent: DataFrame) -> DataFrame:
+    """One row per instrument: its ids, and of every column the newest value that isn't
+    blank. Of equally new values, one that was sent again counts.
+
+    Each column is a maximum over (recency, value), so each task passes on one row
+    per instrument, however many deliveries it has."""
+    groups = shared_identifiers(stage_securities(feed.unionByName(resent))).select(F.col("security_id").alias("sec_id"), "group_id")
+    rows = feed.withColumn("_resent", F.lit(0)).unionByName(resent.withColumn("_resent", F.lit(1))).where("sec_id is not null")
+    rows = lookup_join(rows, groups, "sec_id").withColumn("instrument_id", F.coalesce("group_id", "sec_id"))
+    recency = version_order(F.col("modify_ts"), F.col("_loaded_at"))
+    newest = [F.max(F.when(F.btrim(c, F.lit(OUTER_SPACE)) != "", F.struct(recency.alias("order"), "_resent", F.col(c).alias("value"))))["value"].alias(c) for c in STATE_COLUMNS]
+    return rows.groupBy("instrument_id").agg(F.array_sort(F.collect_set("sec_id")).alias("merged_ids"), *newest)
+
+
+def merge_duplicate_securities(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every instrument of the feed once, published as `merged_securities`."""
+    both = merged(read_source(spark, "securities", source_dir), read_source(spark, "securities_resent", source_dir))
+    return publish_table(both, f"{target or published_folder(spark, source_dir)}/merged_securities")
+
+
+def restored_cusips(staged: DataFrame) -> DataFrame:
+    """Every unsound CUSIP (not nine digits and letters) with the one to use instead.
+
+    It is the same without white space, or part of a US or Canadian ISIN, or lost its
+    leading zeros; otherwise it is lost. Missing ones without such an ISIN are left out."""
+    cusip, isin = (F.btrim(c, F.lit(OUTER_SPACE)) for c in ("cusip", "isin"))
+
+    def sound(c: Column) -> Column:
+        return F.coalesce(is_clean(c) & (F.length(c) == 9), F.lit(False))
+
+    rules = [("trimmed", sound(cusip), cusip),
+             ("from_isin", is_clean(isin) & (F.length(isin) == 12) & F.left(isin, F.lit(2)).isin("US", "CA"), F.substring(isin, 3, 9)),
+             ("padded", is_clean(cusip) & (F.length(cusip) < 9), F.lpad(cusip, 9, "0")),
+             ("lost", cusip != "", F.lit(None))]
+    found = F.coalesce(*[F.when(applies, F.struct(code.cast("string").alias("restored_cusip"), F.lit(method).alias("method"))) for method, applies, code in rules])
+    rows = staged.select("security_id", "cusip", "isin").where(~sound(F.col("cusip"))).distinct()
+    return rows.withColumn("found", found).where("found is not null").select("security_id", "cusip", "isin", "found.restored_cusip", "found.method")
+
+
+def restore_cusips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CUSIPs that spreadsheets damaged or the feed lacks, restored where possible."""
+    return restored_cusips(stage_securities(read_source(spark, "securities", source_dir)))

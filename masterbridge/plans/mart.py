@@ -50,23 +50,28 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
     audit columns naming the rule that fired. A class code without a level-1
     row leaves the class NULL, or with `fill_unmapped` takes the fallback
     class."""
-    l1 = class_lookup(class_map)
-    l2 = strategy_map.where(F.col("security_id").isNotNull()).select(
-        "security_id",
-        F.col("target_strategy_code").alias("_s_code"),
-        F.col("target_strategy_desc").alias("_s_desc"),
-        F.col("strategy_mapping_method").alias("_s_method"),
-    )
     # Staged columns the mart does not emit still have to convert: an observed
     # metric over them keeps their casts in this job, so a bad value fails
     # the build without another scan.
     unused = [c for c in ("sector_code", "created_at", "updated_at", "loaded_at") if c in securities.columns]
     if unused:
         securities = securities.observe(Observation("staged_casts"), *[F.count(c).alias(c) for c in unused])
-    joined = lookup_join(securities, l1, "asset_class_code", lookup_rows=class_map_rows)
+    return mart_rows(with_maps(securities, class_map, strategy_map, fill_unmapped, fallback_label, class_map_rows, strategy_map_rows), run_ts)
+
+
+def with_maps(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, fill_unmapped: bool = False,
+              fallback_label: str = FALLBACK_LABEL, class_map_rows: int | None = None, strategy_map_rows: int | None = None) -> DataFrame:
+    """Staged rows with their class (`_m_...`) and strategy (`_s_...`) looked up in both maps."""
+    l2 = strategy_map.where(F.col("security_id").isNotNull()).select(
+        "security_id",
+        F.col("target_strategy_code").alias("_s_code"),
+        F.col("target_strategy_desc").alias("_s_desc"),
+        F.col("strategy_mapping_method").alias("_s_method"),
+    )
+    joined = lookup_join(securities, class_lookup(class_map), "asset_class_code", lookup_rows=class_map_rows)
     if fill_unmapped:
         joined = with_fallback_class(joined, fallback_label)
-    return mart_rows(lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows), run_ts)
+    return lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows)
 
 
 def mart_rows(mapped: DataFrame, run_ts: datetime) -> DataFrame:

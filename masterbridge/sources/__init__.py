@@ -22,6 +22,7 @@ from masterbridge.sources.sinks import (
     publish_table,
     publish_view,
     published_folder,
+    published_from,
     read_published,
     table_versions,
     workspace,
@@ -41,6 +42,7 @@ __all__ = [
     "publish_table",
     "publish_view",
     "published_folder",
+    "published_from",
     "read_as_delivered",
     "read_crosswalk_csv",
     "read_csv_feed",

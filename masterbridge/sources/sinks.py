@@ -77,23 +77,30 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(versions[-1])
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
+def published_from(spark: SparkSession, path: str) -> str | None:
+    """The `origin` noted with the current version of a published table."""
+    versions = table_versions(spark, path)
+    return versions[-1].rpartition("-")[2] if versions else None
+
+
+def publish_table(df: DataFrame, path: str, origin: str = "") -> DataFrame:
     """Fully replace the table at `path` and return it read back from storage,
     which also cuts the lineage for the jobs that read it next.
 
     Every version has a folder of its own below `path` and counts only once its
     write has completed. So readers never see half a table, a failed write
-    leaves the table as it was, and who reads an old version can finish."""
-    return publish_counted(df, path)[0]
+    leaves the table as it was, and who reads an old version can finish. `origin`
+    (letters and digits) notes what it was made from; see `published_from`."""
+    return publish_counted(df, path, origin)[0]
 
 
-def publish_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+def publish_counted(df: DataFrame, path: str, origin: str = "") -> tuple[DataFrame, int]:
     """`publish_table`, also returning the number of rows written (an observed
     metric of the write itself, so no extra job)."""
     spark = df.sparkSession
     versions = table_versions(spark, path)
     number = int(versions[-1].rpartition("/v")[2].partition("-")[0]) + 1 if versions else 1
-    version = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    version = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}-{origin}"
     obs = Observation("published")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(version)
     return spark.read.parquet(version), int(obs.get["rows"])
