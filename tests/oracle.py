@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["securities", "asset_classes", "security_classifications", "class_crosswalk",
-          "strategy_crosswalk", "test_results"]
+          "strategy_crosswalk", "test_results", "securities_resent"]
 
 
 def duck(sf_dir: str):
@@ -26,6 +26,8 @@ def duck(sf_dir: str):
 
 
 def norm(v):
+    if isinstance(v, list):
+        return ",".join(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -4,12 +4,12 @@ running that statement over the same tables."""
 import pytest
 
 from conftest import data_dir
-from masterbridge.plans import build_jobs, check_jobs, feed_jobs, history
+from masterbridge.plans import build_jobs, check_jobs, feed_jobs, guaranteed, history, instruments, versions
 from masterbridge.plans.reference_sql import available, statement
 from masterbridge.streaming import feed_stream
 from oracle import assert_same
 
-MODULES = [build_jobs, check_jobs, feed_jobs, history, feed_stream]
+MODULES = [build_jobs, check_jobs, feed_jobs, guaranteed, history, instruments, versions, feed_stream]
 
 
 def job(name):
