@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,41 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like `stored` whose tables are removed at the end. What is
+    returned from inside must be stored elsewhere by then."""
+    folder = workspace(spark, label)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+# Ids that may be broadcast, so that texts needn't be shuffled to find them.
+BROADCAST_IDS = 2_000_000
+
+
+def with_rows_of(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Documents joined to `found`, by doc_id. Only texts that have a row there are
+    shuffled, unless these are too many; with how='left' the others keep nulls."""
+    ids = found.select("doc_id").distinct()
+    if ids.count() > BROADCAST_IDS:
+        return docs.join(found, "doc_id", how)
+    own = docs.join(F.broadcast(ids), "doc_id", "left_semi").join(found, "doc_id")
+    if how == "inner":
+        return own
+    rest = docs.join(F.broadcast(ids), "doc_id", "left_anti")
+    return own.unionByName(rest.withColumns({f.name: F.lit(None).cast(f.dataType) for f in found.schema if f.name != "doc_id"}))
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of a string column in blocks of whole rows.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterbridge.llm.common import stored
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stored: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """`id` and `component` (the smallest id reachable) of every node that has
     an edge to another one. `edges` has columns `a` and `b` of type long.
 

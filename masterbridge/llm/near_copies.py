@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterbridge.llm.common import read_table, stored, text_blocks
+from masterbridge.llm.common import BROADCAST_IDS, read_table, scratch, stored, text_blocks, with_rows_of
 from masterbridge.llm.components import connected_components
 from masterbridge.llm.hashing import window_hashes, word_hashes
+from masterbridge.operators.joins import anti_join
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
@@ -88,29 +89,52 @@ def prefix_runs(ordered: np.ndarray, percent: int) -> np.ndarray:
     return window_hashes(ordered[:longest], min(run, len(ordered)))
 
 
-def prefixes(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a hash of the whole set, and the runs of its prefix."""
+def prefixes(texts: pa.Array, frequent: np.ndarray, words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each text: its shingles, the runs of their prefix, and the key of the
+    group of sets with this prefix and size."""
+    known = np.argsort(frequent)
+    table = frequent[known]
+    for found in shingle_sets(texts, words):
+        ordered = found
+        if len(found) and len(table):
+            at = np.minimum(np.searchsorted(table, found), len(table) - 1)
+            common = table[at] == found
+            ordered = np.concatenate([found[~common], frequent[np.sort(known[at[common]])]])
+        runs = prefix_runs(ordered, percent) if len(found) else ordered
+        key = window_hashes(np.append(runs, np.uint64(len(found))), len(runs) + 1)[0]
+        yield found, runs, int(key.view(np.int64))
+
+
+def keyed_sets(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Per document: set size, a hash of the whole set, and its group's key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.argsort(frequent)
-        table = frequent[known]
         for rows in batches:
-            sizes, keys, first = [], [], []
-            for found in shingle_sets(rows["text"], words):
+            sizes, keys, groups = [], [], []
+            for found, _, group in prefixes(rows["text"], frequent, words, percent):
                 sizes.append(len(found))
                 keys.append(int(window_hashes(found, len(found))[0].view(np.int64)) if len(found) else 0)
-                if len(found) and len(table):
-                    at = np.minimum(np.searchsorted(table, found), len(table) - 1)
-                    common = table[at] == found
-                    found = np.concatenate([found[~common], frequent[np.sort(known[at[common]])]])
-                first.append(prefix_runs(found, percent).view(np.int64) if len(found) else found.view(np.int64))
-            ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(ends, np.concatenate(first) if first else np.empty(0, np.int64))],
-                ["doc_id", "n_shingles", "set_key", "prefix"])
+                groups.append(group)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"].cast(pa.int64()), *(pa.array(x, pa.int64()) for x in (sizes, keys, groups))],
+                                             ["doc_id", "n_shingles", "set_key", "prefix_key"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long, prefix_key long")
+
+
+def groups_with_runs_in_common(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
+    """`a` and `b`: groups that share a run, each with the smallest such group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = {group: runs for _, runs, group in prefixes(rows["text"], frequent, words, percent) if len(runs)}
+            runs = np.concatenate([np.empty(0, np.uint64), *found.values()])
+            groups = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(groups)], ["run", "prefix_key"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long, prefix array<long>")
+    # Dealt out once, for both the smallest group of each run and the others.
+    members = docs.select("text").mapInArrow(run, "run long, prefix_key long").repartition("run")
+    pivots = members.groupBy("run").agg(F.min("prefix_key").alias("pivot"))
+    return members.join(pivots, "run").where("prefix_key <> pivot").select(F.col("prefix_key").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
@@ -160,31 +184,28 @@ def near_copy_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, si
         return pd.DataFrame({"a": rows["doc_id"], "b": link_sets(rows["doc_id"].to_numpy(), block, similar_percent)})
 
     docs = docs.select("doc_id", "text")
-    sets = stored(prefixes(docs, frequent_shingles(docs, shingle_words), shingle_words, similar_percent), "prefixes")
-    some = sets.where("n_shingles > 0")
-    group = ["n_shingles", F.xxhash64("prefix").alias("prefix_key")]
-    groups = stored(some.groupBy(*group).agg(F.min("doc_id").alias("leader"), F.min_by("prefix", "doc_id").alias("prefix"),
-                                             F.min("set_key").alias("low"), F.max("set_key").alias("high")), "prefix-groups")
-    members = groups.select("leader", F.explode("prefix").alias("run"))
-    pivots = members.groupBy("run").agg(F.min("leader").alias("pivot"))
-    pairs = members.join(pivots, "run").where("leader <> pivot").select(F.col("leader").alias("a"), F.col("pivot").alias("b")).distinct()
-    clusters = connected_components(pairs)
-    # Groups that are alone are clusters too if their sets differ.
-    clusters = groups.join(clusters, groups["leader"] == clusters["id"], "left").where("component is not null or low <> high").select(
-        "n_shingles", "prefix_key", F.coalesce("component", "leader").alias("cluster"))
-    # One document stands for all with the same set.
-    distinct = some.groupBy(*group, "set_key").agg(F.min("doc_id").alias("doc_id"))
-    distinct = stored(distinct.join(clusters, ["n_shingles", "prefix_key"]).select("doc_id", "n_shingles", "cluster"), "distinct-sets")
-    blocks = distinct.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = distinct.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = docs.join(placed, "doc_id").groupBy("cluster", "i", "j").applyInPandas(link_block, "a long, b long")
-    roots = connected_components(links)
-    by_set = some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("id"))
-    by_set = by_set.join(roots, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component_id"))
-    return sets.join(by_set, ["n_shingles", "set_key"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    with scratch(docs.sparkSession, "near-copies") as keep:
+        frequent = frequent_shingles(docs, shingle_words)
+        sets = keep(keyed_sets(docs, frequent, shingle_words, similar_percent), "sets")
+        some = sets.where("n_shingles > 0")
+        clusters = connected_components(groups_with_runs_in_common(docs, frequent, shingle_words, similar_percent), keep)
+        # Groups that are alone are clusters too if their sets differ.
+        groups = some.groupBy("prefix_key").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+        clusters = groups.join(clusters.withColumnRenamed("id", "prefix_key"), "prefix_key", "left").where(
+            "component is not null or low <> high").select("prefix_key", F.coalesce("component", "prefix_key").alias("cluster"))
+        # One document stands for all with the same set.
+        distinct = some.groupBy("prefix_key", "n_shingles", "set_key").agg(F.min("doc_id").alias("doc_id"))
+        distinct = keep(distinct.join(clusters, "prefix_key").select("doc_id", "n_shingles", "cluster"), "distinct-sets")
+        blocks = distinct.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+        placed = distinct.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed = placed.select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        links = with_rows_of(docs, placed).groupBy("cluster", "i", "j").applyInPandas(link_block, "a long, b long")
+        roots = connected_components(links, keep)
+        by_set = some.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("id"))
+        by_set = by_set.join(roots, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component_id"))
+        return stored(sets.join(by_set, ["n_shingles", "set_key"], "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "near-copies")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,6 +213,7 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The first document of each component, with all its columns."""
-    kept = near_copy_components(docs, shingle_words, similar_percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of each component, with all its columns. Documents
+    without words, null texts included, have no near copies and stay."""
+    others = near_copy_components(docs, shingle_words, similar_percent).where("doc_id <> component_id")
+    return anti_join(docs, others, "doc_id", BROADCAST_IDS)
