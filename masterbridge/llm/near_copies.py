@@ -131,7 +131,7 @@ def groups_with_runs_in_common(docs: DataFrame, frequent: np.ndarray, words: int
             groups = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(groups)], ["run", "prefix_key"])
 
-    # Dealt out once, for both the smallest group of each run and the others.
+    # Both sides of the join are dealt out by run in the same way, so neither is dealt again.
     members = docs.select("text").mapInArrow(run, "run long, prefix_key long").repartition("run")
     pivots = members.groupBy("run").agg(F.min("prefix_key").alias("pivot"))
     return members.join(pivots, "run").where("prefix_key <> pivot").select(F.col("prefix_key").alias("a"), F.col("pivot").alias("b")).distinct()

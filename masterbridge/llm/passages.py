@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masterbridge.llm.common import stored, text_blocks
+from masterbridge.llm.common import scratch, stored, text_blocks, with_rows_of
 from masterbridge.llm.hashing import mixed, run_hashes, window_hashes
 
 WINDOW = 50
@@ -203,12 +203,13 @@ def with_earlier_windows(docs: DataFrame, what: Passages) -> DataFrame:
     ends of what is covered by windows that a document with a smaller id has too."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = stored(shared_anchors(docs, what, 1 + total // (20 * GROUP_ANCHORS)), "shared-anchors")
-    anchors = shared.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
-    places = shared.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    candidates = docs.join(places, "doc_id")
-    runs = earlier_windows(candidates, what, 1 + int(anchors * 2 * WINDOW / SHARD_SYMBOLS))
-    return docs.join(stored(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")), "earlier-windows"), "doc_id", "left")
+    with scratch(docs.sparkSession, "passages") as keep:
+        shared = keep(shared_anchors(docs, what, 1 + total // (20 * GROUP_ANCHORS)), "shared-anchors")
+        anchors = shared.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
+        candidates = with_rows_of(docs, shared.groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+        runs = earlier_windows(candidates, what, 1 + int(anchors * 2 * WINDOW / SHARD_SYMBOLS))
+        runs = stored(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")), "earlier-windows")
+    return with_rows_of(docs, runs, "left")
 
 
 def covered(runs: list[bytes] | None, size: int) -> np.ndarray:

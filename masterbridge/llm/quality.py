@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterbridge.llm.common import read_table, shingle_hash, stored, words
+from masterbridge.llm.common import BROADCAST_IDS, read_table, shingle_hash, stored, words
+from masterbridge.operators.joins import anti_join
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -138,7 +139,7 @@ def document_quality(spark, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns."""
+    """The documents that are kept, with all their columns. Null and empty texts
+    have too few words and go."""
     voted = stored(votes(text_counts(docs)), "text-counts")
-    kept = judge(voted, fit_votes(voted)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return anti_join(docs, judge(voted, fit_votes(voted)).where("not kept"), "doc_id", BROADCAST_IDS)
