@@ -11,22 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.llm.bpe import default_vocabulary
-from masterbridge.llm.common import read_table, stored
+from masterbridge.llm.common import BROADCAST_IDS, read_table, stored
 from masterbridge.llm.near_copies import drop_near_copies
 from masterbridge.llm.packing import pack_documents
 from masterbridge.llm.quality import keep_good
 from masterbridge.llm.toxicity import held_out, score_toxicity
-from masterbridge.llm.word_passages import remove_word_passages
+from masterbridge.llm.word_passages import cut_word_passages
+from masterbridge.operators.joins import anti_join
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity score below one half."""
+    """Documents with a toxicity score below one half; null and empty texts have one."""
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    return docs.join(score_toxicity(docs, labels).where("score >= 0.5"), "doc_id", "left_anti")
+    return anti_join(docs, score_toxicity(docs, labels).where("score >= 0.5"), "doc_id", BROADCAST_IDS)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; null and empty texts go."""
     return keep_good(docs)
 
 
@@ -37,16 +38,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without word passages that an earlier one has. Texts that
-    lose nothing stay exactly as they are."""
-    changed = remove_word_passages(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    new = {"text": text, "n_chars": F.when(F.col("kept").isNotNull(), F.char_length("kept").cast("long")).otherwise(F.col("n_chars"))}
-    return docs.join(changed, "doc_id", "left").select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    """All documents, without word passages that an earlier one has. The rest of
+    a text, its lines included, stays as it is."""
+    return cut_word_passages(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of one fixed length."""
+    """Training sequences of one fixed length; a null or empty text is its end mark alone."""
     return pack_documents(docs, default_vocabulary())
 
 
