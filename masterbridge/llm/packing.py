@@ -170,6 +170,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, window: int = WINDOW,
                     doc_ids, ids, tokens = [], [], 0
         if ids:
             yield packed(doc_ids, ids)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES_SCHEMA)
 
