@@ -13,9 +13,11 @@ from masterbridge.functions import conversion_fails, epoch_micros, from_epoch_mi
 from masterbridge.operators.checks import freshness
 from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.ordered import overlap_flags, prior_max
+from masterbridge.operators.ranking import asc, sort_key
+from masterbridge.operators.timelines import one_state_per_day
 from masterbridge.plans.master import fold_into_master
 from masterbridge.plans.staging import TYPED_SECURITY_COLUMNS, stage_securities
-from masterbridge.sources import publish_table, read_source, workspace
+from masterbridge.sources import publish_table, published_folder, read_source, workspace
 
 # Point in time for freshness and as-of views when the caller passes none.
 DEFAULT_AS_OF = datetime(2027, 1, 1)
@@ -231,6 +233,26 @@ def overlapping_classification_periods(spark: SparkSession, source_dir: str) ->
     return overlapping_periods(c, ["sec_id", "classification_scheme"], "effective_date", "end_date")
 
 
+def classification_history(classifications: DataFrame) -> DataFrame:
+    """Periods that never overlap, for each security and scheme.
+
+    On each day the classification that took effect last holds; of several from the
+    same day, the one loaded last, then the lowest code and name."""
+    c = classifications.where("sec_id is not null and classification_scheme is not null and effective_dt is not null").select(
+        "sec_id", normalize_code("classification_scheme").alias("classification_scheme"), "classification_code", "classification_name",
+        strict_cast("effective_dt", "date", "effective_dt as date").alias("effective_date"),
+        strict_cast("end_dt", "date", "end_dt as date").alias("end_date"),
+        F.col("_loaded_at").try_cast("timestamp_ntz").alias("loaded_at"))
+    order = sort_key(asc(-epoch_micros("loaded_at")), asc("classification_code"), asc("classification_name"))
+    return one_state_per_day(c, ["sec_id", "classification_scheme"], "effective_date", "end_date", ["classification_code", "classification_name"], order)
+
+
+def build_classification_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The classification of every security on every day, published as `classification_history`."""
+    history = classification_history(read_source(spark, "security_classifications", source_dir))
+    return publish_table(history, f"{target or published_folder(spark, source_dir)}/classification_history")
+
+
 def unclassified_securities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Securities (non-null ids of the feed) with no current classification in
     any scheme, with how many feed rows carry each id."""
