@@ -63,6 +63,7 @@ class MergeAutomaton:
         self.reach: dict[str, int] = {}  # by its first two symbols, the length of the longest token within a word
         for s in self.inner:
             self.reach[s[:2]] = max(self.reach.get(s[:2], 1), len(s))
+        self.longest_final = max(map(len, self.final), default=0)
         self.cuts: dict[tuple[int, int], int] = {}
         self.copied_from: dict[int, tuple[int, int]] = {}  # state: (state it copies, as of merge)
         self.appears_with: dict[int, tuple[int, int]] = {}  # arc: (arc it appears beside, as of merge)
@@ -103,7 +104,12 @@ class MergeAutomaton:
         path: list[int] = []
         starts: list[int] = []
         dead: set[int] = set()
-        start, end = 0, size
+
+        def longest_end(start: int) -> int:
+            """Where the longest token from there may end; only the last one of a word ends with it."""
+            return size if size - start <= self.longest_final else min(size - 1, start + reach.get(word[start:start + 2], 1))
+
+        start, end = 0, longest_end(0)
         while start < size:
             while end > start:
                 token = inner.get(word[start:end]) if end < size else final.get(word[start:])
@@ -120,7 +126,7 @@ class MergeAutomaton:
             if end > start:
                 path.append(token)
                 starts.append(start)
-                start, end = end, size
+                start, end = end, longest_end(end)
             elif path:
                 dead.add(start)
                 path.pop()
