@@ -6,8 +6,8 @@ anchor; equal windows name equal anchors. So it is enough to look at anchors
 that two or more documents have, and only at the symbols around them:
 
 1. anchors of all documents are dealt by hash, and shared ones are kept;
-2. the segments around shared anchors are cut out and dealt by anchor, equal
-   segments only once for each block of texts;
+2. the segments that the windows of shared anchors cover are cut out and dealt by
+   anchor, equal segments only once for each block of texts;
 3. an index over the segments of each shard finds the smallest document that
    contains each window. The two users of this module differ in that index.
 
@@ -22,11 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterbridge.llm.common import scratch, stored, text_blocks, with_rows_of
-from masterbridge.llm.hashing import mixed, run_hashes, window_hashes
+from masterbridge.llm.hashing import run_hashes, window_hashes
 
 WINDOW = 50
 # Anchors in one group when shared ones are looked for, and symbols in one shard's index; on average.
@@ -54,14 +55,15 @@ class Passages:
     index: Index
 
 
-def anchor_places(codes: np.ndarray, firsts: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all anchors in a block of texts, and their hashes."""
+def anchor_places(codes: np.ndarray, firsts: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All anchors in a block of texts, in order: their places, their hashes, and
+    the first symbol and the end of the windows that chose each of them."""
     choices = WINDOW - anchor + 1
     hashes = window_hashes(codes, anchor)
-    places = np.arange(len(hashes), dtype=np.uint64)
-    least, span = (hashes & ~np.uint64(2 ** 28 - 1)) | places, 1
-    if len(least) < choices:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    if len(hashes) < choices:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    low_bits = 2 ** 28 - 1  # of a place; the window tells the others
+    least, span = (hashes & ~np.uint64(low_bits)) | (np.arange(len(hashes), dtype=np.uint64) & np.uint64(low_bits)), 1
     while 2 * span <= choices:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -70,43 +72,85 @@ def anchor_places(codes: np.ndarray, firsts: np.ndarray, anchor: int) -> tuple[n
     whole = np.ones(len(least), bool)  # windows within one text
     for end in firsts[1:-1]:
         whole[max(0, end - WINDOW + 1):end] = False
-    found = (least[whole] & np.uint64(2 ** 28 - 1)).astype(np.int64)
-    found = found[np.concatenate([[True], np.diff(found) != 0])] if len(found) else found
-    return found, hashes[found]
+    windows = np.flatnonzero(whole)
+    places = windows + (((least[whole] & np.uint64(low_bits)).astype(np.int64) - windows) & low_bits)
+    new = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[new], hashes[places[new]], windows[new], windows[np.append(new[1:], len(windows))[:len(new)] - 1] + WINDOW
 
 
-def _blobs(schema_names: list[str], key: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, the first byte of each, then the second ones and so on: small numbers compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, symbol: type) -> np.ndarray:
+    size = np.dtype(symbol).itemsize
+    parts = [np.frombuffer(b.as_py(), np.uint8).reshape(size, -1).T.ravel() for b in column]
+    return np.concatenate([np.empty(0, np.uint8), *parts]).view(symbol)
+
+
+def _blobs(schema_names: list[str], key: np.ndarray, *columns: np.ndarray, pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
     """One row for each key, with the other columns' values as bytes."""
     order = np.argsort(key, kind="stable")
     keys, cuts = np.unique(key[order], return_index=True)
-    parts = [[x.tobytes() for x in np.split(c[order], cuts[1:])] if len(keys) else [] for c in columns]
+    parts = [[pack(x) for x in np.split(c[order], cuts[1:])] if len(keys) else [] for c in columns]
     return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], schema_names)
 
 
+def in_several(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each anchor, whether two documents among these have it; and the hashes of those that do."""
+    if not len(hashes):
+        return np.zeros(0, bool), hashes
+    order = np.argsort(hashes, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+    shared = np.minimum.reduceat(ids[order], starts) < np.maximum.reduceat(ids[order], starts)
+    several = np.empty(len(hashes), bool)
+    several[order] = np.repeat(shared, np.diff(np.append(starts, len(hashes))))
+    return several, hashes[order[starts[shared]]]
+
+
 def shared_anchors(docs: DataFrame, what: Passages, groups: int) -> DataFrame:
-    """`doc_id` and `places`: the anchors that another document has too."""
+    """`doc_id` and `places`: the anchors that another document has too.
+
+    An anchor that several documents of one block of texts have is known to be
+    shared: its group gets one witness from the block (a place of -1), so that a
+    very common one doesn't gather there. Its own places are dealt by document.
+    Within a group, 32 bits of a hash tell anchors apart well enough: a chance
+    match only adds a candidate."""
+    names = ["group", "hashes", "ids", "places"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            ids, found = rows["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), []
+            ids, single, known = rows["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), [], []
             for first, data, offsets in text_blocks(rows["text"]):
                 codes, firsts = what.code(data, offsets)
-                places, hashes = anchor_places(codes, firsts, what.anchor)
+                places, hashes, _, _ = anchor_places(codes, firsts, what.anchor)
                 text = np.searchsorted(firsts, places, "right") - 1
-                found.append((hashes, ids[first + text], (places - firsts[text]).astype(np.int32)))
-            if found:
-                hashes, ids, places = map(np.concatenate, zip(*found, strict=True))
-                yield _blobs(["group", "hashes", "ids", "places"], (hashes % np.uint64(groups)).astype(np.int64), hashes, ids, places)
+                of, places = ids[first + text], (places - firsts[text]).astype(np.int32)
+                several, common = in_several(hashes, of)
+                known.append((of[several], places[several]))
+                single.append((hashes[~several], of[~several], places[~several]))
+                single.append((common, np.zeros(len(common), np.int64), np.full(len(common), -1, np.int32)))
+            if single:
+                hashes, of, places = map(np.concatenate, zip(*single, strict=True))
+                yield _blobs(names, (hashes % np.uint64(groups)).astype(np.int64), (hashes // np.uint64(groups)).astype(np.uint32), of, places, pack=_packed)
+                of, places = map(np.concatenate, zip(*known, strict=True))
+                dealt = _blobs(["group", "ids", "places"], of % groups, of, places, pack=_packed)
+                yield pa.RecordBatch.from_arrays([dealt["group"], pa.array([b""] * len(dealt), pa.binary()), dealt["ids"], dealt["places"]], names)
 
     def share(table: pa.Table) -> pa.Table:
-        hashes, ids, places = (np.concatenate([np.frombuffer(b.as_py(), t) for b in table[c]])
-                               for c, t in (("hashes", np.uint64), ("ids", np.int64), ("places", np.int32)))
+        known = pc.equal(pc.binary_length(table["hashes"]), 0)
+        rest, known = table.filter(pc.invert(known)), table.filter(known)
+        hashes, ids, places = _unpacked(rest["hashes"], np.uint32), _unpacked(rest["ids"], np.int64), _unpacked(rest["places"], np.int32)
+        own = places >= 0
         anchors, number = np.unique(hashes, return_inverse=True)
-        low, high = np.full(len(anchors), 2 ** 63 - 1), np.full(len(anchors), -2 ** 63)
-        np.minimum.at(low, number, ids)
-        np.maximum.at(high, number, ids)
-        kept = (low < high)[number]
-        return pa.Table.from_batches([_blobs(["doc_id", "places"], ids[kept], places[kept])])
+        low, high, common = np.full(len(anchors), 2 ** 63 - 1), np.full(len(anchors), -2 ** 63), np.zeros(len(anchors), bool)
+        np.minimum.at(low, number[own], ids[own])
+        np.maximum.at(high, number[own], ids[own])
+        common[number[~own]] = True
+        kept = own & ((low < high) | common)[number]
+        return pa.Table.from_batches([_blobs(["doc_id", "places"], np.concatenate([ids[kept], _unpacked(known["ids"], np.int64)]),
+                                             np.concatenate([places[kept], _unpacked(known["places"], np.int32)]))])
 
     found = docs.mapInArrow(find, "group long, hashes binary, ids binary, places binary")
     return found.groupBy("group").applyInArrow(share, "doc_id long, places binary")
@@ -137,53 +181,82 @@ def pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def distinct_segments(keys: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keys, sizes and symbols of segments, each key once and in ascending order."""
-    keys, first = np.unique(keys, return_index=True)
-    return keys, sizes[first], symbols[pieces(starts[first], sizes[first])]
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Byte strings that hold so many values each."""
+    ends = np.concatenate([[0], np.cumsum(sizes * values.itemsize)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _values(column: pa.ChunkedArray, symbol: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in a column of byte strings, one string after the other, and how many each has."""
+    sizes = pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(symbol).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), symbol), sizes
+
+
+def joined_runs(of: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of places in ascending order of `of` and `low`, overlapping ones of one text joined."""
+    reach = np.maximum.accumulate(high)
+    new = np.flatnonzero(np.concatenate([[True], (low[1:] > reach[:-1]) | (of[1:] != of[:-1])])[:len(of)])
+    return of[new], low[new], reach[np.append(new[1:], len(of))[:len(new)] - 1]
 
 
 def earlier_windows(candidates: DataFrame, what: Passages, shards: int) -> DataFrame:
     """`doc_id` and `runs` (one or more rows for each document): first symbol and
-    end of what is covered by windows that a document with a smaller id has too."""
+    end of what is covered by windows that a document with a smaller id has too.
+
+    A segment is what the windows that chose one anchor cover. Of equal segments in
+    a block of texts, only those of the smallest document go to the index, as one
+    row; all windows of the others have an earlier document already. So rows grow
+    with the texts, not with the number of shards, and a segment that very many
+    documents have comes once from each block."""
+    names = ["shard", "doc_id", "places", "symbols"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shard", "keys", "ids", "starts", "segment_keys", "sizes", "symbols"]
         for rows in batches:
             ids, place_lists = rows["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), rows["places"].to_pylist()
             for first, data, offsets in text_blocks(rows["text"]):
                 codes, firsts = what.code(data, offsets)
                 own = [b"".join(places) for places in place_lists[first:first + len(firsts) - 1]]
                 of = np.repeat(np.arange(len(own)), [len(b) // 4 for b in own])
-                places = np.frombuffer(b"".join(own), np.int32) + firsts[of]
-                anchors = run_hashes(codes, places, places + what.anchor)
-                low, high = np.maximum(firsts[of], places + what.anchor - WINDOW), np.minimum(firsts[of + 1], places + WINDOW)
-                # One segment can lie around two anchors and is then needed in both shards.
-                keys = mixed(run_hashes(codes, low, high) ^ anchors)
-                shard = anchors % np.uint64(shards)
-                by_shard = np.argsort(shard, kind="stable")
-                distinct, cuts = np.unique(shard[by_shard], return_index=True)
-                columns = [[] for _ in names]
-                for number, use in zip(distinct.tolist(), np.split(by_shard, cuts[1:]), strict=True):
-                    segments = distinct_segments(keys[use], (high - low)[use], codes, low[use])
-                    values = (keys[use], ids[first + of[use]], (low - firsts[of])[use], segments[0], segments[1], segments[2].astype(what.symbol))
-                    for column, value in zip(columns, (number, *(v.tobytes() for v in values)), strict=True):
-                        column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), *[pa.binary()] * 6], strict=True)], names)
+                places, anchors, low, high = anchor_places(codes, firsts, what.anchor)
+                shared = np.searchsorted(places, np.unique(np.frombuffer(b"".join(own), np.int32) + firsts[of]))
+                anchors, low, high = anchors[shared], low[shared], high[shared]
+                of = np.searchsorted(firsts, low, "right") - 1
+                doc = ids[first + of]
+                keys = run_hashes(codes, low, high)
+                order = np.lexsort((low, doc, keys))
+                starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+                segment = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+                smallest = doc[order] == doc[order[starts]][segment]
+                one, uses = order[starts], order[smallest]
+                size = (high - low)[one]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((anchors[one] % np.uint64(shards)).astype(np.int64)), pa.array(doc[one]),
+                     _binary((low - firsts[of])[uses], np.bincount(segment[smallest], minlength=len(one))),
+                     _binary(codes[pieces(low[one], size)].astype(what.symbol), size)], names)
+                later = np.sort(order[~smallest])
+                text, begin, end = joined_runs(of[later], low[later], high[later])
+                texts, runs = np.unique(text, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[first + texts] % shards), pa.array(ids[first + texts]),
+                     _binary((np.stack([begin, end], 1) - firsts[text][:, None]).ravel(), 2 * runs), _binary(np.empty(0, what.symbol), 0 * runs)], names)
 
     def look_up(table: pa.Table) -> pa.Table:
-        keys, ids, starts, segment_keys, sizes, symbols = (
-            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
-                ("keys", np.uint64), ("ids", np.int64), ("starts", np.int64),
-                ("segment_keys", np.uint64), ("sizes", np.int64), ("symbols", what.symbol)))
-        segment_keys, sizes, symbols = distinct_segments(segment_keys, sizes, symbols, np.cumsum(sizes) - sizes)
-        segment = np.searchsorted(segment_keys, keys)
+        settled = pc.equal(pc.binary_length(table["symbols"]), 0)
+        known = table.filter(settled).select(["doc_id", "places"]).rename_columns(["doc_id", "runs"])
+        table = table.filter(pc.invert(settled))
+        symbols, sizes = _values(table["symbols"], what.symbol)
+        starts, uses = _values(table["places"], np.int64)
+        ids, ends = table["doc_id"].to_numpy(), np.cumsum(sizes)
+        _, one, segment = np.unique(run_hashes(symbols.astype(np.uint64), ends - sizes, ends), return_index=True, return_inverse=True)
+        symbols, sizes = symbols[pieces((ends - sizes)[one], sizes[one])], sizes[one]
         owners = np.full(len(sizes), NOBODY)
         np.minimum.at(owners, segment, ids)
         least = smallest_owners(symbols, sizes, owners, what.index)
         begins = np.cumsum(sizes) - sizes
-        found_ids, found = [], []
-        for part in np.split(np.arange(len(keys)), range(USES_AT_ONCE, len(keys), USES_AT_ONCE)):
+        segment, ids = np.repeat(segment, uses), np.repeat(ids, uses)
+        found_ids, found = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
+        for part in np.split(np.arange(len(ids)), range(USES_AT_ONCE, len(ids), USES_AT_ONCE)):
             size = sizes[segment[part]]
             earlier = np.zeros(int(size.sum()) + 1, bool)
             earlier[1:] = least[pieces(begins[segment[part]], size)] < np.repeat(ids[part], size)
@@ -192,10 +265,9 @@ def earlier_windows(candidates: DataFrame, what: Passages, shards: int) -> DataF
             use = np.searchsorted(np.cumsum(size), edges[:, 0], "right")
             found_ids.append(ids[part][use])
             found.append(edges + (starts[part] - np.cumsum(size) + size)[use][:, None] + [0, WINDOW - 1])
-        return pa.Table.from_batches([_blobs(["doc_id", "runs"], np.concatenate(found_ids), np.concatenate(found))])
+        return pa.concat_tables([known, pa.Table.from_batches([_blobs(["doc_id", "runs"], np.concatenate(found_ids), np.concatenate(found))])])
 
-    names = "shard long, keys binary, ids binary, starts binary, segment_keys binary, sizes binary, symbols binary"
-    return candidates.mapInArrow(cut, names).groupBy("shard").applyInArrow(look_up, "doc_id long, runs binary")
+    return candidates.mapInArrow(cut, "shard long, doc_id long, places binary, symbols binary").groupBy("shard").applyInArrow(look_up, "doc_id long, runs binary")
 
 
 def with_earlier_windows(docs: DataFrame, what: Passages) -> DataFrame:
@@ -207,7 +279,7 @@ def with_earlier_windows(docs: DataFrame, what: Passages) -> DataFrame:
         shared = keep(shared_anchors(docs, what, 1 + total // (20 * GROUP_ANCHORS)), "shared-anchors")
         anchors = shared.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
         candidates = with_rows_of(docs, shared.groupBy("doc_id").agg(F.collect_list("places").alias("places")))
-        runs = earlier_windows(candidates, what, 1 + int(anchors * 2 * WINDOW / SHARD_SYMBOLS))
+        runs = earlier_windows(candidates, what, 1 + int(anchors * 1.5 * WINDOW / SHARD_SYMBOLS))
         runs = stored(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")), "earlier-windows")
     return with_rows_of(docs, runs, "left")
 

@@ -9,9 +9,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from masterbridge.llm import passages
 from masterbridge.llm.bpe import TextEncoder, default_vocabulary, encode_documents
 from masterbridge.llm.byte_passages import remove_byte_passages
 from masterbridge.llm.fingerprints import likeness, with_fingerprint, with_next
@@ -78,6 +80,29 @@ def test_byte_passages(docs, texts):
     assert {r.doc_id: list(r.kept) for r in remove_byte_passages(docs).collect()} == want
 
 
+@pytest.mark.parametrize("remove", [remove_byte_passages, remove_word_passages])
+def test_passages_in_many_blocks_and_shards(spark, monkeypatch, remove):
+    """Common lines, runs of one character and copies, in small blocks, groups and shards."""
+    monkeypatch.setattr(passages, "GROUP_ANCHORS", 50)
+    monkeypatch.setattr(passages, "SHARD_SYMBOLS", 2_000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rng = random.Random(8)
+
+    def some(n):
+        return " ".join(rng.choice(["ab", "c", "def", "gh"]) + str(rng.randrange(40)) for _ in range(n))
+
+    line, copied = some(70), some(200)
+    texts = {i - 20: rng.choice([some(90) + "\n" + line + "\n" + some(20), "=" * rng.randrange(40, 120) + "\n" + line, copied, "x " * 80, None, some(5)]) for i in range(90)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    words = remove is remove_word_passages
+    want = without_earlier(texts, WORD.findall if words else str.encode)
+    try:
+        got = {r.doc_id: (r.kept.split() if words else list(r.kept)) for r in remove(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == want
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (3, 50)])
 def test_near_copies(docs, texts, size, percent):
     sets = {}
@@ -107,6 +132,15 @@ def test_pipeline_drops_copies_of_similarity_above_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").orderBy("doc_id").collect()] == [1, 3]
 
 
+def test_a_word_of_very_many_letters():
+    """Made up, like a gene: as many table look-ups for each letter as in a short word."""
+    from tokenizers import Tokenizer
+
+    letters = "".join(random.Random(2).choices("acgt", k=200_000))
+    ids = np.frombuffer(TextEncoder(default_vocabulary()).encode(letters), "<i4").tolist()
+    assert ids == Tokenizer.from_file(default_vocabulary()).encode(letters, add_special_tokens=False).ids
+
+
 def test_encoding_equals_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
