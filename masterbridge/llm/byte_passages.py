@@ -21,6 +21,9 @@ from masterbridge.llm.common import read_table
 from masterbridge.llm.passages import WINDOW, Passages, covered, with_earlier_windows
 from masterbridge.llm.suffixes import common_prefix_groups, joined, suffix_ranks
 
+# Long enough that few anchors are shared by chance, however many texts there are.
+ANCHOR_BYTES = 24
+
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data.astype(np.uint64), offsets
@@ -55,7 +58,7 @@ def remove_byte_passages(docs: DataFrame) -> DataFrame:
                 [rows["doc_id"].cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = with_earlier_windows(docs, Passages(_codes, np.uint8, 16, smallest_by_prefix))
+    found = with_earlier_windows(docs, Passages(_codes, np.uint8, ANCHOR_BYTES, smallest_by_prefix))
     return found.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

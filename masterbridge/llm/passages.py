@@ -97,6 +97,12 @@ def _blobs(schema_names: list[str], key: np.ndarray, *columns: np.ndarray, pack:
     return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], schema_names)
 
 
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Byte strings that hold so many values each."""
+    ends = np.concatenate([[0], np.cumsum(sizes * values.itemsize)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def in_several(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor, whether two documents among these have it; and the hashes of those that do."""
     if not len(hashes):
@@ -149,8 +155,9 @@ def shared_anchors(docs: DataFrame, what: Passages, groups: int) -> DataFrame:
         np.maximum.at(high, number[own], ids[own])
         common[number[~own]] = True
         kept = own & ((low < high) | common)[number]
-        return pa.Table.from_batches([_blobs(["doc_id", "places"], np.concatenate([ids[kept], _unpacked(known["ids"], np.int64)]),
-                                             np.concatenate([places[kept], _unpacked(known["places"], np.int32)]))])
+        # One row for each anchor, or for each document with all that were known; not one for each group and document.
+        ones = pa.RecordBatch.from_arrays([pa.array(ids[kept]), _binary(places[kept], np.ones(int(kept.sum()), np.int64))], ["doc_id", "places"])
+        return pa.Table.from_batches([ones, _blobs(["doc_id", "places"], _unpacked(known["ids"], np.int64), _unpacked(known["places"], np.int32))])
 
     found = docs.mapInArrow(find, "group long, hashes binary, ids binary, places binary")
     return found.groupBy("group").applyInArrow(share, "doc_id long, places binary")
@@ -181,12 +188,6 @@ def pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Byte strings that hold so many values each."""
-    ends = np.concatenate([[0], np.cumsum(sizes * values.itemsize)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def _values(column: pa.ChunkedArray, symbol: type) -> tuple[np.ndarray, np.ndarray]:
     """The values in a column of byte strings, one string after the other, and how many each has."""
     sizes = pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(symbol).itemsize
