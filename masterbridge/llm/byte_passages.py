@@ -21,8 +21,8 @@ from masterbridge.llm.common import read_table
 from masterbridge.llm.passages import WINDOW, Passages, covered, with_earlier_windows
 from masterbridge.llm.suffixes import common_prefix_groups, joined, suffix_ranks
 
-# Long enough that few anchors are shared by chance, however many texts there are.
-ANCHOR_BYTES = 24
+# Shorter anchors are shared by chance more often; longer ones lie closer together, so more segments are dealt.
+ANCHOR_BYTES = 16
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
