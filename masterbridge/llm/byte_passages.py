@@ -58,7 +58,7 @@ def remove_byte_passages(docs: DataFrame) -> DataFrame:
                 [rows["doc_id"].cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = with_earlier_windows(docs, Passages(_codes, np.uint8, ANCHOR_BYTES, smallest_by_prefix))
+    found = with_earlier_windows(docs, Passages(_codes, np.uint8, ANCHOR_BYTES, smallest_by_prefix, with_sides=True))
     return found.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -5,7 +5,10 @@ window names one of its short runs, the one with the smallest hash, as its
 anchor; equal windows name equal anchors. So it is enough to look at anchors
 that two or more documents have, and only at the symbols around them:
 
-1. anchors of all documents are dealt by hash, and shared ones are kept;
+1. anchors of all documents are dealt by hash, and shared ones are kept. Short
+   anchors are shared by chance, the more often the more texts there are. A window
+   also holds half of its other symbols, or more, on one side of its anchor; so a
+   longer run, the anchor with those before or after it, can be dealt instead;
 2. the segments that the windows of shared anchors cover are cut out and dealt by
    anchor, equal segments only once for each block of texts;
 3. an index over the segments of each shard finds the smallest document that
@@ -47,12 +50,14 @@ Index = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Passages:
-    """What to look for: how texts become symbols of which type, and an anchor's length."""
+    """What to look for: how texts become symbols of which type, an anchor's length,
+    and whether anchors are compared with the symbols on one side of them."""
 
     code: Coder
     symbol: type
     anchor: int
     index: Index
+    with_sides: bool = False
 
 
 def anchor_places(codes: np.ndarray, firsts: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,6 +83,15 @@ def anchor_places(codes: np.ndarray, firsts: np.ndarray, anchor: int) -> tuple[n
     return places[new], hashes[places[new]], windows[new], windows[np.append(new[1:], len(windows))[:len(new)] - 1] + WINDOW
 
 
+def with_sides(codes: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of anchors together with half of a window's other symbols:
+    those before the anchor, those after it, or both, as its windows have them."""
+    side = (WINDOW - anchor + 1) // 2
+    before, after = places[low <= places - side], places[high >= places + anchor + side]
+    return np.concatenate([before, after]), np.concatenate(
+        [run_hashes(codes, before - side, before + anchor), run_hashes(codes, after, after + anchor + side)])
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Numbers as bytes, the first byte of each, then the second ones and so on: small numbers compress well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -130,7 +144,9 @@ def shared_anchors(docs: DataFrame, what: Passages, groups: int) -> DataFrame:
             ids, single, known = rows["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), [], []
             for first, data, offsets in text_blocks(rows["text"]):
                 codes, firsts = what.code(data, offsets)
-                places, hashes, _, _ = anchor_places(codes, firsts, what.anchor)
+                places, hashes, low, high = anchor_places(codes, firsts, what.anchor)
+                if what.with_sides:
+                    places, hashes = with_sides(codes, places, low, high, what.anchor)
                 text = np.searchsorted(firsts, places, "right") - 1
                 of, places = ids[first + text], (places - firsts[text]).astype(np.int32)
                 several, common = in_several(hashes, of)
