@@ -42,7 +42,12 @@ def best_per_key(df: DataFrame, keys: list[str], order: Column, count_as: str |
 
 
 def newest_per_key(df: DataFrame, keys: list[str], recency: Column) -> DataFrame:
-    """Keep, per key, the row with the greatest `recency` (NULL fields lowest)."""
+    """Keep, per key, the row with the greatest `recency` (NULL fields lowest).
+
+    Of equally recent rows, the one with the greatest columns counts, in their
+    order, so results are repeatable. The row is its own tie-break: the shuffle
+    carries it once."""
     payload = [c for c in df.columns if c not in keys]
-    out = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), recency).alias("_best"))
+    best = F.max(F.struct(recency.alias("_recency"), F.struct(*payload).alias("_row")))
+    out = df.groupBy(*keys).agg(best.alias("_newest")).withColumn("_best", F.col("_newest._row"))
     return out.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in payload])

@@ -32,18 +32,13 @@ def version_order(modify_ts: Column, loaded_at: Column) -> Column:
     return F.struct(m.isNotNull().alias("a"), m.alias("b"), lo.isNotNull().alias("c"), lo.alias("d"))
 
 
-def tie_break(df: DataFrame) -> Column:
-    """Full-row order used after recency, so equal-recency picks are repeatable."""
-    return F.struct(*[F.col(c) for c in df.columns])
-
-
 def current_master(feed: DataFrame, prefer: Column | None = None) -> DataFrame:
     """One row per non-null sec_id: the newest version (partial aggregate, so
     an id delivered a million times costs one row per map task). Of versions
     with the same times, the one with the greatest `prefer` counts."""
     keyed = feed.where(F.col("sec_id").isNotNull())
     recency = F.struct(version_order(F.col("modify_ts"), F.col("_loaded_at")).alias("v"),
-                       (F.lit(0) if prefer is None else prefer).alias("p"), tie_break(keyed).alias("t"))
+                       (F.lit(0) if prefer is None else prefer).alias("p"))
     return newest_per_key(keyed, ["sec_id"], recency).select(*SECURITIES_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from masterbridge.operators.periods import periods
 from masterbridge.operators.ranking import newest_per_key
-from masterbridge.plans.master import tie_break, version_order
+from masterbridge.plans.master import version_order
 from masterbridge.sources import publish_table, published_folder, read_source
 from masterbridge.sources.schemas import SECURITIES_COLUMNS
 
@@ -21,7 +21,7 @@ def security_history(feed: DataFrame) -> DataFrame:
     the same modify time the one loaded last counts."""
     versions = feed.select("sec_id", F.col("modify_ts").try_cast("timestamp_ntz").alias("_at"), "_loaded_at", *STATE_COLUMNS)
     versions = versions.where("sec_id is not null and _at is not null")
-    recency = F.struct(version_order(F.lit(None), F.col("_loaded_at")).alias("v"), tie_break(versions).alias("t"))
+    recency = version_order(F.lit(None), F.col("_loaded_at"))
     return periods(newest_per_key(versions, ["sec_id", "_at"], recency).drop("_loaded_at"), ["sec_id"], "_at")
 
 
