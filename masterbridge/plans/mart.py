@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from masterbridge.functions import SECURITY_TYPE_DEFAULT, SECURITY_TYPE_GROUPS, encode_status, recode
+from masterbridge.operators import joins
 from masterbridge.operators.joins import lookup_join
 from masterbridge.plans.mapping import (
     FALLBACK_LABEL,
@@ -62,16 +63,48 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
 def with_maps(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, fill_unmapped: bool = False,
               fallback_label: str = FALLBACK_LABEL, class_map_rows: int | None = None, strategy_map_rows: int | None = None) -> DataFrame:
     """Staged rows with their class (`_m_...`) and strategy (`_s_...`) looked up in both maps."""
+    joined = lookup_join(securities, class_lookup(class_map), "asset_class_code", lookup_rows=class_map_rows)
+    if fill_unmapped:
+        joined = with_fallback_class(joined, fallback_label)
+    return with_strategy(joined, securities, strategy_map, strategy_map_rows)
+
+
+def with_strategy(rows: DataFrame, securities: DataFrame, strategy_map: DataFrame, map_rows: int | None = None) -> DataFrame:
+    """`rows` of `securities` with the strategy (`_s_...`) that the map has for their id.
+
+    The map has one row per id and is as long as the feed. Most ids have the strategy
+    that is usual for their class and strategy codes, so beyond the broadcast bound only
+    ids and codes are shuffled, to find the ids with another one. These and the usual
+    strategies are broadcast; if they are too many as well, whole rows are shuffled."""
+    codes, strategy = ["asset_class_code", "sub_asset_class_code"], ["_s_code", "_s_desc", "_s_method"]
     l2 = strategy_map.where(F.col("security_id").isNotNull()).select(
         "security_id",
         F.col("target_strategy_code").alias("_s_code"),
         F.col("target_strategy_desc").alias("_s_desc"),
         F.col("strategy_mapping_method").alias("_s_method"),
     )
-    joined = lookup_join(securities, class_lookup(class_map), "asset_class_code", lookup_rows=class_map_rows)
-    if fill_unmapped:
-        joined = with_fallback_class(joined, fallback_label)
-    return lookup_join(joined, l2, "security_id", lookup_rows=strategy_map_rows)
+    map_rows = l2.count() if map_rows is None else map_rows
+    if map_rows <= joins.MAX_BROADCAST_ROWS:
+        return lookup_join(rows, l2, "security_id", lookup_rows=map_rows)
+    usual = strategy_map.groupBy(F.col("source_asset_class_code").alias("_class"), F.col("source_strategy_code").alias("_sub")).agg(
+        F.min(F.struct(*[F.col(c).alias(s) for c, s in zip(["target_strategy_code", "target_strategy_desc", "strategy_mapping_method"], strategy)])).alias("_usual"))
+    if usual.count() > joins.MAX_BROADCAST_ROWS:
+        return lookup_join(rows, l2, "security_id", lookup_rows=map_rows)
+
+    def with_usual(df: DataFrame) -> DataFrame:
+        same = F.col(codes[0]).eqNullSafe(F.col("_class")) & F.col(codes[1]).eqNullSafe(F.col("_sub"))
+        return df.join(F.broadcast(usual), same, "left").drop("_class", "_sub")
+
+    own = securities.select("security_id", *codes).where("security_id is not null").join(l2, "security_id", "left")
+    found = F.when(F.col("_s_method").isNotNull(), F.struct(*strategy)).alias("_other")
+    others = with_usual(own).select("security_id", "_usual", found).where(~F.col("_usual").eqNullSafe(F.col("_other")))
+    others = others.select("security_id", "_other", F.lit(True).alias("_differs")).distinct().checkpoint()
+    others_rows = others.count()
+    if others_rows > joins.MAX_BROADCAST_ROWS:
+        return lookup_join(rows, l2, "security_id", lookup_rows=map_rows)
+    joined = lookup_join(with_usual(rows), others, "security_id", lookup_rows=others_rows)
+    chosen = F.when(F.col("_differs"), F.col("_other")).when(F.col("security_id").isNotNull(), F.col("_usual"))
+    return joined.withColumn("_usual", chosen).select(*rows.columns, *[F.col(f"_usual.{c}").alias(c) for c in strategy])
 
 
 def mart_rows(mapped: DataFrame, run_ts: datetime) -> DataFrame:

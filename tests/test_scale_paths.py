@@ -39,3 +39,17 @@ def test_mart_reads_the_feed_once(spark, no_broadcast):
     mart = build_mart(stage_securities(read_source(spark, "securities", sf)), layers.class_map, layers.strategy_map, DEFAULT_RUN_TS)
     plan = mart._jdf.queryExecution().executedPlan().toString()
     assert plan.count("securities.parquet") == 1 and plan.count("SortMergeJoin") == 2
+
+
+def test_long_strategy_map_moves_ids_and_codes_only(spark, monkeypatch):
+    """Ids with the strategy usual for their codes need no join by id, so no whole row is shuffled."""
+    from masterbridge.plans.layers import build_layers
+    from masterbridge.plans.mart import DEFAULT_RUN_TS, build_mart
+
+    sf = f"{data_dir()}/sf0.01"
+    layers = build_layers(spark, sf)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", layers.strategy_map.count() - 1)
+    mart = build_mart(layers.staged_securities, layers.class_map, layers.strategy_map, DEFAULT_RUN_TS)
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(security_id" not in plan
+    assert_same(mart, sf, statement("build_security_mart"))
