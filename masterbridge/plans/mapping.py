@@ -157,9 +157,12 @@ def map_strategy(securities: DataFrame, class_map: DataFrame, crosswalk: DataFra
     description. A known strategy with an unknown class gives no row unless
     `fill_unmapped` is set."""
     cands = strategy_candidates(securities, class_map, crosswalk, fill_unmapped, class_map_rows)
-    order = sort_key(asc("mapping_priority"), asc("target_strategy_code"), asc("target_strategy_desc"),
-                     asc("target_asset_class_code"), asc("source_asset_class_code"), asc("source_strategy_code"))
-    best = best_per_key(cands, ["security_id"], order)
+    fields = ["mapping_priority", "target_strategy_code", "target_strategy_desc", "target_asset_class_code",
+              "source_asset_class_code", "source_strategy_code", "strategy_mapping_method"]
+    # The order is made of the row's own fields, so the shuffle carries each of them once.
+    first = F.min(sort_key(*map(asc, fields))).alias("_first")
+    best = cands.groupBy("security_id").agg(first).select(
+        "security_id", *[F.col(f"_first.k{2 * i + 1}").alias(c) for i, c in enumerate(fields)])
     return best.select(
         "security_id", "source_asset_class_code", "source_strategy_code", "target_asset_class_code",
         "target_strategy_code", "target_strategy_desc", "strategy_mapping_method", "mapping_priority",
