@@ -111,14 +111,15 @@ def apply_resent_feed(spark: SparkSession, source_dir: str, run_ts: datetime | N
     return changes
 
 
-def reconcile(published: DataFrame, expected: DataFrame, uncertain: DataFrame) -> DataFrame:
+def reconcile(published: DataFrame, expected: DataFrame, uncertain: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """How the published rows agree with the expected ones, column by column.
 
     `expected` has one row per id; ids in `uncertain` have versions that tie, so
-    their expected row could be another. Each published row counts once per column."""
+    their expected row could be another. Each published row counts once per column.
+    `expected_rows`, if known, is at least the number of expected rows."""
     known = expected.join(uncertain.select(F.col("sec_id").alias("SECURITY_ID"), F.lit(True).alias("_uncertain")), "SECURITY_ID", "left")
     known = known.select("SECURITY_ID", "_uncertain", F.struct(*COMPARED).alias("_expected"))
-    rows = lookup_join(published.select("SECURITY_ID", *COMPARED), known, "SECURITY_ID")
+    rows = lookup_join(published.select("SECURITY_ID", *COMPARED), known, "SECURITY_ID", lookup_rows=expected_rows)
     missing, ambiguous = F.col("_expected").isNull(), F.coalesce("_uncertain", F.lit(False))
 
     def outcome(c: str) -> Column:
@@ -133,6 +134,7 @@ def reconcile(published: DataFrame, expected: DataFrame, uncertain: DataFrame) -
 
 def reconcile_published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The `published_mart` table against what the current feed gives; nothing is published."""
-    feed, layers = valid_rows(read_source(spark, "securities", source_dir)), build_layers(spark, source_dir)
+    delivered, layers = read_source(spark, "securities", source_dir), build_layers(spark, source_dir)
+    feed, feed_rows = valid_rows(delivered), delivered.count()
     expected = guaranteed_mart(current_master(feed), layers.class_map, layers.strategy_crosswalk, layers.run_ts)
-    return reconcile(read_as_delivered(spark, "published_mart", source_dir), expected, version_conflicts(feed))
+    return reconcile(read_as_delivered(spark, "published_mart", source_dir), expected, version_conflicts(feed), feed_rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterbridge.operators.joins import lookup_join
 from masterbridge.operators.periods import periods
 from masterbridge.operators.ranking import newest_per_key
 from masterbridge.plans.master import version_order
@@ -35,13 +36,19 @@ def version_conflicts(feed: DataFrame) -> DataFrame:
     """Ids whose newest versions tie on both times but differ, with the number of
     different `versions` and the columns in which they do.
 
-    Equal rows are merged first. Then each id and pair of times is one row of minima,
+    Ids are looked for by a hash of each row first; only rows of those found are compared.
+    Equal rows are merged. Then each id and pair of times is one row of minima,
     maxima and counts, of which the newest per id counts; so no id's versions meet in
     one task, however often it was delivered."""
     def time(column: str):
         return F.col(column).try_cast("timestamp_ntz")
 
-    rows = feed.where("sec_id is not null").select("sec_id", time("modify_ts").alias("modify_ts"), time("_loaded_at").alias("loaded_at"), *STATE_COLUMNS).distinct()
+    rows = feed.where("sec_id is not null").select("sec_id", time("modify_ts").alias("modify_ts"), time("_loaded_at").alias("loaded_at"), *STATE_COLUMNS)
+    # Hashes skip NULLs, so what is NULL goes in as well.
+    content = F.xxhash64(*STATE_COLUMNS, *[F.col(c).isNull() for c in STATE_COLUMNS])
+    hashed = rows.select("sec_id", "modify_ts", "loaded_at", content.alias("content")).groupBy("sec_id", "modify_ts", "loaded_at")
+    tied = hashed.agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("sec_id").distinct()
+    rows = lookup_join(rows, tied, "sec_id", "inner").distinct()
     spread = rows.groupBy("sec_id", "modify_ts", "loaded_at").agg(
         F.count(F.lit(1)).alias("versions"), *[F.struct(F.min(c).alias("low"), F.max(c).alias("high"), F.count(c).alias("filled")).alias(c) for c in STATE_COLUMNS])
     differs = [F.when((F.col(f"{c}.low") != F.col(f"{c}.high")) | F.col(f"{c}.filled").between(1, F.col("versions") - 1), c) for c in sorted(STATE_COLUMNS)]

@@ -82,3 +82,11 @@ def test_conflicts_by_hand(spark):
     seven = str(datetime(2026, 1, 2, 7))
     assert got == {("S1", seven, seven, "2", "['price_amt', 'sec_name']"), ("S3", "None", "None", "2", "['sec_desc']")}
     assert version_conflicts(feed(spark, rows)).where(F.col("versions") < 2).count() == 0
+
+
+def test_only_rows_of_conflicting_ids_are_compared(spark):
+    """A value that moves from one column to another, NULL in both cases, is a difference too."""
+    rows = [{"sec_id": "S1", "cusip_num": "1"}, {"sec_id": "S1", "isin_code": "1"}, {"sec_id": "S2"}, {"sec_id": "S2"}]
+    found = version_conflicts(feed(spark, rows))
+    assert [(r.sec_id, r.differing_columns) for r in found.collect()] == [("S1", ["cusip_num", "isin_code"])]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
