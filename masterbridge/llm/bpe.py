@@ -60,9 +60,10 @@ class MergeAutomaton:
         self.word_end = word_end
         self.inner = {s: i for s, i in vocabulary.items() if not s.endswith(word_end)}
         self.final = {s.removesuffix(word_end): i for s, i in vocabulary.items() if s.endswith(word_end)}
-        self.reach: dict[str, int] = {}  # by its first two symbols, the length of the longest token within a word
+        self.reach: dict[str, int] = {}  # by its first four symbols, the length of the longest token within a word
         for s in self.inner:
-            self.reach[s[:2]] = max(self.reach.get(s[:2], 1), len(s))
+            if len(s) > 3:
+                self.reach[s[:4]] = max(self.reach.get(s[:4], 4), len(s))
         self.longest_final = max(map(len, self.final), default=0)
         self.cuts: dict[tuple[int, int], int] = {}
         self.copied_from: dict[int, tuple[int, int]] = {}  # state: (state it copies, as of merge)
@@ -101,18 +102,29 @@ class MergeAutomaton:
         is spelled by one path only, so no position is entered twice.
         """
         inner, final, reach, arcs, size = self.inner, self.final, self.reach, self.arcs, len(word)
+        longest_final = self.longest_final
         path: list[int] = []
         starts: list[int] = []
         dead: set[int] = set()
-
-        def longest_end(start: int) -> int:
-            """Where the longest token from there may end; only the last one of a word ends with it."""
-            return size if size - start <= self.longest_final else min(size - 1, start + reach.get(word[start:start + 2], 1))
-
-        start, end = 0, longest_end(0)
+        start, end = 0, size
         while start < size:
+            if end == size:  # a new position: only the last token of a word ends with it
+                token = final.get(word[start:]) if size - start <= longest_final else None
+                if token is not None:
+                    if not path:
+                        return [token]
+                    step = (path[-1], token)
+                    allowed = arcs.get(step)
+                    if allowed is None:
+                        allowed = arcs[step] = self._has_arc(*step)
+                    if allowed:
+                        path.append(token)
+                        return path
+                end = start + reach.get(word[start:start + 4], 3)
+                if end >= size:
+                    end = size - 1
             while end > start:
-                token = inner.get(word[start:end]) if end < size else final.get(word[start:])
+                token = inner.get(word[start:end])
                 if token is not None and end not in dead:
                     if not path:
                         break
@@ -122,11 +134,11 @@ class MergeAutomaton:
                         allowed = arcs[step] = self._has_arc(*step)
                     if allowed:
                         break
-                end = end - 1 if end < size else min(size - 1, start + reach.get(word[start:start + 2], 1))
+                end -= 1
             if end > start:
                 path.append(token)
                 starts.append(start)
-                start, end = end, longest_end(end)
+                start, end = end, size
             elif path:
                 dead.add(start)
                 path.pop()

@@ -141,6 +141,23 @@ def test_a_word_of_very_many_letters():
     assert ids == Tokenizer.from_file(default_vocabulary()).encode(letters, add_special_tokens=False).ids
 
 
+def test_rare_words_take_few_lookups_per_token():
+    """Words that occur once can't be remembered; the search for their tokens starts close to the right length."""
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    automaton = TextEncoder(default_vocabulary()).automaton
+    automaton.inner = Counted(automaton.inner)
+    rng = random.Random(1)
+    made_up = ["".join(rng.choices(["th", "er", "on", "ti", "sch", "au", "ba", "ing", "lo"], k=5)) for _ in range(2000)]
+    tokens = sum(len(automaton.encode(word)) for word in made_up)
+    assert automaton.inner.asked < 3.5 * tokens
+
+
 def test_encoding_equals_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
