@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,39 +64,47 @@ def build_mart(securities: DataFrame, class_map: DataFrame, strategy_map: DataFr
 def with_maps(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, fill_unmapped: bool = False,
               fallback_label: str = FALLBACK_LABEL, class_map_rows: int | None = None, strategy_map_rows: int | None = None) -> DataFrame:
     """Staged rows with their class (`_m_...`) and strategy (`_s_...`) looked up in both maps."""
-    joined = lookup_join(securities, class_lookup(class_map), "asset_class_code", lookup_rows=class_map_rows)
-    if fill_unmapped:
-        joined = with_fallback_class(joined, fallback_label)
-    return with_strategy(joined, securities, strategy_map, strategy_map_rows)
+    class_rows = class_map.count() if class_map_rows is None else class_map_rows
 
+    def classed(df: DataFrame) -> DataFrame:
+        joined = lookup_join(df, class_lookup(class_map), "asset_class_code", lookup_rows=class_rows)
+        return with_fallback_class(joined, fallback_label) if fill_unmapped else joined
 
-def with_strategy(rows: DataFrame, securities: DataFrame, strategy_map: DataFrame, map_rows: int | None = None) -> DataFrame:
-    """`rows` of `securities` with the strategy (`_s_...`) that the map has for their id.
+    return with_strategy(classed(securities), strategy_map, classed, strategy_map_rows)
+
+
+def with_strategy(rows: DataFrame, strategy_map: DataFrame, classed: Callable[[DataFrame], DataFrame], map_rows: int | None = None) -> DataFrame:
+    """`rows` with the strategy (`_s_...`) that the map has for their id. They have been
+    given their target class (`_m_...`) by `classed`, which looks it up by source class code.
 
     The map has one row per id and is as long as the feed. Most ids have the strategy
-    that is usual for their class and strategy codes, so beyond the broadcast bound only
-    ids and codes are shuffled, to find the ids with another one. These and the usual
-    strategies are broadcast; if they are too many as well, whole rows are shuffled."""
-    codes, strategy = ["asset_class_code", "sub_asset_class_code"], ["_s_code", "_s_desc", "_s_method"]
-    l2 = strategy_map.where(F.col("security_id").isNotNull()).select(
+    that is usual for their target class and strategy code, so beyond the broadcast bound
+    only ids and these two are shuffled, to find the ids with another one. These and the
+    usual strategies are broadcast; if they are too many as well, whole rows are shuffled.
+    Source class codes grow in number with the feed, target classes don't."""
+    codes, strategy = ["_m_hit", "_m_code", "sub_asset_class_code"], ["_s_code", "_s_desc", "_s_method"]
+    mapped = strategy_map.select(
         "security_id",
+        F.col("source_asset_class_code").alias("asset_class_code"),
+        F.col("source_strategy_code").alias("sub_asset_class_code"),
         F.col("target_strategy_code").alias("_s_code"),
         F.col("target_strategy_desc").alias("_s_desc"),
         F.col("strategy_mapping_method").alias("_s_method"),
     )
+    l2 = mapped.where(F.col("security_id").isNotNull()).select("security_id", *strategy)
     map_rows = l2.count() if map_rows is None else map_rows
     if map_rows <= joins.MAX_BROADCAST_ROWS:
         return lookup_join(rows, l2, "security_id", lookup_rows=map_rows)
-    usual = strategy_map.groupBy(F.col("source_asset_class_code").alias("_class"), F.col("source_strategy_code").alias("_sub")).agg(
-        F.min(F.struct(*[F.col(c).alias(s) for c, s in zip(["target_strategy_code", "target_strategy_desc", "strategy_mapping_method"], strategy)])).alias("_usual"))
+    seen = classed(mapped.drop("security_id")).select(*[F.col(c).alias(f"_of_{c}") for c in codes], *strategy).distinct()
+    usual = seen.groupBy(*[f"_of_{c}" for c in codes]).agg(F.min(F.struct(*strategy)).alias("_usual")).checkpoint()
     if usual.count() > joins.MAX_BROADCAST_ROWS:
         return lookup_join(rows, l2, "security_id", lookup_rows=map_rows)
 
     def with_usual(df: DataFrame) -> DataFrame:
-        same = F.col(codes[0]).eqNullSafe(F.col("_class")) & F.col(codes[1]).eqNullSafe(F.col("_sub"))
-        return df.join(F.broadcast(usual), same, "left").drop("_class", "_sub")
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in codes]
+        return df.join(F.broadcast(usual), same, "left").drop(*[f"_of_{c}" for c in codes])
 
-    own = securities.select("security_id", *codes).where("security_id is not null").join(l2, "security_id", "left")
+    own = rows.select("security_id", *codes).where("security_id is not null").join(l2, "security_id", "left")
     found = F.when(F.col("_s_method").isNotNull(), F.struct(*strategy)).alias("_other")
     others = with_usual(own).select("security_id", "_usual", found).where(~F.col("_usual").eqNullSafe(F.col("_other")))
     others = others.select("security_id", "_other", F.lit(True).alias("_differs")).distinct().checkpoint()
